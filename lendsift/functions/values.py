@@ -23,10 +23,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The value of the first ``(condition, value)`` case whose condition holds."""
     chosen = F.when(F.lit(False), None)
@@ -35,10 +31,13 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
     return chosen.otherwise(otherwise)
 
 
+def is_floating(field: StructField) -> bool:
+    return isinstance(field.dataType, (DoubleType, FloatType))
+
+
 def is_nan(field: StructField) -> Column:
     """True for NaN. Only floating-point columns hold it; the text "NaN" is ordinary text."""
-    is_floating = isinstance(field.dataType, (DoubleType, FloatType))
-    return F.isnan(field.name) if is_floating else F.lit(False)
+    return F.isnan(field.name) if is_floating(field) else F.lit(False)
 
 
 def is_missing(field: StructField) -> Column:

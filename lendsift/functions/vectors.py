@@ -1,7 +1,8 @@
 """Expressions over feature vectors, which are plain ``array<double>`` columns.
 
-Where the size is known, the arithmetic is spelled out per position. Unlike lambda functions over
-arrays, that stays inside Spark's generated code.
+Spark compiles a whole stage into one Java method, and the JVM only interprets a method beyond
+8,000 bytes, which is ten times slower. Arithmetic is therefore spelled out per position only
+while it stays short, and is a loop over the array otherwise.
 """
 
 import math
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lendsift.functions.values import any_of, is_finite, quoted
 
+MAX_SPELLED_OUT_PRODUCTS = 128
+
 
 def all_finite(vector: str) -> Column:
     """True if the vector is not null and holds no null, NaN or infinity."""
@@ -51,10 +54,14 @@ def require_size(vector: Column, size: int) -> Column:
     return F.when(found == size, vector).otherwise(F.raise_error(problem))
 
 
-def gather(columns: Sequence[str], divisor: str | None = None) -> Column:
-    """Numeric columns as one vector, each divided by the column ``divisor`` if one is named."""
-    scaling = f" / {quoted(divisor)}" if divisor else ""
-    return _array([f"double({quoted(name)}){scaling}" for name in columns])
+def gather(columns: Sequence[str]) -> Column:
+    """Numeric columns as one vector."""
+    return _array([f"double({quoted(name)})" for name in columns])
+
+
+def divided(vector: Column, norm: Column) -> Column:
+    """The vector divided by its norm; one whose norm is 0 stays as it is."""
+    return F.transform(vector, lambda entry: F.when(norm == 0, entry).otherwise(entry / norm))
 
 
 def absolute_sum(columns: Sequence[str]) -> Column:
@@ -79,22 +86,15 @@ def pick(vector: str, positions: Sequence[int]) -> Column:
 
 
 def project(vector: str, axes: Sequence[Sequence[float]]) -> Column:
-    """The dot products of the vector with each of the axes."""
-    return _array(
-        [
-            _sum([f"{quoted(vector)}[{i}] * {float(weight)!r}D" for i, weight in enumerate(axis)])
-            for axis in axes
-        ]
-    )
+    """The dot products of a finite vector with each of the axes."""
+    weights = [[f"{float(weight)!r}D" for weight in axis] for axis in axes]
+    if sum(map(len, axes)) > MAX_SPELLED_OUT_PRODUCTS:
+        products = (F.zip_with(vector, _array(axis), lambda x, w: x * w) for axis in weights)
+        return F.array(*(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) for terms in products))
+    # Entries that can't be null spare the generated code a check at every step.
+    entries = [f"coalesce({quoted(vector)}[{i}], double('NaN'))" for i in range(len(axes[0]))]
+    return _array([" + ".join(f"{x} * {w}" for x, w in zip(entries, axis)) for axis in weights])
 
 
 def _array(entries: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
-
-
-def _sum(terms: Sequence[str]) -> str:
-    """Add up SQL terms pairwise, which keeps the expression shallow for wide vectors."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum(terms[:middle])} + {_sum(terms[middle:])})"

@@ -1,11 +1,13 @@
 """Checks for the two things that flatter a test score: shared applicants and leaking columns."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, LongType, StructType
 
-from lendsift.functions.values import quoted
 from lendsift.operators.joins import join_on_key, rows_per_key
 from lendsift.operators.labels import accepted_statuses, label_of_status
 from lendsift.operators.splitting import is_train, stack_sides
@@ -39,39 +41,48 @@ def leaking_columns(train: DataFrame, test: DataFrame) -> DataFrame:
     Both sides are counted per value in one aggregation, so frequent values need no join. A tie,
     or a value that train lacks, is guessed as accepted.
     """
-    labelled = stack_sides(train, test).where(F.isnotnull(STATUS))
-    labelled = labelled.select(
-        is_train().alias("_is_train"), label_of_status(accepted_statuses(train)).alias("_label"), "*"
+    label = label_of_status(accepted_statuses(train))
+    labelled = (
+        stack_sides(train, test)
+        .where(F.isnotnull(STATUS))
+        .withColumns({"_is_train": is_train(), "_label": label})
     )
-    values = labelled.select("_is_train", "_label", _stack_typed(train))
-    per_value = values.groupBy(*values.columns[2:]).agg(
-        F.expr("bool_or(_is_train) AS in_train"),
-        F.expr("sum(if(_is_train, 2 * _label - 1, 0)) >= 0 AS guess_accepted"),
-        F.expr("count_if(NOT _is_train AND _label = 1) AS n_accepted"),
-        F.expr("count_if(NOT _is_train AND _label = 0) AS n_declined"),
-    )
-    per_column = per_value.groupBy("place").agg(
-        F.expr("count_if(in_train) AS n_train_values"),
-        F.expr("sum(n_accepted + n_declined) AS n_test"),
-        F.expr("sum(if(guess_accepted, n_accepted, n_declined)) AS n_correct"),
-    )
-    columns = small_table(
-        train.sparkSession,
-        ({"place": place, "column_name": name} for place, name in enumerate(train.columns)),
-        "place int, column_name string",
+    guessed = (_guess_by_value(labelled, columns) for columns in _columns_by_type(train.schema))
+    every_column = small_table(
+        train.sparkSession, ({"column_name": name} for name in train.columns), "column_name string"
     )
     accuracy = F.try_divide("n_correct", "n_test")
     leaks = F.coalesce(accuracy >= LEAKING_ACCURACY, F.lit(False))
-    report = columns.join(per_column, "place", "left").drop("place").fillna(0)
-    return report.withColumns({"accuracy": accuracy, "leaks": leaks})
+    return (
+        every_column.join(reduce(DataFrame.union, guessed), "column_name", "left")
+        .fillna(0)
+        .withColumns({"accuracy": accuracy, "leaks": leaks})
+    )
+
 
+def _columns_by_type(schema: StructType) -> list[list[str]]:
+    """Groups of columns that fit into one array without any value changing."""
+    groups = defaultdict(list)
+    for field in schema:
+        is_whole = isinstance(field.dataType, IntegralType)
+        groups[LongType() if is_whole else field.dataType].append(field.name)
+    return list(groups.values())
 
-def _stack_typed(rows: DataFrame) -> Column:
-    """A row per column: its ``place``, and its value in the one slot that has its type."""
-    types = sorted({data_type for _, data_type in rows.dtypes})
-    cells = [
-        ", ".join([str(place), *(quoted(name) if slot == data_type else "NULL" for slot in types)])
-        for place, (name, data_type) in enumerate(rows.dtypes)
-    ]
-    slots = [f"value_{no}" for no in range(len(types))]
-    return F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias("place", *slots)
+
+def _guess_by_value(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = F.posexplode(F.array(*columns)).alias("place", "value")
+    per_value = (
+        labelled.select("_is_train", "_label", values)
+        .groupBy("place", "value")
+        .agg(
+            F.expr("bool_or(_is_train) AS in_train"),
+            F.expr("sum(if(_is_train, 2 * _label - 1, 0)) >= 0 AS guess_accepted"),
+            F.expr("count_if(NOT _is_train AND _label = 1) AS n_accepted"),
+            F.expr("count_if(NOT _is_train AND _label = 0) AS n_declined"),
+        )
+    )
+    return per_value.groupBy(F.get(F.lit(list(columns)), "place").alias("column_name")).agg(
+        F.expr("count_if(in_train) AS n_train_values"),
+        F.expr("sum(n_accepted + n_declined) AS n_test"),
+        F.expr("sum(if(guess_accepted, n_accepted, n_declined)) AS n_correct"),
+    )

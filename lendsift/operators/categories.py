@@ -1,13 +1,15 @@
 """Frequency codes for text columns: 0 for the commonest value, ties in code point order.
 
-Free-text columns have dictionaries that grow with the table, so dictionaries are tables and are
-applied by joins. MLlib's StringIndexer would hold every value in the memory of one process.
+Free-text columns have dictionaries that grow with the table, so dictionaries are tables and their
+measured size decides how they are applied. MLlib's StringIndexer would hold every value in the
+memory of one process.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendsift.functions.values import any_of, quoted
@@ -18,9 +20,13 @@ from lendsift.sources.workspace import materialize
 
 ENTRY_COLUMNS = "column_name string, category string, n_rows bigint, code bigint"
 
-# The most that the dictionaries of one codebook may take in a broadcast or a single task.
-MEMORY_BUDGET_BYTES = 64 << 20
+# What an entry is taken to need in memory besides its text.
 ENTRY_OVERHEAD_BYTES = 96
+# A dictionary up to this size, some 75 short values, is written into the query itself.
+LITERAL_BYTES = 8 << 10
+# The most that the dictionaries of one codebook may take in broadcasts or in a single task.
+MEMORY_BUDGET_BYTES = 64 << 20
+# Of a dictionary beyond the budget, only values up to this length are broadcast.
 SHORT_TEXT_BYTES = 160
 
 
@@ -29,15 +35,23 @@ def code_column(column: str) -> str:
     return f"{column}_facto"
 
 
-def stack_categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row of ``column_name`` and ``category`` per input row and text column."""
-    return rows.unpivot(list(keep), list(columns), "column_name", "category")
-
-
-def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_rows`` per ``column_name`` and ``category``, null included, in one pass."""
-    stacked = stack_categories(rows, columns)
-    return stacked.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
+def count_categories(rows: DataFrame, columns: Sequence[str], cascade: bool = False) -> DataFrame:
+    """``n_rows`` per ``column_name`` and ``category``, null included, in one pass.
+
+    With ``cascade``, a row's values count only up to its first null, as if the columns were
+    taken in turn and each dropped the rows in which it is null.
+    """
+    values = F.array(*columns)
+    if cascade:
+        gaps = (f"WHEN {quoted(name)} IS NULL THEN {place}" for place, name in enumerate(columns))
+        values = F.slice(values, 1, F.expr(f"CASE {' '.join(gaps)} ELSE {len(columns)} END"))
+    column_name = F.get(F.lit(list(columns)), "place").alias("column_name")
+    return (
+        rows.select(F.posexplode(values).alias("place", "category"))
+        .groupBy("place", "category")
+        .agg(F.count("*").alias("n_rows"))
+        .select(column_name, "category", "n_rows")
+    )
 
 
 @dataclass(frozen=True)
@@ -50,10 +64,14 @@ class DictionarySize:
 
 @dataclass(frozen=True)
 class Codebook:
-    """The dictionaries of several text columns, as one table of ``ENTRY_COLUMNS``."""
+    """The dictionaries of several text columns, as one table of ``ENTRY_COLUMNS``.
+
+    ``short_lists`` repeats the dictionaries within ``LITERAL_BYTES``, as values in code order.
+    """
 
     entries: DataFrame
     sizes: Mapping[str, DictionarySize]
+    short_lists: Mapping[str, Sequence[str]]
     memory_budget: int = MEMORY_BUDGET_BYTES
 
     @classmethod
@@ -64,54 +82,63 @@ class Codebook:
         cascade: bool = False,
         memory_budget: int = MEMORY_BUDGET_BYTES,
     ) -> "Codebook":
-        """Learn a code for every non-null value of the columns, in one pass over ``rows``.
-
-        With ``cascade``, a column is counted only in the rows that have a value in all columns
-        before it, as if the columns were coded in turn and each dropped its null rows.
-        """
-        if cascade:
-            rows = _hide_values_after_first_null(rows, columns)
-        counts = count_categories(rows, columns).where(F.isnotnull("category"))
+        """Learn a code for every non-null value that ``count_categories`` finds."""
+        counts = count_categories(rows, columns, cascade).where(F.isnotnull("category"))
         counts = materialize(counts, "category_counts")
         sizes = _measure(counts, columns)
-        return cls(_assign_codes(counts, sizes, memory_budget), sizes, memory_budget)
+        entries = _assign_codes(counts, sizes, memory_budget)
+        return cls(entries, sizes, _short_lists(counts, sizes), memory_budget)
 
     def encode(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Add each column's code as a double, null for a null or unknown value. Keeps all rows.
+        """Add each column's code, which is null for a null or unknown value. Keeps all rows.
 
-        A dictionary within its part of the memory budget is broadcast whole. Of a larger one,
-        the commonest short values are broadcast, which settles nearly all rows and the hot
-        values; only the other rows are shuffled to meet the rest of the dictionary.
+        A short list is searched in place, commonest value first. A dictionary within its part of
+        the memory budget is broadcast. Of a larger one the commonest values are broadcast, which
+        settles nearly all rows; only the others are shuffled to meet the rest of the dictionary.
         """
         columns = list(self.sizes if columns is None else columns)
-        allowance = self.memory_budget // max(len(columns), 1)
-        large = [name for name in columns if self.sizes[name].n_bytes > allowance]
-        is_common = (F.col("code") < allowance // (SHORT_TEXT_BYTES + ENTRY_OVERHEAD_BYTES)) & (
-            F.octet_length("category") <= SHORT_TEXT_BYTES
+        listed = [name for name in columns if name in self.short_lists]
+        coded = self._join_codes(rows, [name for name in columns if name not in listed])
+        coded = coded.withColumns(
+            {code_column(name): _place_in(self.short_lists[name], name) for name in listed}
         )
-        is_broadcast = ~F.col("column_name").isin(large) | is_common
-
-        entries = self.entries.where(F.col("column_name").isin(columns))
-        coded = _encode_by_broadcast(rows, entries.where(is_broadcast), columns)
-        return _encode_rest_by_shuffle(coded, entries.where(~is_broadcast), large)
+        return coded.selectExpr(*map(quoted, [*rows.columns, *map(code_column, columns)]))
 
     def fill_unknown(self, coded: DataFrame) -> DataFrame:
         """Give the values that ``encode`` didn't know their column's next free code."""
         free_codes = {code_column(name): size.n_values for name, size in self.sizes.items()}
         return coded.fillna({name: free_codes[name] for name in free_codes.keys() & coded.columns})
 
+    def as_doubles(self, coded: DataFrame) -> DataFrame:
+        """Give the codes the type that MLlib's own indexer would."""
+        codes = map(code_column, self.sizes)
+        return coded.withColumns({code: F.col(code).cast("double") for code in codes})
+
     def save(self, folder: Location) -> None:
         self.entries.write.parquet((folder / "entries").path)
         sizes = {name: asdict(size) for name, size in self.sizes.items()}
-        (folder / "sizes.json").write_json(sizes)
+        (folder / "summary.json").write_json({"sizes": sizes, "short_lists": self.short_lists})
 
     @classmethod
     def load(cls, folder: Location) -> "Codebook":
-        sizes = (folder / "sizes.json").read_json()
-        return cls(
-            (folder / "entries").read_table(ENTRY_COLUMNS),
-            {name: DictionarySize(**size) for name, size in sizes.items()},
-        )
+        summary = (folder / "summary.json").read_json()
+        sizes = {name: DictionarySize(**size) for name, size in summary["sizes"].items()}
+        return cls((folder / "entries").read_table(ENTRY_COLUMNS), sizes, summary["short_lists"])
+
+    def _join_codes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        allowance = self.memory_budget // max(len(columns), 1)
+        n_common = allowance // (SHORT_TEXT_BYTES + ENTRY_OVERHEAD_BYTES)
+        remainders = {}
+        for name in columns:
+            code = code_column(name)
+            codes = self.entries.where(F.col("column_name") == name).select(
+                F.col("category").alias(name), F.col("code").alias(code)
+            )
+            if self.sizes[name].n_bytes > allowance:
+                is_common = (F.col(code) < n_common) & (F.octet_length(name) <= SHORT_TEXT_BYTES)
+                codes, remainders[name] = codes.where(is_common), codes.where(~is_common)
+            rows = rows.join(F.broadcast(codes), name, "left")
+        return _join_remainders(rows, remainders) if remainders else rows
 
 
 def compare_codebooks(train: Codebook, test: Codebook) -> DataFrame:
@@ -138,15 +165,6 @@ def compare_codebooks(train: Codebook, test: Codebook) -> DataFrame:
     )
 
 
-def _hide_values_after_first_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = [quoted(name) for name in columns]
-    gaps = " ".join(f"WHEN {name} IS NULL THEN {place}" for place, name in enumerate(names))
-    marked = rows.selectExpr(*names, f"CASE {gaps} ELSE {len(names)} END AS _first_null")
-    return marked.selectExpr(
-        *(f"if({place} < _first_null, {name}, NULL) AS {name}" for place, name in enumerate(names))
-    )
-
-
 def _measure(counts: DataFrame, columns: Sequence[str]) -> dict[str, DictionarySize]:
     entry_bytes = F.octet_length("category") + ENTRY_OVERHEAD_BYTES
     totals = counts.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes)).collect()
@@ -154,6 +172,15 @@ def _measure(counts: DataFrame, columns: Sequence[str]) -> dict[str, DictionaryS
     return {name: found.get(name, DictionarySize()) for name in columns}
 
 
+def _short_lists(counts: DataFrame, sizes: Mapping[str, DictionarySize]) -> dict[str, list[str]]:
+    lists = {name: [] for name, size in sizes.items() if size.n_bytes <= LITERAL_BYTES}
+    # Broken UTF-8 wouldn't survive as a Python string, so a column with any is left to a join.
+    entries = counts.where(F.col("column_name").isin(list(lists)) & F.is_valid_utf8("category"))
+    for entry in sorted(entries.collect(), key=lambda entry: (-entry.n_rows, entry.category)):
+        lists[entry.column_name].append(entry.category)
+    return {name: values for name, values in lists.items() if len(values) == sizes[name].n_values}
+
+
 def _assign_codes(
     counts: DataFrame, sizes: Mapping[str, DictionarySize], memory_budget: int
 ) -> DataFrame:
@@ -171,30 +198,17 @@ def _assign_codes(
     return number_rows(counts, ["column_name", *order]).select(*counts.columns, code.alias("code"))
 
 
-def _encode_by_broadcast(rows: DataFrame, entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # With the column name inside the key, all the joins share a single broadcast.
-    codes = F.broadcast(
-        entries.selectExpr("struct(column_name, category) AS _key", "double(code) AS _code")
-    )
-    for name in columns:
-        key = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("category"))
-        rows = rows.join(codes.toDF("_key", code_column(name)), key == F.col("_key"), "left")
-        rows = rows.drop("_key")
-    return rows
+def _place_in(values: Sequence[str], column: str) -> Column:
+    # Spark folds the JSON into a constant map; a literal per value costs a call to the JVM each.
+    places = json.dumps({value: place for place, value in enumerate(values)})
+    return F.from_json(F.lit(places), "map<string, bigint>")[F.col(column)]
 
 
-def _encode_rest_by_shuffle(
-    coded: DataFrame, entries: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    if not columns:
-        return coded
-    is_open = any_of(F.isnotnull(name) & F.isnull(code_column(name)) for name in columns)
+def _join_remainders(coded: DataFrame, remainders: Mapping[str, DataFrame]) -> DataFrame:
+    is_open = any_of(F.isnotnull(name) & F.isnull(code_column(name)) for name in remainders)
     rest = coded.where(is_open)
-    for name in columns:
-        codes = entries.where(F.col("column_name") == name).select(
-            F.col("category").alias(name), F.col("code").cast("double").alias("_code")
-        )
-        rest = join_on_key(rest, codes, name, "left")
-        rest = rest.withColumn(code_column(name), F.coalesce(code_column(name), "_code"))
-        rest = rest.drop("_code")
+    for name, codes in remainders.items():
+        code = code_column(name)
+        rest = join_on_key(rest, codes.withColumnRenamed(code, "_code"), name, "left")
+        rest = rest.withColumn(code, F.coalesce(code, "_code")).drop("_code")
     return coded.where(~is_open).unionByName(rest)

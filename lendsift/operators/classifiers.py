@@ -1,9 +1,6 @@
 """The three MLlib classifiers for a 0/1 ``label``, behind one way to train, score and save."""
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -20,16 +17,12 @@ from pyspark.sql import functions as F
 from lendsift.operators.vectors import FEATURES, MAX_CATEGORIES, ml_vector
 from lendsift.reporting import logger
 from lendsift.sources.locations import Location
+from lendsift.sources.workspace import materialize
 
 CLASSIFIERS = ("gbt", "rf", "mlp")
 N_CLASSES = 2
 ACCEPT_ABOVE = 0.5
 
-# Training passes over its rows up to a hundred times. Smaller tasks than the first number spend
-# that time on scheduling, and larger ones than the second are slow to redo after a failure.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
-
 INPUT_VECTOR = "_vector"
 _MODEL_VECTOR = "_model_vector"
 _PROBABILITY = "_probability"
@@ -51,24 +44,14 @@ class Hyperparameters:
     seed: int = 4
 
 
-@contextmanager
-def cached_for_training(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in even partitions for as long as models are trained on them.
+def store_for_training(rows: DataFrame) -> DataFrame:
+    """Store the rows in even parts, for one or several models to be trained on.
 
-    The partitions are sorted, so one that is rebuilt after the loss of an executor gives the
-    seeded sampling in the tree models the same rows as before.
+    Training passes over them up to a hundred times and always waits for its slowest task. From
+    a stored table, the part of a lost executor comes back with the same rows in the same order,
+    which the seeded sampling of the tree models relies on.
     """
-    n_rows = rows.count()
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1
-    )
-    cached = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns)).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    return materialize(rows.hint("rebalance"), "training_rows")
 
 
 @dataclass(frozen=True)
@@ -78,6 +61,7 @@ class Classifier:
     kind: str
     n_features: int
     n_train: int
+    n_train_accepted: int
     pipeline: PipelineModel | None
 
     @classmethod
@@ -88,12 +72,15 @@ class Classifier:
         n_features: int,
         settings: Hyperparameters = Hyperparameters(),
     ) -> "Classifier":
-        """Train one of ``CLASSIFIERS`` on ``label`` and ``features``, best from a cached table."""
+        """Train one of ``CLASSIFIERS`` on ``label`` and ``features``, best from a stored table."""
+        n_train, n_accepted = train.selectExpr("count(*)", "count_if(label = 1)").first()
+        if n_train <= (settings.max_categories or 0):
+            # MLlib refuses a category that has more values than there are rows.
+            settings = replace(settings, max_categories=None)
         stages = _stages(kind, n_features, settings)
-        n_train = train.count()
         if n_train == 0:
             logger.warning("no rows to train %s on; it will give every row the score 0.5", kind)
-            return cls(kind, n_features, n_train, None)
+            return cls(kind, n_features, n_train, n_accepted, None)
         examples = train.select(
             F.col("label").cast("double").alias("label", metadata=_LABEL_METADATA),
             ml_vector(F.col(FEATURES), n_features, INPUT_VECTOR),
@@ -101,7 +88,7 @@ class Classifier:
         pipeline = Pipeline(stages=stages).fit(examples)
         model = pipeline.stages[-1]
         model.setProbabilityCol(_PROBABILITY).setRawPredictionCol("").setPredictionCol("")
-        return cls(kind, n_features, n_train, pipeline)
+        return cls(kind, n_features, n_train, n_accepted, pipeline)
 
     @property
     def model(self):
@@ -118,16 +105,18 @@ class Classifier:
         else:
             vectors = rows.select("*", ml_vector(F.col(FEATURES), self.n_features, INPUT_VECTOR))
             score = vector_to_array(F.col(_PROBABILITY))[1]
-            scored = self.pipeline.transform(vectors).select(*rows.columns, score.alias("score"))
+            scored = self.pipeline.transform(vectors).withColumn("score", score)
+            scored = scored.drop(INPUT_VECTOR, _MODEL_VECTOR, _PROBABILITY)
         return scored.withColumn("prediction", decision(F.col("score")))
 
     def describe(self) -> dict[str, Any]:
-        """Kind and size of the model, and the number of rows that it learned from."""
+        """Kind and size of the model, and the rows that it learned from."""
         facts = {
             "classifier": self.kind,
             "n_classes": N_CLASSES,
             "n_features": self.n_features,
             "n_train": self.n_train,
+            "n_train_accepted": self.n_train_accepted,
         }
         if self.model is None:
             return facts
@@ -144,7 +133,8 @@ class Classifier:
     def load(cls, folder: Location) -> "Classifier":
         facts, stages = (folder / "model.json").read_json(), folder / "stages"
         pipeline = PipelineModel.load(stages.path) if stages.exists() else None
-        return cls(facts["classifier"], facts["n_features"], facts["n_train"], pipeline)
+        counts = (facts[name] for name in ("n_features", "n_train", "n_train_accepted"))
+        return cls(facts["classifier"], *counts, pipeline)
 
 
 def decision(score: Column) -> Column:

@@ -30,15 +30,24 @@ def is_incomplete(
 
 
 def sparse_column_report(
-    rows: DataFrame, columns: Sequence[str], max_missing_share: float = MAX_MISSING_SHARE
+    rows: DataFrame,
+    columns: Sequence[str],
+    once_per: str | None = None,
+    max_missing_share: float = MAX_MISSING_SHARE,
 ) -> DataFrame:
-    """How much of each column is missing, and whether that is enough for it to be ``dropped``."""
+    """How much of each column is missing, and whether that is enough for it to be ``dropped``.
 
-    def measure(field: StructField) -> dict[str, Column]:
-        return {"n_rows": F.count("*"), "n_missing": F.count_if(is_missing(field))}
+    Copies that share the key ``once_per`` count once; only their gaps are shuffled to find them.
+    """
+    gaps = rows.withColumns({name: is_missing(rows.schema[name]) for name in columns})
+    if once_per:
+        gaps = gaps.select(once_per, *columns).distinct()
+
+    def measure(gap: StructField) -> dict[str, Column]:
+        return {"n_rows": F.count("*"), "n_missing": F.count_if(gap.name)}
 
     missing_share = F.coalesce(F.try_divide("n_missing", "n_rows"), F.lit(0.0))
-    return per_column(rows, columns, measure).withColumns(
+    return per_column(gaps, columns, measure).withColumns(
         {"missing_share": missing_share, "dropped": missing_share > max_missing_share}
     )
 

@@ -93,6 +93,11 @@ class Confusion:
         )
         return cls(**cells.first().asDict())
 
+    @property
+    def matrix(self) -> list[list[int]]:
+        """A row per actual and a column per predicted label, 0 before 1."""
+        return [[self.tn, self.fp], [self.fn, self.tp]]
+
     @property
     def n_test(self) -> int:
         return self.tp + self.fp + self.fn + self.tn

@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,33 +21,69 @@ MAX_HOT_KEYS = 256
 PIECES_PER_PARTITION = 8
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``left.join(right, key, how)``, with the rows of hot keys spread over many tasks.
+def join_on_key(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", unique_right: bool = False
+) -> DataFrame:
+    """``left.join(right, key, how)``, with the rows of hot keys spread over many tasks."""
+    return SaltedJoin.of(left, right, key, how, unique_right).rows()
 
-    The rows of a hot key are dealt out to several pieces, and its partners on the other side
-    are copied to each piece. Other keys are joined as usual. None of this is needed when one
-    side is small enough for Spark to broadcast, as nothing is shuffled then.
+
+@dataclass(frozen=True)
+class SaltedJoin:
+    """A join with the hot keys of each side, and the number of pieces that each is cut into.
+
+    The rows of a hot key are dealt out to its pieces, and its partners on the other side are
+    copied to every piece. Other keys are joined as usual.
     """
-    if how not in JOIN_TYPES:
-        raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
-    if _is_broadcast_by_spark(right) or (how == "inner" and _is_broadcast_by_spark(left)):
-        return left.join(right, key, how)
-
-    right = right.where(F.isnotnull(key))
-    if how in ("inner", "left_semi"):
-        left = left.where(F.isnotnull(key))
-    # Only an inner join may copy left rows: the other types would return the copies.
-    sides = [left, right] if how == "inner" else [left]
-    hot_left, *hot_right = map_together(left.sparkSession, lambda s: find_hot_keys(s, key), sides)
-
-    salts = []
-    if hot_left:
-        salts.append("_left_piece")
-        left, right = _salt(left, right, _piece_count(key, hot_left), salts[-1])
-    if any(hot_right):
-        salts.append("_right_piece")
-        right, left = _salt(right, left, _piece_count(key, hot_right[0]), salts[-1])
-    return left.join(right, [key, *salts], how).drop(*salts)
+
+    left: DataFrame
+    right: DataFrame
+    key: str
+    how: str = "inner"
+    hot_left: Mapping[Any, int] = field(default_factory=dict)
+    hot_right: Mapping[Any, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(
+        cls,
+        left: DataFrame,
+        right: DataFrame,
+        key: str,
+        how: str = "inner",
+        unique_right: bool = False,
+    ) -> "SaltedJoin":
+        """Look for hot keys, unless Spark will broadcast a side and so shuffle nothing.
+
+        ``unique_right`` says that the right side has one row per key, and spares it the search.
+        """
+        if how not in JOIN_TYPES:
+            raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
+        if _is_broadcast_by_spark(right) or (how == "inner" and _is_broadcast_by_spark(left)):
+            return cls(left, right, key, how)
+
+        right = right.where(F.isnotnull(key))
+        if how in ("inner", "left_semi"):
+            left = left.where(F.isnotnull(key))
+        # Only an inner join may copy left rows: the other types would return the copies.
+        sides = [left, right] if how == "inner" and not unique_right else [left]
+        hot_keys = map_together(left.sparkSession, lambda side: find_hot_keys(side, key), sides)
+        return cls(left, right, key, how, *hot_keys)
+
+    def rows(self, keys: Column | None = None) -> DataFrame:
+        """The joined rows, or only those whose key meets the condition ``keys``.
+
+        The condition reaches the scans. One applied to the result couldn't pass the salt.
+        """
+        left, right, salts = self.left, self.right, []
+        if keys is not None:
+            left, right = left.where(keys), right.where(keys)
+        if self.hot_left:
+            salts.append("_left_piece")
+            left, right = _salt(left, right, _piece_count(self.key, self.hot_left), salts[-1])
+        if self.hot_right:
+            salts.append("_right_piece")
+            right, left = _salt(right, left, _piece_count(self.key, self.hot_right), salts[-1])
+        return left.join(right, [self.key, *salts], self.how).drop(*salts)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
@@ -82,12 +120,12 @@ def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _is_broadcast_by_spark(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the size that ``explain("cost")`` shows is within Spark's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _piece_count(key: str, hot_keys: dict[Any, int]) -> Column:
+def _piece_count(key: str, hot_keys: Mapping[Any, int]) -> Column:
     keys_by_count = defaultdict(list)
     for value, n_pieces in hot_keys.items():
         keys_by_count[n_pieces].append(value)

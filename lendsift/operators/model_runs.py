@@ -15,7 +15,7 @@ def metrics_per_run(runs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def best_run_per_experiment(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Each experiment's most accurate run, the lowest id on a tie, and how close the others came."""
+    """Each experiment's most accurate run, the lowest id on a tie, and how close others came."""
     accuracy = (F.count_if(is_correct()) / F.count("*")).alias("accuracy")
     competing = runs.join(log.where(is_judged()).groupBy("run_id").agg(accuracy), "run_id")
     experiment = Window.partitionBy("experiment_id")
@@ -50,22 +50,19 @@ def accuracy_by_attribute(log: DataFrame, applications: DataFrame, attribute: st
     """Accuracy and acceptances per run and value of an application column.
 
     An applicant with several forms has the lowest of their values, so no decision counts twice.
-    Both sides are aggregated per applicant before they meet, which flattens hot applicants.
     """
-    per_applicant = (
-        log.where(is_judged())
-        .groupBy("run_id", APPLICANT)
-        .agg(
-            F.count("*").alias("n_judged"),
-            F.count_if(is_correct()).alias("n_correct"),
-            F.count_if(F.col("prediction") == 1).alias("n_accepted"),
-        )
+    decisions = log.where(is_judged()).select(
+        "run_id", APPLICANT, is_correct().alias("is_correct"), F.expr("prediction = 1 AS accepts")
     )
     attributes = applications.groupBy(APPLICANT).agg(F.min(attribute).alias(attribute))
     return (
-        per_applicant.join(attributes, APPLICANT, "left")
+        join_on_key(decisions, attributes, APPLICANT, "left")
         .groupBy("run_id", attribute)
-        .agg(*(F.sum(name).alias(name) for name in ("n_judged", "n_correct", "n_accepted")))
+        .agg(
+            F.count("*").alias("n_judged"),
+            F.count_if("is_correct").alias("n_correct"),
+            F.count_if("accepts").alias("n_accepted"),
+        )
         .withColumn("accuracy", F.col("n_correct") / F.col("n_judged"))
     )
 
@@ -77,7 +74,8 @@ def pairwise_agreement(runs: DataFrame, log: DataFrame) -> DataFrame:
     with one entry per run of the experiment, equal patterns are counted, and the runs are
     compared within the distinct patterns only.
     """
-    decisions = join_on_key(_latest_decisions(log), runs.select("run_id", "experiment_id"), "run_id")
+    experiments = runs.select("run_id", "experiment_id")
+    decisions = join_on_key(_latest_decisions(log), experiments, "run_id", unique_right=True)
     pattern = F.sort_array(F.collect_list(F.struct("run_id", "prediction", "is_right")))
     patterns = (
         decisions.groupBy("experiment_id", APPLICANT)

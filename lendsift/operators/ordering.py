@@ -40,6 +40,29 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return ranges.select((range_start + within_range).alias(ROW_INDEX), *rows.columns)
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    """Add each amount's sum within the group, as ``<amount>_so_far`` and ``<amount>_total``.
+
+    A window over the group would sort a hot group in one task. Here the windows span one sorted
+    range each, and the sums of the group's earlier ranges are added. Groups mustn't be null.
+    """
+    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    piece = [*group, "_range"]
+    whole_group = Window.partitionBy(*group)
+    up_to_range = whole_group.orderBy("_range")
+    up_to_row = Window.partitionBy(*piece).orderBy(*order)
+
+    per_range = ranges.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in amounts))
+    before = {f"{name}_so_far": F.sum(name).over(up_to_range) - F.col(name) for name in amounts}
+    totals = {f"{name}_total": F.sum(name).over(whole_group) for name in amounts}
+    offsets = per_range.withColumns({**before, **totals}).drop(*amounts)
+    so_far = {to: F.col(to) + F.sum(name).over(up_to_row) for name, to in zip(amounts, before)}
+    return ranges.join(offsets, piece).withColumns(so_far).drop("_range")
+
+
 def zip_by_position(
     left: DataFrame, left_order: Order, right: DataFrame, right_order: Order
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.operators.categories import stack_categories
-from lendsift.operators.joins import rows_per_key
+from lendsift.operators.joins import join_on_key, rows_per_key
 from lendsift.operators.labels import accepted_statuses, label_of_status
 from lendsift.schemas import APPLICANT, STATUS
 from lendsift.sources.workspace import materialize
@@ -60,21 +59,22 @@ def acceptance_by_category(
     accepted = accepted_statuses(history, weight=F.col("n_forms") * F.col("n_reports"))
 
     per_applicant = history.groupBy(APPLICANT).agg(
+        F.max("n_forms").alias("n_forms"),
         F.sum("n_reports").alias("n_reports"),
         F.sum(F.col("n_reports") * label_of_status(accepted)).alias("n_accepted"),
     )
-    answers = (
-        stack_categories(applications, columns, APPLICANT)
-        .groupBy(APPLICANT, "column_name", "category")
-        .agg(F.count("*").alias("n_forms"))
-    )
+    answers = applications.select(APPLICANT, *columns)
+    # An applicant with one form can't be counted twice, so only the others need a distinct count.
+    has_one_form = F.col("n_forms") == 1
+    n_clients = F.count_if(has_one_form) + F.count_distinct(F.when(~has_one_form, F.col(APPLICANT)))
     return (
-        answers.join(per_applicant, APPLICANT)
-        .groupBy("column_name", "category")
+        join_on_key(answers, per_applicant, APPLICANT, unique_right=True)
+        .select("*", F.posexplode(F.array(*columns)).alias("place", "category"))
+        .groupBy(F.get(F.lit(list(columns)), "place").alias("column_name"), "category")
         .agg(
-            F.sum(F.col("n_forms") * F.col("n_reports")).alias("n_rows"),
-            F.count("*").alias("n_clients"),
-            F.sum(F.col("n_forms") * F.col("n_accepted")).alias("n_accepted"),
+            F.sum("n_reports").alias("n_rows"),
+            n_clients.alias("n_clients"),
+            F.sum("n_accepted").alias("n_accepted"),
         )
         .withColumn("accepted_share", F.col("n_accepted") / F.col("n_rows"))
     )

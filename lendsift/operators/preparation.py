@@ -5,14 +5,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from lendsift import schemas
 from lendsift.functions.values import first_match, is_finite
 from lendsift.operators.categories import Codebook, code_column
 from lendsift.operators.completeness import is_incomplete, keep_complete_rows
 from lendsift.operators.labels import label_of_code
-from lendsift.operators.vectors import assemble
+from lendsift.operators.vectors import FEATURES, assemble
 from lendsift.sources.locations import Location
 
 
@@ -43,7 +43,11 @@ class Layout:
         texts = [name for name in schemas.text_columns(schema) if name not in keys]
         if target not in texts:
             raise ValueError(f"the target {target!r} must be one of the text columns {texts}")
-        numbers = [name for name in schemas.numeric_columns(schema) if name not in keys]
+        numbers = [
+            field.name
+            for field in schema
+            if isinstance(field.dataType, (NumericType, BooleanType)) and field.name not in keys
+        ]
         return cls(keys, numbers, texts, target, [name for name in schema.names if name != row_key])
 
     @property
@@ -64,6 +68,11 @@ class Layout:
         }
         return next((role for role, columns in roles.items() if column in columns), "unused")
 
+    def describe(self) -> dict[str, list[str]]:
+        """The names of the features in order, and the delivered columns that give none."""
+        left_out = [name for name in self.delivered if name not in self.numbers + self.categories]
+        return {"feature_names": self.feature_names, "left_out": left_out}
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -83,19 +92,18 @@ class Preparation:
 
         ``outcomes`` tells why the others don't.
         """
-        coded = self.codebook.encode(keep_complete_rows(rows, self.layout.delivered))
         target_code = code_column(self.layout.target)
-        vectors = assemble(coded.dropna(subset=target_code), self.layout.feature_names, unit_l1=True)
-        return vectors.select(*keep, *self.layout.keys, label_of_code(target_code), "features")
+        coded = self.codebook.encode(keep_complete_rows(rows, self.layout.delivered))
+        vectors = self._assemble(coded.where(F.isnotnull(target_code)))
+        return vectors.select(*keep, *self.layout.keys, label_of_code(target_code), FEATURES)
 
     def add_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` to rows whose target isn't known yet, leaving out those with a gap."""
-        coded = self.codebook.encode(rows, self.layout.categories)
-        vectors = assemble(coded, self.layout.feature_names, unit_l1=True)
-        return vectors.select(*rows.columns, "features")
+        vectors = self._assemble(self.codebook.encode(rows, self.layout.categories))
+        return vectors.select(*rows.columns, FEATURES)
 
     def outcomes(self, rows: DataFrame) -> DataFrame:
-        """Add the first ``outcome`` that a row meets in ``apply``, and the ``column_name`` at fault."""
+        """Add the first ``outcome`` that a row meets in ``apply``, and its ``column_name``."""
         tests = [(is_incomplete(rows.schema, self.layout.delivered), "incomplete", None)]
         for name in self.layout.texts:
             tests.append((F.isnull(name), "null_text", name))
@@ -128,6 +136,9 @@ class Preparation:
         layout = Layout(**(folder / "layout.json").read_json())
         return cls(layout, Codebook.load(folder / "codebook"))
 
+    def _assemble(self, coded: DataFrame) -> DataFrame:
+        return assemble(coded, self.layout.feature_names, unit_l1=True)
+
 
 def require_same_schema(train: DataFrame, test: DataFrame) -> None:
     """Refuse extracts whose columns differ in name, order or type."""
@@ -140,4 +151,5 @@ def factorise(rows: DataFrame) -> DataFrame:
     texts = schemas.text_columns(rows.schema)
     if not texts:
         return rows
-    return Codebook.fit(rows, texts, cascade=True).encode(rows.dropna(subset=texts)).drop(*texts)
+    codebook = Codebook.fit(rows, texts, cascade=True)
+    return codebook.as_doubles(codebook.encode(rows.dropna(subset=texts))).drop(*texts)

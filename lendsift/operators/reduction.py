@@ -6,6 +6,7 @@ and keys stay beside their features.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -102,6 +103,25 @@ def fit_reduction(selector: str, train: DataFrame, size: int) -> Reduction:
     raise ValueError(f"selector must be one of {SELECTORS}, not {selector!r}")
 
 
+def compare_axes(train: PrincipalAxes, test: PrincipalAxes) -> list[dict[str, Any]]:
+    """Per component, how far an axis learned from test rows is turned away from that of train.
+
+    ``cosine`` is negative if the component would change its sign. ``nearest_test_component`` is
+    another one if two axes have swapped places.
+    """
+    cosines = np.clip(np.array(train.axes) @ np.array(test.axes).T, -1, 1)
+    return [
+        {
+            "component": index + 1,
+            "train_share": train.share_of(train.eigenvalues[index]),
+            "test_share": test.share_of(test.eigenvalues[index]),
+            "cosine": float(cosines[index, index]),
+            "nearest_test_component": int(np.abs(cosines[index]).argmax()) + 1,
+        }
+        for index in range(train.size)
+    ]
+
+
 def component_columns(components: Column, size: int = N_COMPONENTS) -> list[Column]:
     """A vector of principal components as the columns ``pc1``, ``pc2``, ..."""
     return [components[index].alias(f"pc{index + 1}") for index in range(size)]

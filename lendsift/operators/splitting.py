@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendsift.concurrency import map_together
-from lendsift.operators.joins import join_on_key, rows_per_key, shuffle_width
+from lendsift.concurrency import run_together
+from lendsift.operators.joins import SaltedJoin, rows_per_key, shuffle_width
 from lendsift.operators.ordering import ROW_INDEX, number_rows
 
 TRAIN_SHARE = 0.8
@@ -39,8 +39,8 @@ def split_join_by_key(
     _check_share(train_share)
     bucket = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(HASH_BUCKETS))
     in_train = bucket < round(train_share * HASH_BUCKETS)
-    train, test = _join_parts(left, right, key, [in_train, ~in_train])
-    return train, test
+    joined = SaltedJoin.of(left, right, key)
+    return joined.rows(in_train), joined.rows(~in_train)
 
 
 @dataclass(frozen=True)
@@ -67,18 +67,21 @@ def split_join_in_order(
     and only the rows of that range are numbered.
     """
     _check_share(train_share)
-    ranges = _key_ranges(rows_per_key(left, right, key), key)
+    joined, ranges = run_together(
+        left.sparkSession,
+        lambda: SaltedJoin.of(left, right, key),
+        lambda: _key_ranges(rows_per_key(left, right, key), key),
+    )
     if not ranges:
-        nothing = left.join(right, key).limit(0)
+        nothing = joined.rows().limit(0)
         return OrderedSplit(nothing, nothing, 0, 0)
     ends = list(accumulate(keys.n_rows for keys in ranges))
     n_train = round(train_share * ends[-1])
     place = bisect_left(ends, n_train)
     low, high, n_around = ranges[place].low, ranges[place].high, ranges[place].n_rows
 
-    parts = [F.col(key) < low, F.col(key).between(low, high), F.col(key) > high]
-    before, around, after = _join_parts(left, right, key, parts)
-    around = number_rows(around, [key, *then_by])
+    before, after = joined.rows(F.col(key) < low), joined.rows(F.col(key) > high)
+    around = number_rows(joined.rows(F.col(key).between(low, high)), [key, *then_by])
     in_train = F.col(ROW_INDEX) <= n_train - (ends[place] - n_around)
     return OrderedSplit(
         before.unionByName(around.where(in_train).drop(ROW_INDEX)),
@@ -100,17 +103,6 @@ def _key_ranges(counts: DataFrame, key: str) -> list[Row]:
     )
 
 
-def _join_parts(
-    left: DataFrame, right: DataFrame, key: str, key_conditions: Sequence[Column]
-) -> list[DataFrame]:
-    """The join once per condition. Filtering first means that each row is shuffled only once."""
-    return map_together(
-        left.sparkSession,
-        lambda keys: join_on_key(left.where(keys), right.where(keys), key),
-        key_conditions,
-    )
-
-
 def _check_share(train_share: float) -> None:
     if not 0 <= train_share <= 1:
         raise ValueError(f"the train share must lie between 0 and 1, not {train_share}")

@@ -1,6 +1,6 @@
 """Covariance and one-way ANOVA of usable feature vectors, each from one pass.
 
-Both sum deviations from one actual vector instead of raw values. That keeps them accurate for
+Both sum deviations from nearby values instead of raw squares. That keeps them accurate for
 features far from zero, and makes the variance of a constant feature exactly 0.
 """
 
@@ -38,29 +38,32 @@ class Covariance:
 def covariance(rows: DataFrame, size: int) -> Covariance:
     """The covariance of ``features``.
 
-    Every task multiplies its Arrow batches into one Gram matrix, and Spark adds the matrices
-    up cell by cell, so neither the rows nor the tasks' results gather in one place.
+    Every task multiplies its Arrow batches into one scatter matrix, and Spark pools the matrices
+    cell by cell, so neither the rows nor the tasks' results gather in one place.
     """
-    origin = _any_vector(rows)
-    if origin is None:
-        return Covariance(0, np.zeros((size, size)))
-
-    def gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A last column of ones makes the same product yield the sums and the row count.
-        gram = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            block = np.ones((batch.num_rows, size + 1))
-            block[:, :size] = batch.column(0).flatten().to_numpy().reshape(-1, size) - origin
-            gram += block.T @ block
-        yield pa.record_batch({"cell": np.arange(gram.size), "product": gram.ravel()})
-
-    partial = rows.select(FEATURES).mapInArrow(gram_matrix, "cell bigint, product double")
-    cells = sorted(partial.groupBy("cell").sum("product").collect())
-    gram = np.array([total for _, total in cells]).reshape(size + 1, size + 1)
-
-    n_rows, sums = round(gram[size, size]), gram[size, :size]
-    scatter = gram[:size, :size] - np.outer(sums, sums) / n_rows
-    return Covariance(n_rows, scatter / max(n_rows - 1, 1))
+    a, b = np.triu_indices(size)
+
+    def scatter_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, mean, scatter = 0, np.zeros(size), np.zeros((size, size))
+        for batch in filter(len, batches):
+            block = batch.column(0).flatten().to_numpy().reshape(-1, size)
+            block_mean = block[0] + (block - block[0]).mean(axis=0)
+            centred, step = block - block_mean, block_mean - mean
+            share = len(block) / (n + len(block))
+            scatter += centred.T @ centred + np.outer(n * share * step, step)
+            n, mean = n + len(block), mean + share * step
+        if n:
+            cells = [np.arange(len(a)), np.full(len(a), n), mean[a], mean[b], scatter[a, b]]
+            yield pa.record_batch(cells, ["cell", "n", "mean_a", "mean_b", "scatter"])
+
+    per_task = rows.select(FEATURES).mapInArrow(
+        scatter_of_task, "cell bigint, n bigint, mean_a double, mean_b double, scatter double"
+    )
+    cells = sorted(_pool(per_task, "cell").collect())
+    n_rows, matrix = cells[0].n_rows if cells else 0, np.zeros((size, size))
+    if n_rows > 1:
+        matrix[a, b] = matrix[b, a] = [(cell.within + cell.among) / (n_rows - 1) for cell in cells]
+    return Covariance(n_rows, matrix)
 
 
 @dataclass(frozen=True)
@@ -79,48 +82,56 @@ def anova_scores(rows: DataFrame, size: int) -> list[AnovaScore]:
     A feature that varies only between labels scores infinity. A constant one has no score and
     comes last. Ties go to the lower index.
     """
-    labelled = rows.where(F.isnotnull("label"))
-    origin = _any_vector(labelled)
+    labelled = rows.where(F.isnotnull("label")).select("label", FEATURES)
+    origin = labelled.first()
     if origin is None:
         return [AnovaScore(index) for index in range(size)]
 
-    def moments(index: int) -> str:
-        value = f"{FEATURES}[{index}] - {origin[index]!r}D"
-        squares = f"if(min({value}) = max({value}), 0, var_pop({value}) * count(*))"
-        return f"struct({index} AS feature_index, avg({value}) AS mean, {squares} AS squares)"
-
-    per_label = labelled.groupBy("label").agg(
-        F.count("*").alias("n"),
-        F.expr(f"array({', '.join(map(moments, range(size)))})").alias("moments"),
-    )
-    labels = Window.partitionBy("feature_index")
-    overall_mean = F.sum(F.col("n") * F.col("mean")).over(labels) / F.sum("n").over(labels)
-    per_feature = (
-        per_label.select("n", F.inline("moments"))
-        .withColumn("offset", F.col("mean") - overall_mean)
-        .groupBy("feature_index")
+    deviation = F.col("entry") - F.get(F.lit(origin[FEATURES]), "feature_index")
+    per_label = (
+        # For the plain posexplode, Spark would compute the features again to filter empty ones.
+        labelled.select("label", F.posexplode_outer(FEATURES).alias("feature_index", "entry"))
+        .withColumn("x", deviation)
+        .groupBy("feature_index", "label")
         .agg(
-            F.sum("n").alias("n_rows"),
-            F.count("*").alias("n_labels"),
-            F.sum("squares").alias("within"),
-            F.sum(F.col("n") * F.col("offset") ** 2).alias("among"),
+            F.expr("count(*) AS n"),
+            F.expr("avg(x) AS mean_a"),
+            F.expr("avg(x) AS mean_b"),
+            F.expr("var_pop(x) * count(*) AS scatter"),
         )
     )
     f_value = F.expr(
-        """CASE WHEN n_labels < 2 OR (within = 0 AND among = 0) THEN NULL
+        """CASE WHEN n_groups < 2 OR (within = 0 AND among = 0) THEN NULL
                 WHEN within = 0 THEN double('inf')
-                ELSE among / (n_labels - 1) / (within / (n_rows - n_labels)) END"""
+                ELSE among / (n_groups - 1) / (within / (n_rows - n_groups)) END"""
     )
-    scores = per_feature.select("feature_index", "n_rows", "n_labels", f_value).collect()
+    per_feature = _pool(per_label, "feature_index")
+    scores = per_feature.select("feature_index", "n_rows", "n_groups", f_value).collect()
     return sorted((AnovaScore(*score) for score in scores), key=_ranking)
 
 
+def _pool(groups: DataFrame, key: str) -> DataFrame:
+    """Per key, the scatter of two variables ``within`` and ``among`` groups of rows.
+
+    A group is given by its ``n`` rows, ``mean_a``, ``mean_b`` and own ``scatter``.
+    """
+    offsets = {
+        name: F.col(f"mean_{name}") - F.max_by(f"mean_{name}", "n").over(Window.partitionBy(key))
+        for name in ("a", "b")
+    }
+    return (
+        groups.withColumns(offsets)
+        .groupBy(key)
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("count(*) AS n_groups"),
+            F.expr("sum(scatter) AS within"),
+            F.expr("sum(n * a * b) - sum(n * a) * sum(n * b) / sum(n) AS among"),
+        )
+    )
+
+
 def _ranking(score: AnovaScore) -> tuple[float, int]:
     if score.f_value is None:
         return math.inf, score.feature_index
     return -float(f"{score.f_value:.{SIGNIFICANT_DIGITS}g}"), score.feature_index
-
-
-def _any_vector(rows: DataFrame) -> list[float] | None:
-    first = rows.select(FEATURES).first()
-    return None if first is None else first[FEATURES]

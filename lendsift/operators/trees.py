@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -58,24 +59,14 @@ def feature_importances(trees: Classifier) -> list[float]:
 
 def learning_curve(boosted: Classifier, rows: DataFrame) -> DataFrame:
     """Train loss and both errors after each tree, from one pass over rows with a ``side``."""
-    if boosted.model is None or boosted.kind != "gbt":
-        raise ValueError("a learning curve needs boosted trees that had rows to train on")
-    *indexers, model = boosted.pipeline.stages
-    rows = rows.select("side", "label", ml_vector(F.col(FEATURES), boosted.n_features, INPUT_VECTOR))
-    for indexer in indexers:
-        rows = indexer.transform(rows)
-    margin, margins = F.lit(0.0), []
-    for no, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"tree_{no}")
-        rows = tree.transform(rows)
-        margin += F.col(f"tree_{no}") * weight
-        margins.append(margin)
-
+    if boosted.kind != "gbt":
+        raise ValueError(f"a learning curve needs boosted trees, not {boosted.kind!r}")
     # The model gives label 1 the probability 1 / (1 + exp(-2 * margin)).
     loss = F.log1p(F.exp(F.col("margin") * (2 - 4 * F.col("label"))))
     is_wrong = ((F.col("margin") > 0) != (F.col("label") == 1)).cast("int")
     return (
-        rows.select("side", "label", F.posexplode(F.array(*margins)).alias("last_tree", "margin"))
+        _add_margins(boosted, rows)
+        .select("side", "label", F.posexplode_outer("margins").alias("last_tree", "margin"))
         .groupBy((F.col("last_tree") + 1).alias("n_trees"))
         .agg(
             F.count_if(is_train()).alias("n_train"),
@@ -87,6 +78,22 @@ def learning_curve(boosted: Classifier, rows: DataFrame) -> DataFrame:
     )
 
 
+def _add_margins(boosted: Classifier, rows: DataFrame) -> DataFrame:
+    """Add ``margins``: the weighted sum of the trees' answers after each further tree."""
+    if boosted.model is None:
+        return rows.withColumn("margins", F.lit([0.0] * Hyperparameters().n_boosted_trees))
+    *indexers, model = boosted.pipeline.stages
+    rows = rows.select("*", ml_vector(F.col(FEATURES), boosted.n_features, INPUT_VECTOR))
+    for indexer in indexers:
+        rows = indexer.transform(rows)
+    answers = []
+    for no, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"tree_{no}")
+        rows = tree.transform(rows)
+        answers.append(F.col(f"tree_{no}") * weight)
+    return rows.withColumn("margins", F.array(*accumulate(answers)))
+
+
 def _walk(
     stored: Mapping[tuple[int, int], Row], tree: int, weight: float, node_id: int = 0, no: int = 1
 ) -> Iterator[TreeNode]:

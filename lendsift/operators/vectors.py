@@ -7,9 +7,10 @@ from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendsift.functions import vectors
-from lendsift.functions.values import first_match, quoted
+from lendsift.functions.values import first_match, is_floating, quoted
 
 FEATURES = "features"
 
@@ -26,17 +27,19 @@ def assemble(rows: DataFrame, columns: Sequence[str], unit_l1: bool = False) ->
     if not unit_l1:
         return rows.dropna(subset=list(columns)).withColumn(FEATURES, vectors.gather(columns))
     return (
-        rows.where(finite_columns(columns))
+        rows.where(finite_columns(rows.schema, columns))
         .withColumn("_norm", vectors.absolute_sum(columns))
-        .withColumn("_divisor", F.expr("if(_norm = 0, 1, _norm)"))
-        .select(*rows.columns, vectors.gather(columns, divisor="_divisor").alias(FEATURES))
+        .withColumn(FEATURES, vectors.divided(vectors.gather(columns), F.col("_norm")))
+        .drop("_norm")
     )
 
 
-def finite_columns(columns: Sequence[str]) -> Column:
+def finite_columns(schema: StructType, columns: Sequence[str]) -> Column:
     """True if none of the numeric columns is null, NaN or infinite."""
-    tests = " AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in columns)
-    return F.expr(f"coalesce({tests}, false)")
+    floating = [name for name in columns if is_floating(schema[name])]
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    tests += [f"abs({quoted(name)}) < double('inf')" for name in floating]
+    return F.expr(" AND ".join(tests))
 
 
 def usable_rows(rows: DataFrame, size: int) -> DataFrame:
@@ -56,10 +59,10 @@ def normalize(rows: DataFrame, p: float = 1.0) -> DataFrame:
 
     Features with norm 0 stay as they are; rows whose features aren't all finite are dropped.
     """
-    measured = rows.where(vectors.all_finite(FEATURES)).withColumn("norm", vectors.norm(FEATURES, p))
-    scaled = F.transform(FEATURES, lambda entry: entry / F.col("norm"))
-    return measured.withColumn(
-        FEATURES, F.when(F.col("norm") == 0, F.col(FEATURES)).otherwise(scaled)
+    return (
+        rows.where(vectors.all_finite(FEATURES))
+        .withColumn("norm", vectors.norm(FEATURES, p))
+        .withColumn(FEATURES, vectors.divided(F.col(FEATURES), F.col("norm")))
     )
 
 
@@ -85,11 +88,9 @@ class CategoryIndex:
             return cls(size, {position: [] for position in range(size)})
         # Adding zero turns minus zero into zero, which MLlib would count as another value.
         entries = F.expr(f"array({', '.join(f'{FEATURES}[{i}] + 0D' for i in range(size))})")
-        indexer = VectorIndexer(maxCategories=max_categories, inputCol="vector", outputCol="indexed")
+        indexer = VectorIndexer(maxCategories=max_categories, inputCol="vector")
         found = indexer.fit(train.select(ml_vector(entries, size, "vector"))).categoryMaps
-        return cls(
-            size, {position: sorted(found[position], key=found[position].get) for position in sorted(found)}
-        )
+        return cls(size, {at: sorted(found[at], key=found[at].get) for at in sorted(found)})
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace categorical entries by their numbers and add ``n_unseen``.

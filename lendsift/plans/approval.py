@@ -5,12 +5,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendsift.operators.classifiers import Classifier, cached_for_training
+from lendsift.operators.classifiers import Classifier, store_for_training
 from lendsift.operators.evaluation import Confusion
 from lendsift.operators.models import ExtractModel
-from lendsift.operators.reduction import fit_reduction
 from lendsift.operators.vectors import FEATURES
-from lendsift.plans.extracts import PreparedExtracts, prepare_extracts
+from lendsift.plans.extracts import PreparedExtracts, describe_side, prepare_extracts
 from lendsift.reporting import report
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.locations import Location
@@ -39,10 +38,15 @@ def run_approval(
     input_format: str = "parquet",
     save_model: bool = False,
 ) -> Outcome:
-    """Write the stages ``prepared`` and ``result``; a rerun starts after the finished ones."""
+    """Train one combination on the train extract and predict the test extract.
+
+    The stages write the folders ``preparation`` and ``result``; a rerun starts after the
+    finished ones.
+    """
     settings = {"selector": selector, "classifier": classifier, "save_model": save_model}
     folder = open_job_folder(spark, output, [train, test], job="approval", **settings)
-    extracts = prepare_extracts(*read_extracts(spark, train, test, input_format), folder / "prepared")
+    sides = read_extracts(spark, train, test, input_format)
+    extracts = prepare_extracts(*sides, folder / "preparation")
     return train_and_predict(extracts, folder / "result", **settings)
 
 
@@ -59,16 +63,21 @@ def train_and_predict(
     """
 
     def write(draft: Location) -> None:
-        reduction = fit_reduction(selector, extracts.train, extracts.n_features)
+        [reduction] = extracts.fit_reductions([selector])
         examples = extracts.train.select("label", reduction.reduced().alias(FEATURES))
-        with cached_for_training(examples) as cached:
-            trained = Classifier.fit(classifier, cached, reduction.size)
+        trained = Classifier.fit(classifier, store_for_training(examples), reduction.size)
         scored = trained.score(extracts.test.withColumn(FEATURES, reduction.reduced()))
-        measures = Confusion.of((draft / "predictions").publish_table(scored)).facts()
+        measures = Confusion.of((draft / "predictions").create_table(scored)).facts()
         (draft / "facts.json").write_json({"selector": selector, **trained.describe(), **measures})
         if save_model:
             ExtractModel(extracts.preparation, reduction, trained).save(draft / "model")
 
     outcome = Outcome.load(folder.publish_once(write))
-    report("approval", **outcome.facts)
+    facts = outcome.facts
+    report(
+        "prepared extracts",
+        train=describe_side(facts["n_train"], facts["n_train_accepted"], extracts.n_features),
+        test=describe_side(facts["n_test"], facts["n_test_accepted"], extracts.n_features),
+    )
+    report("approval", **facts)
     return outcome

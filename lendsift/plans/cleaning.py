@@ -10,7 +10,6 @@ from lendsift.reporting import report, small_table
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.locations import Location
 from lendsift.sources.tables import read_records
-from lendsift.sources.workspace import materialize
 
 
 def run_sparse_column_removal(spark: SparkSession, feed: str, output: str) -> DataFrame:
@@ -19,12 +18,12 @@ def run_sparse_column_removal(spark: SparkSession, feed: str, output: str) -> Da
     Returns the decision on each answer.
     """
     folder = open_job_folder(spark, output, [feed], job="sparse column removal")
-    # Deliveries of one event are exact copies.
-    events = materialize(read_records(spark, feed, schemas.APPLICATION_FEED).distinct(), "events")
-    decisions = sparse_column_report(events, schemas.ANSWERS.names)
+    deliveries = read_records(spark, feed, schemas.APPLICATION_FEED)
+    decisions = sparse_column_report(deliveries, schemas.ANSWERS.names, once_per=schemas.EVENT_ID)
     per_answer = [row.asDict() for row in decisions.collect()]
     dropped = [decision["column_name"] for decision in per_answer if decision["dropped"]]
-    (folder / "events").publish_table(events.drop(*dropped))
+    # Deliveries of one event are exact copies.
+    (folder / "events").publish_table(deliveries.drop(*dropped).distinct())
     report("sparse column removal", dropped=dropped)
     return small_table(spark, per_answer, decisions.schema.toDDL())
 

@@ -3,12 +3,13 @@
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from lendsift import schemas
 from lendsift.concurrency import run_together
 from lendsift.plans.approval import train_and_predict
 from lendsift.plans.extracts import prepare_extracts
-from lendsift.plans.ingest import run_ingest
+from lendsift.plans.ingest import Delivery, run_ingest
 from lendsift.plans.split import write_ordered_split
 from lendsift.reporting import report
 from lendsift.sources.job_folder import REPORT, open_job_folder
@@ -22,27 +23,27 @@ def run_end_to_end(
     input_format: str = "parquet",
     save_model: bool = False,
 ) -> dict[str, Any]:
-    """Load, split, prepare, train and test; return the counts of every stage and the test error.
+    """Load, split, prepare, train and test, and report the counts of every stage.
 
-    The stages write the folders ``applications``, ``credit``, ``split``, ``prepared`` and
+    The stages write the folders ``applications``, ``credit``, ``split``, ``preparation`` and
     ``result``, and each reads only what the one before has stored. After a stop, a rerun starts
     with the first unfinished stage.
     """
     inputs = [applications, credit]
     folder = open_job_folder(spark, output, inputs, job="end to end", save_model=save_model)
 
-    def ingest(name: str, source: str, schema):
-        return lambda: run_ingest(spark, source, schema, (folder / name).path, input_format)
+    def ingest(name: str, source: str, schema: StructType) -> Delivery:
+        return run_ingest(spark, source, schema, (folder / name).path, input_format)
 
     forms, history = run_together(
         spark,
-        ingest("applications", applications, schemas.APPLICATION),
-        ingest("credit", credit, schemas.CREDIT),
+        lambda: ingest("applications", applications, schemas.APPLICATION),
+        lambda: ingest("credit", credit, schemas.CREDIT),
     )
     split = write_ordered_split(
         forms.records.drop("file_name"), history.records.drop("file_name"), folder / "split"
     )
-    extracts = prepare_extracts(split.train, split.test, folder / "prepared")
+    extracts = prepare_extracts(split.train, split.test, folder / "preparation")
     facts = train_and_predict(extracts, folder / "result", save_model=save_model).facts
     measures = ("n_train", "n_test", "n_test_accepted", "n_correct", "test_error")
     summary = report(

@@ -1,9 +1,9 @@
-"""Train a model on the answers once, and decide applications with its saved copy."""
+"""Train a model once, and decide later rows with its saved copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsift import schemas
-from lendsift.operators.models import FormModel
+from lendsift.operators.models import ExtractModel, FormModel
 from lendsift.reporting import report
 from lendsift.sources.locations import Location
 from lendsift.sources.tables import read_extract, read_records
@@ -16,7 +16,7 @@ def run_training(
     classifier: str = "gbt",
     input_format: str = "parquet",
 ) -> None:
-    """Learn codes and a classifier from the train extract, and save both in a new folder."""
+    """Learn how the answers on a form predict the label, and save codes and classifier."""
     with Location(spark, output).publishing() as draft:
         model = FormModel.fit(read_extract(spark, train, input_format), classifier)
         model.save(draft)
@@ -26,7 +26,19 @@ def run_training(
 def run_scoring(
     spark: SparkSession, model: str, applications: str, output: str, input_format: str = "parquet"
 ) -> DataFrame:
-    """Write every application with the saved model's decision as a new table, and return it."""
+    """Write every application with the decision of a saved form model, as a new table."""
     forms = read_records(spark, applications, schemas.APPLICATION, input_format)
     decisions = FormModel.load(Location(spark, model)).decide(forms)
     return Location(spark, output).create_table(decisions)
+
+
+def run_prediction(
+    spark: SparkSession, model: str, extract: str, output: str, input_format: str = "parquet"
+) -> DataFrame:
+    """Write the predictions of a saved combination for a further extract, as a new table.
+
+    The status may be null. Rows that lack a feature or hold unknown text are left out.
+    """
+    rows = read_extract(spark, extract, input_format)
+    predictions = ExtractModel.load(Location(spark, model)).score(rows)
+    return Location(spark, output).create_table(predictions)

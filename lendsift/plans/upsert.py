@@ -30,7 +30,8 @@ def run_upsert(spark: SparkSession, applications: str, feed: str, output: str) -
 
     def merge() -> DataFrame:
         no_event = {field.name: F.lit(None).cast(field.dataType) for field in EVENT_COLUMNS}
-        table.commit(0, read_records(spark, applications, schemas.APPLICATION).withColumns(no_event))
+        originals = read_records(spark, applications, schemas.APPLICATION)
+        table.commit(0, originals.withColumns(no_event))
         return table.update(lambda stored: merge_forms(stored, events))
 
     def keep_events_without_id() -> None:

@@ -11,12 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.concurrency import map_together
+from lendsift.concurrency import map_together, run_together
 from lendsift.operators.classifiers import (
     CLASSIFIERS,
     Classifier,
     Hyperparameters,
-    cached_for_training,
+    store_for_training,
 )
 from lendsift.operators.evaluation import Confusion
 from lendsift.operators.reduction import PrincipalAxes
@@ -42,10 +42,10 @@ def train_classifiers(
     settings: Hyperparameters = Hyperparameters(),
 ) -> list[Classifier]:
     """One model of each kind, trained side by side on the train rows."""
-    with cached_for_training(examples.where(is_train()).select("label", FEATURES)) as train:
-        return map_together(
-            train.sparkSession, lambda kind: Classifier.fit(kind, train, size, settings), kinds
-        )
+    train = store_for_training(examples.where(is_train()).select("label", FEATURES))
+    return map_together(
+        train.sparkSession, lambda kind: Classifier.fit(kind, train, size, settings), kinds
+    )
 
 
 def classify(examples: DataFrame, size: int, kind: str) -> Outcome:
@@ -53,7 +53,9 @@ def classify(examples: DataFrame, size: int, kind: str) -> Outcome:
     [classifier] = train_classifiers(examples, size, [kind])
     scored = classifier.score(examples.where(~is_train())).drop(FEATURES)
     predictions = materialize(scored, "predictions")
-    facts = report("classification", **classifier.describe(), **Confusion.of(predictions).facts())
+    confusion = Confusion.of(predictions)
+    report("confusion matrix", actual_by_predicted=confusion.matrix)
+    facts = report("classification", **classifier.describe(), **confusion.facts())
     return Outcome(predictions, facts)
 
 
@@ -66,21 +68,25 @@ def sweep_component_counts(
     """
     train, test = examples.where(is_train()), examples.where(~is_train())
     widest = PrincipalAxes.fit(train, size, max(counts))
+    projected = ["label", widest.reduced().alias(FEATURES)]
+    projected_train, projected_test = run_together(
+        examples.sparkSession,
+        lambda: store_for_training(train.select(projected)),
+        lambda: materialize(test.select(projected), "test_rows"),
+    )
+
+    def try_count(count: int) -> dict[str, Any]:
+        leading = F.slice(FEATURES, 1, count)
+        classifier = Classifier.fit(kind, projected_train.withColumn(FEATURES, leading), count)
+        predictions = classifier.score(projected_test.withColumn(FEATURES, leading))
+        return report(
+            "component count",
+            n_components=count,
+            explained_share=widest.share_of(sum(widest.eigenvalues[:count])),
+            **Confusion.of(predictions).facts(),
+        )
 
-    with cached_for_training(train.select("label", widest.reduced().alias(FEATURES))) as cached:
-
-        def try_count(count: int) -> dict[str, Any]:
-            axes = widest.leading(count)
-            leading = cached.withColumn(FEATURES, F.slice(FEATURES, 1, count))
-            classifier = Classifier.fit(kind, leading, count)
-            return report(
-                "component count",
-                n_components=count,
-                explained_share=axes.share_of(sum(axes.eigenvalues)),
-                **Confusion.of(classifier.score(test.withColumn(FEATURES, axes.reduced()))).facts(),
-            )
-
-        return map_together(examples.sparkSession, try_count, counts)
+    return map_together(examples.sparkSession, try_count, counts)
 
 
 def cross_validate(
@@ -96,13 +102,13 @@ def cross_validate(
     a key are left out.
     """
     fold = F.pmod(key, F.lit(n_folds)).cast("int").alias("fold")
-    with cached_for_training(examples.dropna(subset=key).select(fold, "label", FEATURES)) as rows:
-        folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
+    rows = store_for_training(examples.dropna(subset=key).select(fold, "label", FEATURES))
+    folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
 
-        def validate(attempt: tuple[str, int]) -> dict[str, Any]:
-            kind, held_out = attempt
-            classifier = Classifier.fit(kind, rows.where(F.col("fold") != held_out), size)
-            result = Confusion.of(classifier.score(rows.where(F.col("fold") == held_out)))
-            return report("fold", fold=held_out, **classifier.describe(), **result.facts())
+    def validate(attempt: tuple[str, int]) -> dict[str, Any]:
+        kind, held_out = attempt
+        classifier = Classifier.fit(kind, rows.where(F.col("fold") != held_out), size)
+        result = Confusion.of(classifier.score(rows.where(F.col("fold") == held_out)))
+        return report("fold", fold=held_out, **classifier.describe(), **result.facts())
 
-        return map_together(examples.sparkSession, validate, product(kinds, folds))
+    return map_together(examples.sparkSession, validate, product(kinds, folds))

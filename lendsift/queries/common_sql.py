@@ -58,7 +58,8 @@ def unit_l1_vector(columns: Sequence[str]) -> str:
     """The columns as a list whose absolute values sum to 1, unless all are 0."""
     norm = each("abs(@::DOUBLE)", columns, " + ")
     entries = each("@::DOUBLE", columns)
-    return f"list_transform([{entries}], lambda x: CASE WHEN {norm} = 0 THEN x ELSE x / ({norm}) END)"
+    scaled = f"CASE WHEN {norm} = 0 THEN x ELSE x / ({norm}) END"
+    return f"list_transform([{entries}], lambda x: {scaled})"
 
 
 def are_finite(columns: Sequence[str]) -> str:

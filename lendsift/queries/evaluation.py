@@ -6,7 +6,7 @@ A decision is judged if its outcome is known and its scoring didn't fail.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsift.operators import evaluation, model_runs
+from lendsift.operators import evaluation, model_runs, scores
 from lendsift.operators.ordering import first_per_group
 from lendsift.sources.tables import read_table
 
@@ -57,6 +57,16 @@ def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_runs.pairwise_agreement(_runs(spark, data_dir), _log(spark, data_dir))
 
 
+def run_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each run's scores rank good above bad applicants, whatever the cut-off."""
+    return scores.ranking_quality(_log(spark, data_dir), PER_RUN)
+
+
+def run_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptances and errors of each run had it accepted above 0.05, 0.10, ... instead of 0.5."""
+    return scores.cutoff_table(_log(spark, data_dir), PER_RUN)
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 

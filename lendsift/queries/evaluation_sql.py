@@ -11,7 +11,8 @@ classes AS (
 
 PREDICTION_PREVIEW = """
 SELECT run_id,
-       (row_number() OVER (PARTITION BY run_id ORDER BY prediction NULLS LAST, log_id))::INT AS place,
+       (row_number() OVER (PARTITION BY run_id ORDER BY prediction NULLS LAST, log_id))::INT
+           AS place,
        log_id, id, label, prediction
 FROM prediction_log QUALIFY place <= 5
 """
@@ -79,3 +80,31 @@ SELECT experiment_id, a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_both,
 FROM decisions a JOIN decisions b USING (experiment_id, id)
 WHERE a.run_id < b.run_id GROUP BY ALL
 """
+
+_SCORED = "scored AS (FROM prediction_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1)"
+
+RANKING_QUALITY = f"""
+WITH {_SCORED},
+ranked AS (
+    SELECT run_id, label, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank,
+           sum(label) OVER rising / nullif(sum(label) OVER whole_run, 0)
+               - sum(1 - label) OVER rising / nullif(sum(1 - label) OVER whole_run, 0) AS gap
+    FROM scored
+    WINDOW whole_run AS (PARTITION BY run_id), rising AS (PARTITION BY run_id ORDER BY score))
+SELECT run_id, count(*) AS n_scored,
+       (sum(label * mean_rank) - sum(label) * (sum(label) + 1) / 2)
+           / nullif(sum(label) * sum(1 - label), 0) AS roc_auc,
+       max(abs(gap)) AS ks_distance, 2 * roc_auc - 1 AS gini
+FROM ranked GROUP BY run_id
+"""
+
+CUTOFF_TABLE = f"""
+WITH {_SCORED},
+tried AS (SELECT run_id, label, score, unnest(range(1, 20)) / 20 AS cutoff FROM scored)
+SELECT run_id, cutoff, count(*) AS n_scored, count(*) FILTER (score > cutoff) AS n_accepted,
+       count(*) FILTER (score > cutoff AND label = 0) AS n_false_accepts,
+       count(*) FILTER (score <= cutoff AND label = 1) AS n_false_rejects,
+       avg(1 - label) FILTER (score > cutoff) AS bad_rate,
+       avg(((score > cutoff)::INT = label)::INT) AS accuracy
+FROM tried GROUP BY run_id, cutoff
+"""

@@ -29,11 +29,13 @@ def ingest_credit_csv(spark: SparkSession, data_dir: str, output: str | None = N
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken line of both deliveries with its reason, for the sender to repair."""
+    deliveries = {"application_csv": schemas.APPLICATION, "credit_csv": schemas.CREDIT}
+    shown = ["line_id", "file_name", "line_no", "reason", "column_name"]
     applications, credit = (
         rejected_lines(read_table(spark, data_dir, name), schema).select(
-            F.lit(name).alias("table_name"), "line_id", "file_name", "line_no", "reason", "column_name"
+            F.lit(name).alias("table_name"), *shown
         )
-        for name, schema in [("application_csv", schemas.APPLICATION), ("credit_csv", schemas.CREDIT)]
+        for name, schema in deliveries.items()
     )
     return applications.unionByName(credit)
 

@@ -47,7 +47,8 @@ def _accepted_records(table: str, schema: StructType) -> str:
         f"try_cast(nullif(fields[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"
         for place, field in enumerate(schema, start=1)
     )
-    return f"SELECT file_name, {typed} FROM {checked_lines(table, schema)} WHERE verdict = 'accepted'"
+    lines = checked_lines(table, schema)
+    return f"SELECT file_name, {typed} FROM {lines} WHERE verdict = 'accepted'"
 
 
 def _rejected_lines(table: str, schema: StructType) -> str:

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsift.concurrency import map_together
+from lendsift.concurrency import map_together, run_together
 from lendsift.operators import audits, labels
 from lendsift.operators.categories import Codebook, code_column, compare_codebooks
 from lendsift.operators.completeness import keep_complete_rows
 from lendsift.operators.joins import join_on_key
 from lendsift.operators.preparation import Layout, Preparation, factorise
-from lendsift.operators.reduction import SELECTORS, component_columns, fit_reduction
+from lendsift.operators.reduction import SELECTORS, PrincipalAxes, compare_axes, component_columns
 from lendsift.operators.splitting import stack_sides
 from lendsift.operators.vectors import FEATURES, assemble
 from lendsift.plans.cleaning import run_sparse_column_removal
 from lendsift.plans.extracts import prepare_extracts
-from lendsift.reporting import report
+from lendsift.reporting import report, small_table
 from lendsift.schemas import APPLICANT, ROW_ID, text_columns
 from lendsift.sources.locations import Location
 from lendsift.sources.tables import read_table, table_path
-from lendsift.sources.workspace import materialize, output_path, scratch_location
+from lendsift.sources.workspace import materialize, output_path
 
 
 def complete_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def encode_with_train_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     codebook = Codebook.fit(train, text_columns(train.schema))
     codes = [code_column(name) for name in codebook.sizes]
     n_unknown = sum(F.isnull(code).cast("int") for code in codes).alias("n_unknown")
-    return codebook.fill_unknown(codebook.encode(test).select(ROW_ID, *codes, n_unknown))
+    coded = codebook.encode(test).select(ROW_ID, *codes, n_unknown)
+    return codebook.as_doubles(codebook.fill_unknown(coded))
 
 
 def category_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,12 @@ def assemble_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and L1-normalised features of both extracts, as every model job gets them."""
-    extracts = prepare_extracts(*_extracts(spark, data_dir), scratch_location(spark, "prepared"))
-    return extracts.both_sides().drop(APPLICANT)
+    train, test = _extracts(spark, data_dir)
+    extracts = prepare_extracts(train, test)
+    n_train, n_test, prepared = run_together(spark, train.count, test.count, extracts.describe)
+    report("extracts", n_train=n_train, n_test=n_test, n_columns=len(train.columns))
+    report("prepared extracts", **prepared)
+    return extracts.rows.drop(APPLICANT)
 
 
 def preparation_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +97,9 @@ def preparation_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared rows under all three reductions, each fitted on train."""
-    extracts = prepare_extracts(*_extracts(spark, data_dir), scratch_location(spark, "prepared"))
-    fixed, axes, best = map_together(
-        spark, lambda name: fit_reduction(name, extracts.train, extracts.n_features), SELECTORS
-    )
-    return extracts.both_sides().select(
+    extracts = prepare_extracts(*_extracts(spark, data_dir))
+    fixed, axes, best = extracts.fit_reductions(SELECTORS)
+    return extracts.rows.select(
         "side",
         ROW_ID,
         "label",
@@ -107,15 +110,27 @@ def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pca_axis_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the principal axes of the test rows are turned away from those learned on train."""
+    extracts = prepare_extracts(*_extracts(spark, data_dir))
+    sides = [extracts.train, extracts.test]
+    axes = map_together(spark, lambda rows: PrincipalAxes.fit(rows, extracts.n_features), sides)
+    return small_table(
+        spark,
+        compare_axes(*axes),
+        "component int, train_share double, test_share double, cosine double, "
+        "nearest_test_component int",
+    )
+
+
 def prepare_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same preparation on another schema: customers as applicants, orders as their history."""
-    customers = read_table(spark, data_dir, "customer").select(
-        F.col("c_custkey").alias("o_custkey"), "c_nationkey", "c_acctbal", "c_mktsegment"
-    )
-    orders = read_table(spark, data_dir, "orders").select(
-        "o_custkey", "o_orderkey", "o_totalprice", "o_orderpriority", "o_orderstatus"
-    )
-    pairs = materialize(join_on_key(customers, orders, "o_custkey").drop("o_custkey"), "pairs")
+    of_customer = ["c_nationkey", "c_acctbal", "c_mktsegment"]
+    of_order = ["o_orderkey", "o_totalprice", "o_orderpriority", "o_orderstatus"]
+    customers = read_table(spark, data_dir, "customer").selectExpr("c_custkey AS id", *of_customer)
+    orders = read_table(spark, data_dir, "orders").selectExpr("o_custkey AS id", *of_order)
+    joined = join_on_key(orders, customers, APPLICANT, unique_right=True)
+    pairs = materialize(joined.select(*of_customer, *of_order), "pairs")
     layout = Layout.of(pairs.schema, target="o_orderstatus", row_key="o_orderkey")
     return Preparation.fit(pairs, layout).apply(pairs)
 

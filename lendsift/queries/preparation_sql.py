@@ -20,7 +20,8 @@ _NUMBERS = [*NUMERIC_ANSWERS, "months_balance"]
 _FEATURES = _NUMBERS + [f"{name}_facto" for name in TEXT_ANSWERS]
 _BOTH_SIDES = """(
     SELECT 'train' AS side, * FROM train_record UNION ALL SELECT 'test', * FROM test_record)"""
-_IS_COMPLETE = " + ".join(f"(NOT {is_missing(name)})::INT" for name in schemas.JOINED.names) + " >= 16"
+_N_PRESENT = " + ".join(f"(NOT {is_missing(name)})::INT" for name in schemas.JOINED.names)
+_IS_COMPLETE = f"{_N_PRESENT} >= 16"
 _ORDER_FEATURES = [
     "c_nationkey",
     "c_acctbal",

@@ -11,7 +11,9 @@ _RAW_TABLES = {"application_record": schemas.APPLICATION, "credit_record": schem
 _ROLES = {"row_id": "key", "id": "key", "status": "target"}
 
 
-def _per_raw_column(measures: str, where: str, columns_of: Callable[[StructType], list[str]]) -> str:
+def _per_raw_column(
+    measures: str, where: str, columns_of: Callable[[StructType], list[str]]
+) -> str:
     return "\nUNION ALL\n".join(
         union_of(
             f"SELECT '{table}' AS table_name, '@' AS column_name, {measures} FROM {table} {where}",

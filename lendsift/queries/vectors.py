@@ -103,7 +103,7 @@ def pca_axes(spark: SparkSession, data_dir: str) -> DataFrame:
             "eigenvalue": eigenvalue,
             "explained_share": fitted.share_of(eigenvalue),
         }
-        for component, (axis, eigenvalue) in enumerate(zip(fitted.axes, fitted.eigenvalues), start=1)
+        for component, (axis, eigenvalue) in enumerate(zip(fitted.axes, fitted.eigenvalues), 1)
         for index, loading in enumerate(axis)
     )
     return small_table(
@@ -136,7 +136,7 @@ def pca_variance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
             "explained_share": fitted.share_of(value),
             "cumulative_share": fitted.share_of(kept),
         }
-        for component, (value, kept) in enumerate(zip(eigenvalues, accumulate(eigenvalues)), start=1)
+        for component, (value, kept) in enumerate(zip(eigenvalues, accumulate(eigenvalues)), 1)
     ]
     ddl = "component int, eigenvalue double, explained_share double, cumulative_share double"
     return small_table(spark, spectrum if fitted.total_variance else [], ddl)

@@ -64,7 +64,8 @@ SELECT *, vector_row_id = label_row_id AS aligned FROM vectors JOIN known_labels
 ANOVA_SCORES = f"""
 WITH {_ENTRIES},
 centred AS (
-    SELECT *, avg(x) OVER (PARTITION BY feature_index) AS mean, avg(x) OVER same_label AS label_mean,
+    SELECT *, avg(x) OVER (PARTITION BY feature_index) AS mean,
+           avg(x) OVER same_label AS label_mean,
            min(x) OVER same_label < max(x) OVER same_label AS varies_within
     FROM entries WHERE side = 'train' AND label IS NOT NULL
     WINDOW same_label AS (PARTITION BY feature_index, label)),

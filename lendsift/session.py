@@ -10,12 +10,16 @@ RECOMMENDED_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Query plans show values from the forms, so no web page serves them unless that is asked for.
+    "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("lendsift")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **settings}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

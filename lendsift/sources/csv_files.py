@@ -1,8 +1,11 @@
 """CSV folders that read back exactly as written, and raw lines for files that may be broken."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Comma-separated UTF-8 with a header; inner quotes are doubled and nothing is trimmed.
 DIALECT = {
@@ -21,20 +24,41 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """Read CSV files with a header, stopping at a header or record that breaks the schema.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header, stopping at a header or record that breaks the schema."""
+    return _strict_reader(spark).csv(path, schema=schema)
+
 
-    Without a schema, Spark infers one for all the files together at the cost of an extra pass.
+def read_inferred(
+    spark: SparkSession, paths: Sequence[str], always_text: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Read each path under one schema, inferred from all of them at the cost of an extra pass.
+
+    Column names are reduced to lower-case words. The columns ``always_text`` stay text even if
+    all their values look like numbers.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    inferred = _strict_reader(spark).csv(list(paths), inferSchema=True).schema
+    names = [_plain_name(name) for name in inferred.names]
+    fields = [
+        StructField(field.name, StringType()) if name in always_text else field
+        for name, field in zip(names, inferred)
+    ]
+    return [read_csv(spark, path, StructType(fields)).toDF(*names) for path in paths]
 
 
-def read_csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of CSV files, in lower case."""
-    return [name.lower() for name in spark.read.options(**DIALECT).csv(path).columns]
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of CSV files, reduced to lower-case words."""
+    return [_plain_name(name) for name in _strict_reader(spark).csv(path).columns]
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_name`` and ``line_text`` per line of the files, unparsed."""
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+
+
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _plain_name(heading: str) -> str:
+    return re.sub(r"\W+", "_", heading.strip()).lower()

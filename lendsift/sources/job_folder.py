@@ -24,7 +24,7 @@ def open_job_folder(
     manifest = {"inputs": [Location(spark, path).fingerprint() for path in inputs], **settings}
     recorded = (folder / MANIFEST).publish_json(lambda: manifest)
     if recorded != json.loads(json.dumps(manifest)):
-        raise FileExistsError(f"{output} belongs to a run with other inputs or settings: {recorded}")
+        raise FileExistsError(f"{output} holds a run with other inputs or settings: {recorded}")
     return folder
 
 

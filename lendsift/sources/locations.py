@@ -48,7 +48,7 @@ class Location:
         """Path, file count and size of an input: enough to notice that it was replaced."""
         matches = self._file_system.globStatus(self._hadoop_path)
         if not matches:
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(f"there is no input at {self.path}")
         sizes = [self._file_system.getContentSummary(match.getPath()) for match in matches]
         return {
             "path": self._file_system.makeQualified(self._hadoop_path).toString(),

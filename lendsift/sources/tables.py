@@ -1,12 +1,16 @@
-"""Inputs of the jobs: Parquet tables or CSV files, read at once or as a stream."""
+"""Inputs of the jobs: Parquet tables or CSV files, read at once or as a stream.
+
+The formats ``parquet`` and ``csv`` hold an input to its declared schema. ``csv-inferred`` takes
+columns and types from the files instead, so the jobs also run on another issuer's forms.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendsift import schemas
-from lendsift.sources.csv_files import read_csv, read_csv_header, read_csv_lines
+from lendsift.sources import csv_files
 
-INPUT_FORMATS = ("parquet", "csv")
+PARQUET, CSV, INFERRED_CSV = INPUT_FORMATS = ("parquet", "csv", "csv-inferred")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,33 +24,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: StructType, input_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, input_format: str = PARQUET
 ) -> DataFrame:
     """Read a table or CSV files under a declared schema, refusing input that lacks a column."""
-    if _is_csv(input_format):
-        return read_csv(spark, path, schema)
-    return spark.read.parquet(path).select(schema.names).to(schema)
+    _check_format(input_format)
+    if input_format == INFERRED_CSV:
+        return _read_inferred(spark, path)[0]
+    if input_format == CSV:
+        return csv_files.read_csv(spark, path, schema)
+    return _conform(spark.read.parquet(path), schema)
 
 
-def read_extract(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, input_format: str = PARQUET) -> DataFrame:
     """Read an extract: the loader's, which starts with ``row_id``, or the split job's without."""
-    columns = read_csv_header(spark, path) if _is_csv(input_format) else spark.read.parquet(path).columns
-    schema = schemas.EXTRACT if schemas.ROW_ID in columns else schemas.JOINED
-    return read_records(spark, path, schema, input_format)
+    _check_format(input_format)
+    if input_format == INFERRED_CSV:
+        return _read_inferred(spark, path)[0]
+    if input_format == CSV:
+        return csv_files.read_csv(spark, path, _extract_schema(csv_files.read_header(spark, path)))
+    table = spark.read.parquet(path)
+    return _conform(table, _extract_schema(table.columns))
 
 
 def read_extracts(
-    spark: SparkSession, train: str, test: str, input_format: str = "parquet"
-) -> tuple[DataFrame, DataFrame]:
-    """Read the train and the test extract, both under the schema of train."""
+    spark: SparkSession, train: str, test: str, input_format: str = PARQUET
+) -> list[DataFrame]:
+    """Read the train and the test extract under one schema."""
+    if input_format == INFERRED_CSV:
+        return _read_inferred(spark, train, test)
     train_rows = read_extract(spark, train, input_format)
-    return train_rows, read_records(spark, test, train_rows.schema, input_format)
+    return [train_rows, read_records(spark, test, train_rows.schema, input_format)]
 
 
-def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, input_format: str = PARQUET) -> DataFrame:
     """The unparsed lines of a delivery, from its line table or from the CSV files themselves."""
-    if _is_csv(input_format):
-        return read_csv_lines(spark, path)
+    _check_format(input_format, (PARQUET, CSV))
+    if input_format == CSV:
+        return csv_files.read_lines(spark, path)
     return read_records(spark, path, schemas.CSV_LINES)
 
 
@@ -60,7 +74,19 @@ def stream_table(
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
-def _is_csv(input_format: str) -> bool:
-    if input_format not in INPUT_FORMATS:
-        raise ValueError(f"input format must be one of {INPUT_FORMATS}, not {input_format!r}")
-    return input_format == "csv"
+def _conform(table: DataFrame, schema: StructType) -> DataFrame:
+    # ``to`` alone would fill a missing column with nulls.
+    return table if table.schema == schema else table.select(schema.names).to(schema)
+
+
+def _extract_schema(columns: list[str]) -> StructType:
+    return schemas.EXTRACT if schemas.ROW_ID in columns else schemas.JOINED
+
+
+def _read_inferred(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    return csv_files.read_inferred(spark, paths, always_text=[schemas.STATUS])
+
+
+def _check_format(input_format: str, allowed: tuple[str, ...] = INPUT_FORMATS) -> None:
+    if input_format not in allowed:
+        raise ValueError(f"input format must be one of {allowed}, not {input_format!r}")

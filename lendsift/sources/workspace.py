@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lendsift-"))
         path = context.getCheckpointDir()

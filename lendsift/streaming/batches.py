@@ -11,11 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendsift.schemas import EVENT_ID
 from lendsift.sources.locations import Location
 from lendsift.sources.stored_tables import AppendTable, VersionedTable
 
-EVENT_ID = "event_id"
-
 
 @dataclass(frozen=True)
 class Pace:

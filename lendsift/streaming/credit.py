@@ -45,18 +45,25 @@ def run_label_balance(
 ) -> DataFrame:
     """Keep the table ``balance``: joined rows per channel and label. Returns that table.
 
-    The accepted statuses are learned from ``train`` at the first start and kept for restarts.
-    Reports and forms are counted per applicant before they meet, which flattens hot applicants.
+    The accepted statuses and the forms per applicant and channel are stored at the first start
+    and kept for restarts. Reports are counted per applicant too before they meet the forms,
+    which flattens hot applicants.
     """
     folder = open_job_folder(spark, output, [], job="label balance", stream=credit)
-    accepted = (folder / "accepted_statuses.json").publish_json(
-        lambda: accepted_statuses(read_extract(spark, train))
-    )
-    forms = (
+
+    def learn_statuses() -> list[str]:
+        return accepted_statuses(read_extract(spark, train))
+
+    forms_per_channel = (
         read_records(spark, applications, schemas.APPLICATION)
         .groupBy(schemas.APPLICANT, "code_channel")
         .agg(F.count("*").alias("n_forms"))
     )
+    accepted, forms = run_together(
+        spark,
+        lambda: (folder / "accepted_statuses.json").publish_json(learn_statuses),
+        lambda: (folder / "forms_per_channel").publish_table(forms_per_channel),
+    )
     columns = StructType.fromDDL("code_channel string, label int, n_rows bigint")
     balance = VersionedTable(folder / "balance", columns)
 

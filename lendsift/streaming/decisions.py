@@ -1,17 +1,20 @@
 """The stream of logged decisions, watched for each model run's daily accuracy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendsift import schemas
 from lendsift.operators.model_runs import daily_accuracy
+from lendsift.operators.ordering import first_per_group
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.stored_tables import VersionedTable
 from lendsift.sources.tables import stream_table
-from lendsift.sources.workspace import materialize
 from lendsift.streaming.batches import Pace, run_batches
 
 
-def run_daily_accuracy(spark: SparkSession, log: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def run_daily_accuracy(
+    spark: SparkSession, log: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the table ``daily_accuracy`` per run and day, and return it.
 
     The counts are streaming state, one small row per run and day. Each batch brings the rows
@@ -22,10 +25,13 @@ def run_daily_accuracy(spark: SparkSession, log: str, output: str, pace: Pace =
     table = VersionedTable(folder / "daily_accuracy", days.schema)
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only once the batch has been computed, even in a replay.
-        changed = materialize(changed, "changed_days")
-        unchanged = table.read().join(changed, ["run_id", "scored_day"], "left_anti")
-        table.commit(batch_id, unchanged.unionByName(changed))
+        if table.latest_version() == batch_id:
+            # The table has this replayed batch, but Spark's state gets it only by computing it.
+            changed.write.format("noop").mode("append").save()
+            return
+        old_and_new = table.read().unionByName(changed)
+        newest = first_per_group(old_and_new, ["run_id", "scored_day"], [F.desc("n_rows")])
+        table.commit(batch_id, newest)
 
     run_batches(days, store_batch, folder, pace, output_mode="update")
     return table.read()

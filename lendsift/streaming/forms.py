@@ -12,11 +12,12 @@ from lendsift import schemas
 from lendsift.operators.categories import Codebook, code_column
 from lendsift.operators.models import ANSWER_FEATURES, TEXT_ANSWERS, FormModel
 from lendsift.operators.vectors import assemble
+from lendsift.schemas import EVENT_ID
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.locations import Location
 from lendsift.sources.stored_tables import AppendTable, VersionedTable
 from lendsift.sources.tables import read_extract, stream_table
-from lendsift.streaming.batches import EVENT_ID, Pace, add_to_totals, new_events, run_batches
+from lendsift.streaming.batches import Pace, add_to_totals, new_events, run_batches
 
 VECTOR_COLUMNS = "event_id bigint, id bigint, features array<double>"
 DECISION_COLUMNS = (
@@ -89,8 +90,8 @@ def run_category_watch(
         stored = checked.append(batch_id, new_events(events, checked))
         add_to_totals(daily_counts, batch_id, _count_per_day(stored), ["event_day", "column_name"])
 
-    stream = _forms(spark, feed, pace).select(EVENT_ID, "submitted_at", "received_at", *TEXT_ANSWERS)
-    run_batches(stream, store_batch, folder, pace)
+    needed = [EVENT_ID, "submitted_at", "received_at", *TEXT_ANSWERS]
+    run_batches(_forms(spark, feed, pace).select(needed), store_batch, folder, pace)
     return daily_counts.read()
 
 

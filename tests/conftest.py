@@ -12,7 +12,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the time zone shows.
@@ -24,24 +24,21 @@ def spark():
     session.stop()
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def set_value(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_value
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that plans its joins as for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
-@pytest.fixture
-def no_broadcasts(configure):
-    """Plan joins as for large tables."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(scope="session")
+def wide_spark(spark):
+    """A session that also keeps all the partitions of a shuffle, however few rows they hold."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture

@@ -25,8 +25,8 @@ PLAIN_VALUES = {"string": ["a", "a", "b", "c"], "int": [0, 1, -2], "double": [1.
 STATUSES = ["P"] * 9 + ["0"] * 9 + ["1"] * 6
 ODD_STATUSES = [None, "", "p", " 0", "01", "1.0", "+7", "-", "１", "\t5\x7f", "5\n", "2147483648"]
 ODD_FIELDS = [
-    *("", '""', '"7"', "+7", "-0", "007", " 7", "7 ", "7.0", "7.", ".5", "1e3", "2.5E-7", "1E", "+"),
-    *("NaN", "nan", "-NaN", "Infinity", "n/a", '"1,200"', "７", "0x1F", "1d", "0" * 30 + "5"),
+    *("", '""', '"7"', "+7", "-0", "007", " 7", "7 ", "7.0", "7.", ".5", "1e3", "2.5E-7", "1E"),
+    *("+", "NaN", "nan", "-NaN", "Infinity", "n/a", '"1,200"', "７", "0x1F", "1d", "0" * 30 + "5"),
     *("2147483647", "2147483648", "-2147483648", "-2147483649", "9223372036854775807"),
     *("9223372036854775808", "-9223372036854775808", "-9223372036854775809"),
     *('"open', 'in"side', '"a"b', '"a""b"', '""""', '"a\\"', ' "a"', "a;b", '",,"', "￿"),
@@ -63,7 +63,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     """Each table is a folder of two files, so that its rows start out in several partitions."""
     for name, rows in odd_rows(seed).items():
         for part in (0, 1):
-            write_table(folder / f"{name}.parquet" / f"{part}.parquet", rows[part::2], SCHEMAS[name])
+            file = folder / f"{name}.parquet" / f"{part}.parquet"
+            write_table(file, rows[part::2], SCHEMAS[name])
     return str(folder)
 
 
@@ -138,7 +139,9 @@ class _Draw(random.Random):
         prediction = self.choice([0.0, 1.0, 1.0, -0.0, 0.5, math.nan, None, 2.0 if run else 1.0])
         if run in (4, 5) and label is not None:
             prediction = float(label)
-        return no, run, self.choice([*IDS, 11, 40]), label, prediction, 0.5, self.time()
+        scores = [0.0, -0.0, 0.15, 0.5, 0.5, 0.7, 1.0, no / 400, None, math.nan, 1.5]
+        score = None if run == 8 and label == 0 else scores[no % len(scores)]
+        return no, run, self.choice([*IDS, 11, 40]), label, prediction, score, self.time()
 
     def feature_row(self, no: int) -> tuple:
         side = self.choice(["train", "train", "train", "test", "other"])

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
@@ -41,6 +42,17 @@ def read_rows(folder: str | Path, name: str) -> list[dict[str, Any]]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def run_all(
+    spark: SparkSession, queries: Iterable[Callable], folder: str
+) -> dict[Callable, Future[pa.Table]]:
+    """Run queries side by side, since on small tables each of them keeps only one core busy."""
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {
+            query: pool.submit(lambda query: query(spark, folder).toArrow(), query)
+            for query in queries
+        }
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with every table of the folder as a view."""
     with duckdb.connect() as connection:
@@ -66,11 +78,18 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert got == wanted or _is_close(got, wanted, tolerance), f"{got}, expected {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def columns_of(table: pa.Table) -> str:
+    """Names and types in Spark's notation."""
+    types = (from_arrow_type(field.type).simpleString() for field in table.schema)
+    return ", ".join(f"{name} {data_type}" for name, data_type in zip(table.column_names, types))
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Path) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, folder)
-    columns = [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
-    assert result.dtypes == columns, f"{result.dtypes}, expected {columns}"
-    assert_same_rows(result, expected)
+    got, wanted = columns_of(actual), columns_of(expected)
+    assert got == wanted, f"{got}, expected {wanted}"
+    assert_same_rows(actual, expected)
 
 
 def area_under_roc(labels: Sequence[int], scores: Sequence[float]) -> float:

@@ -18,7 +18,7 @@ from lendsift.queries import (
     vectors,
     vectors_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_all
 
 STATEMENTS = {
     ingestion.ingest_applications_csv: ingestion_sql.ACCEPTED_APPLICATIONS,
@@ -68,6 +68,8 @@ STATEMENTS = {
     evaluation.best_logged_runs: evaluation_sql.BEST_RUNS,
     evaluation.accuracy_by_income_type: evaluation_sql.ACCURACY_BY_INCOME_TYPE,
     evaluation.run_agreement: evaluation_sql.RUN_AGREEMENT,
+    evaluation.run_ranking_quality: evaluation_sql.RANKING_QUALITY,
+    evaluation.run_cutoff_table: evaluation_sql.CUTOFF_TABLE,
     streams.stream_ingest_credit_csv: streams_sql.LINES_PER_FILE,
     streams.stream_label_balance: streams_sql.LABEL_BALANCE_PER_CHANNEL,
     streams.stream_prepare_applications: streams_sql.FORM_VECTORS,
@@ -75,19 +77,23 @@ STATEMENTS = {
     streams.stream_daily_accuracy: streams_sql.DAILY_ACCURACY,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-@each_query
-def test_on_sample_tables(spark, sample_tables, query):
-    assert_matches_sql(query(spark, sample_tables), STATEMENTS[query], sample_tables)
+SESSION_OF_TABLES = {
+    "sample_tables": "spark",
+    "odd_tables": "shuffling_spark",
+    "empty_tables": "spark",
+}
 
 
-@each_query
-def test_on_odd_tables_without_automatic_broadcasts(spark, odd_tables, no_broadcasts, query):
-    assert_matches_sql(query(spark, odd_tables), STATEMENTS[query], odd_tables)
+@pytest.fixture(scope="module", params=SESSION_OF_TABLES)
+def tables_and_results(request):
+    """A folder of tables, and the results on it of the queries that are selected for testing."""
+    tables = request.getfixturevalue(request.param)
+    session = request.getfixturevalue(SESSION_OF_TABLES[request.param])
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    return tables, run_all(session, dict.fromkeys(case["query"] for case in cases), tables)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), STATEMENTS[query], empty_tables)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(tables_and_results, query):
+    tables, results = tables_and_results
+    assert_matches_sql(results[query].result(), STATEMENTS[query], tables)
