@@ -81,7 +81,9 @@ FROM decisions a JOIN decisions b USING (experiment_id, id)
 WHERE a.run_id < b.run_id GROUP BY ALL
 """
 
-_SCORED = "scored AS (FROM prediction_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1)"
+# Parquet statistics leave NaN out, so DuckDB may take the range check for granted and skip it.
+_SCORED = """scored AS (
+    FROM prediction_log WHERE label IN (0, 1) AND isfinite(score) AND score BETWEEN 0 AND 1)"""
 
 RANKING_QUALITY = f"""
 WITH {_SCORED},
