@@ -1,6 +1,7 @@
 """The command line: one command per job, whose options are the job function's parameters."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -23,7 +24,6 @@ from lendsift.session import build_session
 from lendsift.sources.locations import Location
 from lendsift.sources.tables import INPUT_FORMATS
 from lendsift.streaming import credit, decisions, forms
-from lendsift.streaming.batches import Pace
 
 DELIVERY_SCHEMAS = {"applications": schemas.APPLICATION, "credit": schemas.CREDIT}
 
@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[..., Any]] = {
 OPTIONS: dict[str, dict[str, Any]] = {
     "applications": {"help": "the application forms"},
     "classifier": {"help": "boosted trees, random forest or perceptron", "choices": CLASSIFIERS},
+    "classifiers": {"help": "the classifiers to try", "choices": CLASSIFIERS, "nargs": "+"},
     "credit": {"help": "the monthly credit reports"},
     "data_dir": {"help": "a folder that holds the tables as <name>.parquet"},
     "extract": {"help": "rows with the columns of the train extract"},
@@ -81,6 +82,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "save_model": {"help": "also save the trained model", "action": "store_true"},
     "schema": {"help": "what the delivery holds", "choices": DELIVERY_SCHEMAS},
     "selector": {"help": "how the features are reduced", "choices": SELECTORS},
+    "selectors": {"help": "the reductions to try", "choices": SELECTORS, "nargs": "+"},
     "show_rows": {"help": "how many rows to show", "type": int},
     "size": {"help": "the number of entries of a usable vector", "type": int},
     "source": {"help": "delivered CSV files, or a table of their lines"},
@@ -89,6 +91,22 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "train": {"help": "the train extract"},
     "train_share": {"help": "the share of the rows that train gets", "type": float},
     "vectors": {"help": "a Parquet table with the column features"},
+    # The fields of Pace.
+    "files_per_batch": {"help": "the most files that a batch takes", "type": int},
+    "interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
+    # The fields of Hyperparameters.
+    "slice_positions": {"help": "the features that slice keeps", "type": int, "nargs": "+"},
+    "n_components": {"help": "the principal components that pca keeps", "type": int},
+    "n_top_features": {"help": "the features that univariate keeps", "type": int},
+    "max_depth": {"help": "the most rules on the way to a leaf", "type": int},
+    "n_boosted_trees": {"help": "the trees of gbt", "type": int},
+    "boosting_step": {"help": "the weight of each further boosted tree", "type": float},
+    "max_categories": {"help": "the most values that a category of gbt has", "type": int},
+    "n_forest_trees": {"help": "the trees of rf", "type": int},
+    "hidden_layers": {"help": "the units in each hidden layer of mlp", "type": int, "nargs": "+"},
+    "max_iterations": {"help": "the most iterations of mlp", "type": int},
+    "seed": {"help": "the seed of all random choices", "type": int},
+    "pool_above": {"help": "pool train rows beyond this number; inf for never", "type": float},
 }
 
 
@@ -109,9 +127,10 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            _add_option(command, parameter)
+        for name, default in _defaults(job).items():
+            group = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else None
+            for option, value in (group or {name: default}).items():
+                _add_option(command, option, value)
     return parser
 
 
@@ -121,8 +140,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, master, settings = options.pop("job"), options.pop("master"), options.pop("conf")
     if "schema" in options:
         options["schema"] = DELIVERY_SCHEMAS[options["schema"]]
-    if "interval" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    for name, default in _defaults(job).items():
+        if dataclasses.is_dataclass(default):
+            fields = {field: options.pop(field) for field in dataclasses.asdict(default)}
+            options[name] = dataclasses.replace(default, **fields)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -134,22 +155,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.annotation is Pace:
-        command.add_argument(
-            "--files-per-batch",
-            help="the most files that a batch takes",
-            type=int,
-            default=Pace.files_per_batch,
-        )
-        command.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-        return
-    option = dict(OPTIONS[parameter.name])
-    if parameter.default is parameter.empty:
-        option["required"] = True
-    elif parameter.default:
-        option.update(default=parameter.default, help=f"{option['help']} (default: %(default)s)")
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+def _defaults(job: Callable[..., Any]) -> dict[str, Any]:
+    """The job's parameters after the session. One that is a dataclass has an option per field."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    option = {**OPTIONS[name], "default": default, "required": default is inspect.Parameter.empty}
+    if default and not option["required"]:
+        option["help"] += " (default: %(default)s)"
+    command.add_argument(f"--{name.replace('_', '-')}", **option)
 
 
 def _setting(text: str) -> tuple[str, str]:

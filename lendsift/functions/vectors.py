@@ -6,13 +6,14 @@ while it stays short, and is a loop over the array otherwise.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendsift.functions.values import any_of, is_finite, quoted
 
+MAX_SPELLED_OUT_DIVISIONS = 20
 MAX_SPELLED_OUT_PRODUCTS = 128
 
 
@@ -59,9 +60,21 @@ def gather(columns: Sequence[str]) -> Column:
     return _array([f"double({quoted(name)})" for name in columns])
 
 
-def divided(vector: Column, norm: Column) -> Column:
+def constant(values: Iterable[float]) -> Column:
+    """Finite numbers as a vector."""
+    return _array([_double(value) for value in values])
+
+
+def divided(vector: Column | str, norm: str) -> Column:
     """The vector divided by its norm; one whose norm is 0 stays as it is."""
-    return F.transform(vector, lambda entry: F.when(norm == 0, entry).otherwise(entry / norm))
+    return F.transform(vector, lambda entry: entry / F.expr(_divisor(norm)))
+
+
+def gather_divided(columns: Sequence[str], norm: str) -> Column:
+    """Numeric columns as one vector, ``divided`` by its norm."""
+    if len(columns) > MAX_SPELLED_OUT_DIVISIONS:
+        return divided(gather(columns), norm)
+    return _array([f"double({quoted(name)}) / {_divisor(norm)}" for name in columns])
 
 
 def absolute_sum(columns: Sequence[str]) -> Column:
@@ -87,14 +100,23 @@ def pick(vector: str, positions: Sequence[int]) -> Column:
 
 def project(vector: str, axes: Sequence[Sequence[float]]) -> Column:
     """The dot products of a finite vector with each of the axes."""
-    weights = [[f"{float(weight)!r}D" for weight in axis] for axis in axes]
     if sum(map(len, axes)) > MAX_SPELLED_OUT_PRODUCTS:
-        products = (F.zip_with(vector, _array(axis), lambda x, w: x * w) for axis in weights)
+        products = (F.zip_with(vector, constant(axis), lambda x, w: x * w) for axis in axes)
         return F.array(*(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) for terms in products))
     # Entries that can't be null spare the generated code a check at every step.
     entries = [f"coalesce({quoted(vector)}[{i}], double('NaN'))" for i in range(len(axes[0]))]
-    return _array([" + ".join(f"{x} * {w}" for x, w in zip(entries, axis)) for axis in weights])
+    return _array(
+        [" + ".join(f"{x} * {_double(w)}" for x, w in zip(entries, axis)) for axis in axes]
+    )
 
 
 def _array(entries: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
+
+
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"
+
+
+def _divisor(norm: str) -> str:
+    return f"if({quoted(norm)} = 0, 1D, {quoted(norm)})"

@@ -1,9 +1,10 @@
 """The three MLlib classifiers for a 0/1 ``label``, behind one way to train, score and save."""
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     MultilayerPerceptronClassifier,
@@ -14,44 +15,32 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.operators.vectors import FEATURES, MAX_CATEGORIES, ml_vector
+from lendsift.hyperparameters import STANDARD, Hyperparameters
+from lendsift.operators.training_rows import INPUT_VECTOR, N_CLASSES, WEIGHT, TrainingRows
+from lendsift.operators.vectors import FEATURES, ml_vector
 from lendsift.reporting import logger
 from lendsift.sources.locations import Location
-from lendsift.sources.workspace import materialize
 
 CLASSIFIERS = ("gbt", "rf", "mlp")
-N_CLASSES = 2
 ACCEPT_ABOVE = 0.5
 
-INPUT_VECTOR = "_vector"
+# Boosting needs no more pooled rows than are distinct, but MLlib refuses fewer than a category
+# has values. A forest draws its bootstrap samples from them, so it needs many light ones.
+MIN_BOOSTED_ROWS = 64
+MIN_FOREST_ROWS = 50_000
+# A perceptron with many rows spends this share of its iterations on so many pooled ones.
+WARM_UP_SHARE = 0.8
+WARM_UP_ROWS = 50_000
+
+# MLlib finds its thresholds in a sample of this number squared. Pooled features have few values,
+# so it adds no bins, and only makes sure that no value is overlooked.
+_POOLED_MAX_BINS = 2**15
+# After the loss of an executor, at most this many boosted trees are applied to its rows again.
+_TREES_PER_CHECKPOINT = 25
+_ROWS_PER_MATRIX = 1024
+
 _MODEL_VECTOR = "_model_vector"
 _PROBABILITY = "_probability"
-# Declares both classes, even if the train rows happen to have only one.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
-
-
-@dataclass(frozen=True)
-class Hyperparameters:
-    """Settings of all three classifiers. Without ``max_categories``, no feature is a category."""
-
-    max_depth: int = 5
-    n_boosted_trees: int = 10
-    boosting_step: float = 0.1
-    max_categories: int | None = MAX_CATEGORIES
-    n_forest_trees: int = 20
-    hidden_layers: tuple[int, ...] = (5, 5)
-    max_iterations: int = 100
-    seed: int = 4
-
-
-def store_for_training(rows: DataFrame) -> DataFrame:
-    """Store the rows in even parts, for one or several models to be trained on.
-
-    Training passes over them up to a hundred times and always waits for its slowest task. From
-    a stored table, the part of a lost executor comes back with the same rows in the same order,
-    which the seeded sampling of the tree models relies on.
-    """
-    return materialize(rows.hint("rebalance"), "training_rows")
 
 
 @dataclass(frozen=True)
@@ -70,22 +59,25 @@ class Classifier:
         kind: str,
         train: DataFrame,
         n_features: int,
-        settings: Hyperparameters = Hyperparameters(),
+        settings: Hyperparameters = STANDARD,
+        n_side_by_side: int = 1,
     ) -> "Classifier":
-        """Train one of ``CLASSIFIERS`` on ``label`` and ``features``, best from a stored table."""
+        """Train one of ``CLASSIFIERS`` on ``label`` and ``features``.
+
+        ``train`` should be read from a stored table. The part of a lost executor then comes back
+        with the same rows in the same order, which MLlib's trees rely on. ``n_side_by_side`` says
+        how many trainings share the cluster.
+        """
+        if kind not in CLASSIFIERS:
+            raise ValueError(f"classifier must be one of {CLASSIFIERS}, not {kind!r}")
         n_train, n_accepted = train.selectExpr("count(*)", "count_if(label = 1)").first()
-        if n_train <= (settings.max_categories or 0):
-            # MLlib refuses a category that has more values than there are rows.
-            settings = replace(settings, max_categories=None)
-        stages = _stages(kind, n_features, settings)
         if n_train == 0:
             logger.warning("no rows to train %s on; it will give every row the score 0.5", kind)
             return cls(kind, n_features, n_train, n_accepted, None)
-        examples = train.select(
-            F.col("label").cast("double").alias("label", metadata=_LABEL_METADATA),
-            ml_vector(F.col(FEATURES), n_features, INPUT_VECTOR),
-        )
-        pipeline = Pipeline(stages=stages).fit(examples)
+        n_cores = math.ceil(train.sparkSession.sparkContext.defaultParallelism / n_side_by_side)
+        rows = TrainingRows(train.select("label", FEATURES), n_train, n_features, n_cores)
+        fit_stages = {"gbt": _boosted_trees, "rf": _random_forest, "mlp": _perceptron}[kind]
+        pipeline = PipelineModel(fit_stages(rows, settings))
         model = pipeline.stages[-1]
         model.setProbabilityCol(_PROBABILITY).setRawPredictionCol("").setPredictionCol("")
         return cls(kind, n_features, n_train, n_accepted, pipeline)
@@ -142,52 +134,65 @@ def decision(score: Column) -> Column:
     return (score > ACCEPT_ABOVE).cast("int")
 
 
-def _stages(kind: str, n_features: int, settings: Hyperparameters) -> list[Estimator]:
-    if kind == "gbt":
-        return _boosted_trees(settings)
-    if kind == "rf":
-        return _random_forest(settings)
-    if kind == "mlp":
-        return _perceptron(n_features, settings)
-    raise ValueError(f"classifier must be one of {CLASSIFIERS}, not {kind!r}")
-
-
-def _boosted_trees(settings: Hyperparameters) -> list[Estimator]:
+def _boosted_trees(train: TrainingRows, settings: Hyperparameters) -> list[Transformer]:
     trees = GBTClassifier(
         featuresCol=INPUT_VECTOR,
         maxIter=settings.n_boosted_trees,
         maxDepth=settings.max_depth,
         stepSize=settings.boosting_step,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
-    if settings.max_categories is None:
-        return [trees]
+    if train.n_rows > settings.pool_above and train.pools_well():
+        train = train.pooled(MIN_BOOSTED_ROWS)
+        trees.setWeightCol(WEIGHT).setMaxBins(_POOLED_MAX_BINS)
+    indexers = _category_indexers(train, settings.max_categories)
+    if indexers:
+        trees.setFeaturesCol(_MODEL_VECTOR)
+    return [*indexers, trees.fit(train.for_many_passes(indexers))]
+
+
+def _category_indexers(train: TrainingRows, max_categories: int) -> list[Transformer]:
+    """The step that marks the features with few values as categories, if there are any."""
+    if not 2 <= max_categories < train.n_rows:
+        return []
     indexer = VectorIndexer(
         inputCol=INPUT_VECTOR,
         outputCol=_MODEL_VECTOR,
-        maxCategories=settings.max_categories,
+        maxCategories=max_categories,
         handleInvalid="keep",
-    )
-    return [indexer, trees.setFeaturesCol(_MODEL_VECTOR)]
+    ).fit(train.vectors())
+    return [indexer] if indexer.categoryMaps else []
 
 
-def _random_forest(settings: Hyperparameters) -> list[Estimator]:
+def _random_forest(train: TrainingRows, settings: Hyperparameters) -> list[Transformer]:
     forest = RandomForestClassifier(
         featuresCol=INPUT_VECTOR,
         numTrees=settings.n_forest_trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
     )
-    return [forest]
+    if train.n_rows > settings.pool_above and train.pools_well():
+        train = train.pooled(MIN_FOREST_ROWS)
+        forest.setWeightCol(WEIGHT).setMaxBins(_POOLED_MAX_BINS)
+    return [forest.fit(train.for_many_passes([]))]
 
 
-def _perceptron(n_features: int, settings: Hyperparameters) -> list[Estimator]:
+def _perceptron(train: TrainingRows, settings: Hyperparameters) -> list[Transformer]:
     # Sigmoid units learn little in a hundred iterations from inputs that aren't near unit scale.
     scaler = StandardScaler(inputCol=INPUT_VECTOR, outputCol=_MODEL_VECTOR, withMean=True)
+    steps = [scaler.fit(train.vectors())]
     network = MultilayerPerceptronClassifier(
         featuresCol=_MODEL_VECTOR,
-        layers=[n_features, *settings.hidden_layers, N_CLASSES],
+        layers=[train.n_features, *settings.hidden_layers, N_CLASSES],
         maxIter=settings.max_iterations,
+        blockSize=_ROWS_PER_MATRIX,
         seed=settings.seed,
     )
-    return [scaler, network]
+    if train.n_rows > settings.pool_above and train.is_narrow:
+        # Far from the optimum the pooled rows point the same way; all rows then settle the weights.
+        n_early = int(WARM_UP_SHARE * settings.max_iterations)
+        outline = train.scaled_down(WARM_UP_ROWS).for_many_passes(steps)
+        early = network.setMaxIter(n_early).fit(outline)
+        network.setMaxIter(settings.max_iterations - n_early).setInitialWeights(early.weights)
+    return [*steps, network.fit(train.for_many_passes(steps))]

@@ -106,6 +106,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """A scanned table in enough parts for every core, ahead of a join that widens its rows.
+
+    Spark sizes a scan by its bytes. Narrow rows compress so well that it may give one task what
+    becomes gigabytes once a broadcast side is joined to it.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > n_cores else rows.repartition(n_cores)
+
+
 def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Per key, null included: ``n_left``, ``n_right`` and the ``n_joined`` rows of an inner join.
 

@@ -6,22 +6,20 @@ and keys stay beside their features.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from lendsift.functions import vectors
-from lendsift.operators.statistics import anova_scores, covariance
+from lendsift.hyperparameters import STANDARD, Hyperparameters
+from lendsift.operators.statistics import Scatter
 from lendsift.operators.vectors import FEATURES
 from lendsift.sources.locations import Location
 
 SELECTORS = ("slice", "pca", "univariate")
 
-SLICE_POSITIONS = (1,)
-N_COMPONENTS = 3
-N_TOP_FEATURES = 1
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -30,16 +28,15 @@ class Selection:
     positions: list[int]
 
     @classmethod
-    def of(cls, size: int, positions: Sequence[int] = SLICE_POSITIONS) -> "Selection":
+    def of(cls, size: int, positions: Sequence[int] = STANDARD.slice_positions) -> "Selection":
         if not positions or not all(0 <= position < size for position in positions):
             raise ValueError(f"positions must lie between 0 and {size - 1}, not {positions}")
         return cls(list(positions))
 
     @classmethod
-    def best(cls, train: DataFrame, size: int, n_features: int = N_TOP_FEATURES) -> "Selection":
+    def best(cls, train: Scatter, n_features: int = STANDARD.n_top_features) -> "Selection":
         """The features with the highest ANOVA F between the labels."""
-        best = anova_scores(train, size)[:n_features]
-        return cls.of(size, sorted(score.feature_index for score in best))
+        return cls.of(train.size, sorted(train.ranked_features()[:n_features]))
 
     @property
     def size(self) -> int:
@@ -58,12 +55,12 @@ class PrincipalAxes:
     total_variance: float
 
     @classmethod
-    def fit(cls, train: DataFrame, size: int, n_components: int = N_COMPONENTS) -> "PrincipalAxes":
+    def of(cls, train: Scatter, n_components: int = STANDARD.n_components) -> "PrincipalAxes":
         """Each axis is signed so that its largest entry is positive, which makes runs agree."""
-        matrix = covariance(train, size).matrix
+        matrix = train.covariance_matrix
         eigenvalues, eigenvectors = np.linalg.eigh(matrix)
         axes = eigenvectors.T[::-1]
-        largest_entries = axes[np.arange(size), np.abs(axes).argmax(axis=1)]
+        largest_entries = axes[np.arange(train.size), np.abs(axes).argmax(axis=1)]
         return cls(
             (axes * np.sign(largest_entries)[:, None]).tolist(),
             eigenvalues[::-1].clip(min=0).tolist(),
@@ -92,15 +89,38 @@ class PrincipalAxes:
 Reduction = Selection | PrincipalAxes
 
 
-def fit_reduction(selector: str, train: DataFrame, size: int) -> Reduction:
-    """Fit one of ``SELECTORS`` on train rows with ``label`` and ``size`` features."""
-    if selector == "slice":
-        return Selection.of(size)
-    if selector == "pca":
-        return PrincipalAxes.fit(train, size)
-    if selector == "univariate":
-        return Selection.best(train, size)
-    raise ValueError(f"selector must be one of {SELECTORS}, not {selector!r}")
+def fit_reductions(
+    selectors: Sequence[str], train: DataFrame, size: int, settings: Hyperparameters = STANDARD
+) -> list[Reduction]:
+    """Fit some of ``SELECTORS`` on labelled rows with ``size`` features, in one pass at most."""
+    scatter = cache(lambda: Scatter.by_label(train, size))
+    fit = {
+        "slice": lambda: Selection.of(size, settings.slice_positions),
+        "pca": lambda: PrincipalAxes.of(scatter(), settings.n_components),
+        "univariate": lambda: Selection.best(scatter(), settings.n_top_features),
+    }
+    if unknown := set(selectors) - fit.keys():
+        raise ValueError(f"a selector must be one of {SELECTORS}, not {sorted(unknown)}")
+    return [fit[selector]() for selector in selectors]
+
+
+def explain_reductions(train: Scatter, feature_names: Sequence[str]) -> list[dict[str, Any]]:
+    """Per feature: the statistics behind the reductions, and the part it has in each of them."""
+    ranking, axes = train.ranked_features(), PrincipalAxes.of(train).axes
+    sliced, selected = Selection.of(train.size), Selection.best(train)
+    return [
+        {
+            "feature_index": index,
+            "feature_name": name,
+            "variance": train.covariance(index, index),
+            "f_value": train.f_value(index),
+            "f_rank": ranking.index(index) + 1,
+            "is_sliced": index in sliced.positions,
+            "is_selected": index in selected.positions,
+            "loadings": [axis[index] for axis in axes],
+        }
+        for index, name in enumerate(feature_names)
+    ]
 
 
 def compare_axes(train: PrincipalAxes, test: PrincipalAxes) -> list[dict[str, Any]]:
@@ -122,7 +142,7 @@ def compare_axes(train: PrincipalAxes, test: PrincipalAxes) -> list[dict[str, An
     ]
 
 
-def component_columns(components: Column, size: int = N_COMPONENTS) -> list[Column]:
+def component_columns(components: Column, size: int = STANDARD.n_components) -> list[Column]:
     """A vector of principal components as the columns ``pc1``, ``pc2``, ..."""
     return [components[index].alias(f"pc{index + 1}") for index in range(size)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendsift.concurrency import run_together
-from lendsift.operators.joins import SaltedJoin, rows_per_key, shuffle_width
+from lendsift.operators.joins import SaltedJoin, on_all_cores, rows_per_key, shuffle_width
 from lendsift.operators.ordering import ROW_INDEX, number_rows
 
 TRAIN_SHARE = 0.8
@@ -39,7 +39,7 @@ def split_join_by_key(
     _check_share(train_share)
     bucket = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(HASH_BUCKETS))
     in_train = bucket < round(train_share * HASH_BUCKETS)
-    joined = SaltedJoin.of(left, right, key)
+    joined = SaltedJoin.of(left, on_all_cores(right), key)
     return joined.rows(in_train), joined.rows(~in_train)
 
 
@@ -69,7 +69,7 @@ def split_join_in_order(
     _check_share(train_share)
     joined, ranges = run_together(
         left.sparkSession,
-        lambda: SaltedJoin.of(left, right, key),
+        lambda: SaltedJoin.of(left, on_all_cores(right), key),
         lambda: _key_ranges(rows_per_key(left, right, key), key),
     )
     if not ranges:

@@ -1,10 +1,11 @@
-"""Covariance and one-way ANOVA of usable feature vectors, each from one pass.
+"""Covariance and one-way ANOVA of usable feature vectors, both from the same single pass.
 
-Both sum deviations from nearby values instead of raw squares. That keeps them accurate for
-features far from zero, and makes the variance of a constant feature exactly 0.
+Deviations from nearby values are summed instead of raw squares. That keeps the results accurate
+for features far from zero, and makes the variance of a constant feature exactly 0.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,118 +21,116 @@ SIGNIFICANT_DIGITS = 11
 
 
 @dataclass(frozen=True)
-class Covariance:
-    """The sample covariance matrix of ``n_rows`` vectors; all zeros for fewer than two."""
+class Scatter:
+    """Summed products of the features' deviations, ``within`` the labels and ``among`` them."""
 
     n_rows: int
-    matrix: np.ndarray
-
-    def between(self, a: int, b: int) -> float | None:
-        return float(self.matrix[a, b]) if self.n_rows > 1 else None
+    n_labels: int
+    within: np.ndarray
+    among: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, size: int) -> "Scatter":
+        """The scatter of all rows' ``features``, whether they have a label or not."""
+        return cls.by_label(rows.withColumn("label", F.lit(0)), size)
+
+    @classmethod
+    def by_label(cls, rows: DataFrame, size: int) -> "Scatter":
+        """The scatter of the rows that have a ``label``.
+
+        Every task multiplies its Arrow batches into one matrix per label, and Spark pools the
+        matrices cell by cell, so neither the rows nor the tasks' results gather in one place.
+        """
+        labelled = rows.where(F.isnotnull("label")).selectExpr("bigint(label)", FEATURES)
+        per_task = _scatter_per_task(labelled, size).repartition("a", "b")
+        per_label = _pool(per_task, "a", "b", "label").selectExpr("*", "within + among AS scatter")
+        n_rows, n_labels, within, among = 0, 0, np.zeros((size, size)), np.zeros((size, size))
+        for cell in _pool(per_label, "a", "b").collect():
+            n_rows, n_labels = cell.n, cell.n_groups
+            within[cell.a, cell.b] = within[cell.b, cell.a] = cell.within
+            among[cell.a, cell.b] = among[cell.b, cell.a] = cell.among
+        return cls(n_rows, n_labels, within, among)
+
+    @property
+    def size(self) -> int:
+        return len(self.within)
+
+    @property
+    def covariance_matrix(self) -> np.ndarray:
+        """The sample covariances; all zeros for fewer than two rows."""
+        return (self.within + self.among) / max(self.n_rows - 1, 1)
+
+    def covariance(self, a: int, b: int) -> float | None:
+        return float(self.covariance_matrix[a, b]) if self.n_rows > 1 else None
 
     def correlation(self, a: int, b: int) -> float | None:
         """Pearson's correlation; undefined if either feature is constant."""
-        spread = math.sqrt(self.matrix[a, a]) * math.sqrt(self.matrix[b, b])
-        return float(np.clip(self.matrix[a, b] / spread, -1, 1)) if spread else None
+        matrix = self.covariance_matrix
+        spread = math.sqrt(matrix[a, a]) * math.sqrt(matrix[b, b])
+        return float(np.clip(matrix[a, b] / spread, -1, 1)) if spread else None
 
+    def f_value(self, feature: int) -> float | None:
+        """The ANOVA F: infinite if the feature varies only between labels, none if not at all."""
+        within, among = float(self.within[feature, feature]), float(self.among[feature, feature])
+        if self.n_labels < 2 or within == among == 0:
+            return None
+        if within == 0:
+            return math.inf
+        return among / (self.n_labels - 1) / (within / (self.n_rows - self.n_labels))
 
-def covariance(rows: DataFrame, size: int) -> Covariance:
-    """The covariance of ``features``.
+    def ranked_features(self) -> list[int]:
+        """The positions by falling F, those without one last. Ties go to the lower position."""
 
-    Every task multiplies its Arrow batches into one scatter matrix, and Spark pools the matrices
-    cell by cell, so neither the rows nor the tasks' results gather in one place.
-    """
-    a, b = np.triu_indices(size)
-
-    def scatter_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, mean, scatter = 0, np.zeros(size), np.zeros((size, size))
-        for batch in filter(len, batches):
-            block = batch.column(0).flatten().to_numpy().reshape(-1, size)
-            block_mean = block[0] + (block - block[0]).mean(axis=0)
-            centred, step = block - block_mean, block_mean - mean
-            share = len(block) / (n + len(block))
-            scatter += centred.T @ centred + np.outer(n * share * step, step)
-            n, mean = n + len(block), mean + share * step
-        if n:
-            cells = [np.arange(len(a)), np.full(len(a), n), mean[a], mean[b], scatter[a, b]]
-            yield pa.record_batch(cells, ["cell", "n", "mean_a", "mean_b", "scatter"])
-
-    per_task = rows.select(FEATURES).mapInArrow(
-        scatter_of_task, "cell bigint, n bigint, mean_a double, mean_b double, scatter double"
-    )
-    cells = sorted(_pool(per_task, "cell").collect())
-    n_rows, matrix = cells[0].n_rows if cells else 0, np.zeros((size, size))
-    if n_rows > 1:
-        matrix[a, b] = matrix[b, a] = [(cell.within + cell.among) / (n_rows - 1) for cell in cells]
-    return Covariance(n_rows, matrix)
-
-
-@dataclass(frozen=True)
-class AnovaScore:
-    """How well one feature separates the labels. ``f_value`` is None where F is undefined."""
+        def rank(feature: int) -> float:
+            f_value = self.f_value(feature)
+            return math.inf if f_value is None else -float(f"{f_value:.{SIGNIFICANT_DIGITS}g}")
 
-    feature_index: int
-    n_rows: int = 0
-    n_labels: int = 0
-    f_value: float | None = None
+        return sorted(range(self.size), key=rank)
 
 
-def anova_scores(rows: DataFrame, size: int) -> list[AnovaScore]:
-    """The F score of every feature over the labelled rows, best first.
+def _scatter_per_task(labelled: DataFrame, size: int) -> DataFrame:
+    """A group, as ``_pool`` takes it, per task, ``label`` and cell ``a``, ``b`` of the matrix."""
+    a, b = np.triu_indices(size)
 
-    A feature that varies only between labels scores infinity. A constant one has no score and
-    comes last. Ties go to the lower index.
-    """
-    labelled = rows.where(F.isnotnull("label")).select("label", FEATURES)
-    origin = labelled.first()
-    if origin is None:
-        return [AnovaScore(index) for index in range(size)]
-
-    deviation = F.col("entry") - F.get(F.lit(origin[FEATURES]), "feature_index")
-    per_label = (
-        # For the plain posexplode, Spark would compute the features again to filter empty ones.
-        labelled.select("label", F.posexplode_outer(FEATURES).alias("feature_index", "entry"))
-        .withColumn("x", deviation)
-        .groupBy("feature_index", "label")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(x) AS mean_a"),
-            F.expr("avg(x) AS mean_b"),
-            F.expr("var_pop(x) * count(*) AS scatter"),
-        )
-    )
-    f_value = F.expr(
-        """CASE WHEN n_groups < 2 OR (within = 0 AND among = 0) THEN NULL
-                WHEN within = 0 THEN double('inf')
-                ELSE among / (n_groups - 1) / (within / (n_rows - n_groups)) END"""
+    def scatter_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: (0, np.zeros(size), np.zeros((size, size))))
+        for batch in batches:
+            labels = batch.column(0).to_numpy()
+            features = batch.column(1).flatten().to_numpy().reshape(-1, size)
+            for label in np.unique(labels):
+                block, (n, mean, scatter) = features[labels == label], totals[label]
+                block_mean = block[0] + (block - block[0]).mean(axis=0)
+                centred, step = block - block_mean, block_mean - mean
+                share = len(block) / (n + len(block))
+                scatter += centred.T @ centred + np.outer(n * share * step, step)
+                totals[label] = n + len(block), mean + share * step, scatter
+        for label, (n, mean, scatter) in totals.items():
+            keys = {"a": a, "b": b, "label": np.full(len(a), label), "n": np.full(len(a), n)}
+            sums = {"mean_a": mean[a], "mean_b": mean[b], "scatter": scatter[a, b]}
+            yield pa.record_batch(keys | sums)
+
+    return labelled.mapInArrow(
+        scatter_of_task,
+        "a bigint, b bigint, label bigint, n bigint, mean_a double, mean_b double, scatter double",
     )
-    per_feature = _pool(per_label, "feature_index")
-    scores = per_feature.select("feature_index", "n_rows", "n_groups", f_value).collect()
-    return sorted((AnovaScore(*score) for score in scores), key=_ranking)
 
 
-def _pool(groups: DataFrame, key: str) -> DataFrame:
-    """Per key, the scatter of two variables ``within`` and ``among`` groups of rows.
+def _pool(groups: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the size, means and the scatter ``within`` and ``among`` its groups of rows.
 
     A group is given by its ``n`` rows, ``mean_a``, ``mean_b`` and own ``scatter``.
     """
-    offsets = {
-        name: F.col(f"mean_{name}") - F.max_by(f"mean_{name}", "n").over(Window.partitionBy(key))
-        for name in ("a", "b")
-    }
+    origin = F.expr("max_by(struct(mean_a, mean_b), n)").over(Window.partitionBy(*keys))
     return (
-        groups.withColumns(offsets)
-        .groupBy(key)
+        groups.withColumn("origin", origin)
+        .selectExpr("*", "mean_a - origin.mean_a AS x", "mean_b - origin.mean_b AS y")
+        .groupBy(*keys)
         .agg(
-            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(n) AS n"),
             F.expr("count(*) AS n_groups"),
+            F.expr("max(origin.mean_a) + sum(n * x) / sum(n) AS mean_a"),
+            F.expr("max(origin.mean_b) + sum(n * y) / sum(n) AS mean_b"),
             F.expr("sum(scatter) AS within"),
-            F.expr("sum(n * a * b) - sum(n * a) * sum(n * b) / sum(n) AS among"),
+            F.expr("sum(n * x * y) - sum(n * x) * sum(n * y) / sum(n) AS among"),
         )
     )
-
-
-def _ranking(score: AnovaScore) -> tuple[float, int]:
-    if score.f_value is None:
-        return math.inf, score.feature_index
-    return -float(f"{score.f_value:.{SIGNIFICANT_DIGITS}g}"), score.feature_index

@@ -7,13 +7,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lendsift.operators.classifiers import INPUT_VECTOR, Classifier, Hyperparameters
+from lendsift.hyperparameters import STANDARD
+from lendsift.operators.classifiers import Classifier
 from lendsift.operators.splitting import is_train
+from lendsift.operators.training_rows import INPUT_VECTOR
 from lendsift.operators.vectors import FEATURES, ml_vector
 from lendsift.sources.workspace import scratch_location
 
-ALL_NUMERIC = Hyperparameters(max_categories=None)
-
 
 @dataclass(frozen=True)
 class TreeNode:
@@ -81,7 +81,7 @@ def learning_curve(boosted: Classifier, rows: DataFrame) -> DataFrame:
 def _add_margins(boosted: Classifier, rows: DataFrame) -> DataFrame:
     """Add ``margins``: the weighted sum of the trees' answers after each further tree."""
     if boosted.model is None:
-        return rows.withColumn("margins", F.lit([0.0] * Hyperparameters().n_boosted_trees))
+        return rows.withColumn("margins", F.lit([0.0] * STANDARD.n_boosted_trees))
     *indexers, model = boosted.pipeline.stages
     rows = rows.select("*", ml_vector(F.col(FEATURES), boosted.n_features, INPUT_VECTOR))
     for indexer in indexers:
@@ -98,10 +98,12 @@ def _walk(
     stored: Mapping[tuple[int, int], Row], tree: int, weight: float, node_id: int = 0, no: int = 1
 ) -> Iterator[TreeNode]:
     node = stored[tree, node_id]
+    # The first statistic is the summed weight, which counts the rows behind pooled ones too.
+    n_train = round(node.impurityStats[0])
     if node.leftChild < 0:
-        yield TreeNode(tree + 1, no, node.rawCount, leaf_value=node.prediction * weight)
+        yield TreeNode(tree + 1, no, n_train, leaf_value=node.prediction * weight)
         return
     threshold = node.split.leftCategoriesOrThreshold[0]
-    yield TreeNode(tree + 1, no, node.rawCount, node.split.featureIndex, threshold)
+    yield TreeNode(tree + 1, no, n_train, node.split.featureIndex, threshold)
     yield from _walk(stored, tree, weight, node.leftChild, 2 * no)
     yield from _walk(stored, tree, weight, node.rightChild, 2 * no + 1)

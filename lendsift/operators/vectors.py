@@ -11,12 +11,10 @@ from pyspark.sql.types import StructType
 
 from lendsift.functions import vectors
 from lendsift.functions.values import first_match, is_floating, quoted
+from lendsift.hyperparameters import STANDARD
 
 FEATURES = "features"
 
-# A position with at most this many distinct train values is a category.
-MAX_CATEGORIES = 2
-
 
 def assemble(rows: DataFrame, columns: Sequence[str], unit_l1: bool = False) -> DataFrame:
     """Add ``features`` made of numeric columns, skipping the rows with a null or NaN in them.
@@ -29,7 +27,7 @@ def assemble(rows: DataFrame, columns: Sequence[str], unit_l1: bool = False) ->
     return (
         rows.where(finite_columns(rows.schema, columns))
         .withColumn("_norm", vectors.absolute_sum(columns))
-        .withColumn(FEATURES, vectors.divided(vectors.gather(columns), F.col("_norm")))
+        .withColumn(FEATURES, vectors.gather_divided(columns, "_norm"))
         .drop("_norm")
     )
 
@@ -62,7 +60,7 @@ def normalize(rows: DataFrame, p: float = 1.0) -> DataFrame:
     return (
         rows.where(vectors.all_finite(FEATURES))
         .withColumn("norm", vectors.norm(FEATURES, p))
-        .withColumn(FEATURES, vectors.divided(F.col(FEATURES), F.col("norm")))
+        .withColumn(FEATURES, vectors.divided(FEATURES, "norm"))
     )
 
 
@@ -81,7 +79,7 @@ class CategoryIndex:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, size: int, max_categories: int = MAX_CATEGORIES
+        cls, train: DataFrame, size: int, max_categories: int = STANDARD.max_categories
     ) -> "CategoryIndex":
         """Find the positions with few distinct values; zero comes first, the rest ascend."""
         if train.isEmpty():

@@ -1,33 +1,18 @@
 """The main job: train one combination of reduction and classifier, and predict the test rows."""
 
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from lendsift.operators.classifiers import Classifier, store_for_training
-from lendsift.operators.evaluation import Confusion
-from lendsift.operators.models import ExtractModel
-from lendsift.operators.vectors import FEATURES
+from lendsift.hyperparameters import STANDARD, Hyperparameters
 from lendsift.plans.extracts import PreparedExtracts, describe_side, prepare_extracts
+from lendsift.plans.trials import Outcome, Trial, run_trials
 from lendsift.reporting import report
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.locations import Location
 from lendsift.sources.tables import read_extracts
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """A model's stored test predictions, and what was measured about it."""
-
-    predictions: DataFrame
-    facts: dict[str, Any]
-
-    @classmethod
-    def load(cls, folder: Location) -> "Outcome":
-        return cls((folder / "predictions").read_table(), (folder / "facts.json").read_json())
-
-
 def run_approval(
     spark: SparkSession,
     train: str,
@@ -37,17 +22,20 @@ def run_approval(
     classifier: str = "gbt",
     input_format: str = "parquet",
     save_model: bool = False,
+    settings: Hyperparameters = STANDARD,
 ) -> Outcome:
     """Train one combination on the train extract and predict the test extract.
 
     The stages write the folders ``preparation`` and ``result``; a rerun starts after the
     finished ones.
     """
-    settings = {"selector": selector, "classifier": classifier, "save_model": save_model}
-    folder = open_job_folder(spark, output, [train, test], job="approval", **settings)
+    choices = {"selector": selector, "classifier": classifier, "save_model": save_model}
+    folder = open_job_folder(
+        spark, output, [train, test], job="approval", **choices, **asdict(settings)
+    )
     sides = read_extracts(spark, train, test, input_format)
     extracts = prepare_extracts(*sides, folder / "preparation")
-    return train_and_predict(extracts, folder / "result", **settings)
+    return train_and_predict(extracts, folder / "result", **choices, settings=settings)
 
 
 def train_and_predict(
@@ -56,23 +44,20 @@ def train_and_predict(
     selector: str = "pca",
     classifier: str = "gbt",
     save_model: bool = False,
+    settings: Hyperparameters = STANDARD,
 ) -> Outcome:
-    """Store ``predictions``, their measures and, if wanted, the ``model`` in ``folder``.
-
-    A prediction has the row's keys, ``label``, reduced ``features``, ``score`` and ``prediction``.
-    """
+    """Store ``predictions``, their measures and, if wanted, the ``model`` in ``folder``."""
 
-    def write(draft: Location) -> None:
-        [reduction] = extracts.fit_reductions([selector])
-        examples = extracts.train.select("label", reduction.reduced().alias(FEATURES))
-        trained = Classifier.fit(classifier, store_for_training(examples), reduction.size)
-        scored = trained.score(extracts.test.withColumn(FEATURES, reduction.reduced()))
-        measures = Confusion.of((draft / "predictions").create_table(scored)).facts()
-        (draft / "facts.json").write_json({"selector": selector, **trained.describe(), **measures})
-        if save_model:
-            ExtractModel(extracts.preparation, reduction, trained).save(draft / "model")
+    def store(trial: Trial) -> None:
+        with folder.publishing() as draft:
+            stored = (draft / "predictions").create_table(trial.predictions)
+            (draft / "facts.json").write_json(replace(trial, predictions=stored).measure())
+            if save_model:
+                trial.model.save(draft / "model")
 
-    outcome = Outcome.load(folder.publish_once(write))
+    if not folder.exists():
+        run_trials(extracts, [(selector, classifier)], settings, store)
+    outcome = Outcome.load(folder)
     facts = outcome.facts
     report(
         "prepared extracts",

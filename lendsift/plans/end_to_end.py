@@ -1,5 +1,6 @@
 """The whole chain, from two raw CSV deliveries to a tested model."""
 
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lendsift import schemas
 from lendsift.concurrency import run_together
+from lendsift.hyperparameters import STANDARD, Hyperparameters
 from lendsift.plans.approval import train_and_predict
 from lendsift.plans.extracts import prepare_extracts
 from lendsift.plans.ingest import Delivery, run_ingest
@@ -22,6 +24,7 @@ def run_end_to_end(
     output: str,
     input_format: str = "parquet",
     save_model: bool = False,
+    settings: Hyperparameters = STANDARD,
 ) -> dict[str, Any]:
     """Load, split, prepare, train and test, and report the counts of every stage.
 
@@ -30,7 +33,9 @@ def run_end_to_end(
     with the first unfinished stage.
     """
     inputs = [applications, credit]
-    folder = open_job_folder(spark, output, inputs, job="end to end", save_model=save_model)
+    folder = open_job_folder(
+        spark, output, inputs, job="end to end", save_model=save_model, **asdict(settings)
+    )
 
     def ingest(name: str, source: str, schema: StructType) -> Delivery:
         return run_ingest(spark, source, schema, (folder / name).path, input_format)
@@ -44,7 +49,9 @@ def run_end_to_end(
         forms.records.drop("file_name"), history.records.drop("file_name"), folder / "split"
     )
     extracts = prepare_extracts(split.train, split.test, folder / "preparation")
-    facts = train_and_predict(extracts, folder / "result", save_model=save_model).facts
+    facts = train_and_predict(
+        extracts, folder / "result", save_model=save_model, settings=settings
+    ).facts
     measures = ("n_train", "n_test", "n_test_accepted", "n_correct", "test_error")
     summary = report(
         "end to end",

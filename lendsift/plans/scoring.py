@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsift import schemas
+from lendsift.hyperparameters import ALL_NUMERIC, Hyperparameters
 from lendsift.operators.models import ExtractModel, FormModel
 from lendsift.reporting import report
 from lendsift.sources.locations import Location
@@ -15,10 +16,11 @@ def run_training(
     output: str,
     classifier: str = "gbt",
     input_format: str = "parquet",
+    settings: Hyperparameters = ALL_NUMERIC,
 ) -> None:
     """Learn how the answers on a form predict the label, and save codes and classifier."""
     with Location(spark, output).publishing() as draft:
-        model = FormModel.fit(read_extract(spark, train, input_format), classifier)
+        model = FormModel.fit(read_extract(spark, train, input_format), classifier, settings)
         model.save(draft)
     report("training", **model.classifier.describe())
 

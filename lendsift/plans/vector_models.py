@@ -1,7 +1,7 @@
 """Train and compare classifiers on ready-made vectors, such as those of a credit bureau.
 
-The input has ``features``, ``label`` and, except for cross-validation, a ``side``; rows whose
-side isn't 'train' are test rows.
+The input is read from a stored table. It has ``features``, ``label`` and, except for
+cross-validation, a ``side``; rows whose side isn't 'train' are test rows.
 """
 
 from collections.abc import Sequence
@@ -11,18 +11,15 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.concurrency import map_together, run_together
-from lendsift.operators.classifiers import (
-    CLASSIFIERS,
-    Classifier,
-    Hyperparameters,
-    store_for_training,
-)
+from lendsift.concurrency import map_together
+from lendsift.hyperparameters import STANDARD, Hyperparameters
+from lendsift.operators.classifiers import CLASSIFIERS, Classifier
 from lendsift.operators.evaluation import Confusion
 from lendsift.operators.reduction import PrincipalAxes
 from lendsift.operators.splitting import is_train
+from lendsift.operators.statistics import Scatter
 from lendsift.operators.vectors import FEATURES, usable_rows
-from lendsift.plans.approval import Outcome
+from lendsift.plans.trials import Outcome
 from lendsift.reporting import report
 from lendsift.sources.workspace import materialize
 
@@ -36,21 +33,21 @@ def labelled_examples(rows: DataFrame, size: int) -> DataFrame:
 
 
 def train_classifiers(
-    examples: DataFrame,
-    size: int,
-    kinds: Sequence[str],
-    settings: Hyperparameters = Hyperparameters(),
+    examples: DataFrame, size: int, kinds: Sequence[str], settings: Hyperparameters = STANDARD
 ) -> list[Classifier]:
     """One model of each kind, trained side by side on the train rows."""
-    train = store_for_training(examples.where(is_train()).select("label", FEATURES))
-    return map_together(
-        train.sparkSession, lambda kind: Classifier.fit(kind, train, size, settings), kinds
-    )
+
+    def fit(kind: str) -> Classifier:
+        return Classifier.fit(kind, examples.where(is_train()), size, settings, len(kinds))
+
+    return map_together(examples.sparkSession, fit, kinds)
 
 
-def classify(examples: DataFrame, size: int, kind: str) -> Outcome:
+def classify(
+    examples: DataFrame, size: int, kind: str, settings: Hyperparameters = STANDARD
+) -> Outcome:
     """Train one classifier, score the test rows and report how well it did."""
-    [classifier] = train_classifiers(examples, size, [kind])
+    [classifier] = train_classifiers(examples, size, [kind], settings)
     scored = classifier.score(examples.where(~is_train())).drop(FEATURES)
     predictions = materialize(scored, "predictions")
     confusion = Confusion.of(predictions)
@@ -66,19 +63,14 @@ def sweep_component_counts(
 
     Leading axes don't depend on how many are asked for, so one projection serves all counts.
     """
-    train, test = examples.where(is_train()), examples.where(~is_train())
-    widest = PrincipalAxes.fit(train, size, max(counts))
-    projected = ["label", widest.reduced().alias(FEATURES)]
-    projected_train, projected_test = run_together(
-        examples.sparkSession,
-        lambda: store_for_training(train.select(projected)),
-        lambda: materialize(test.select(projected), "test_rows"),
-    )
+    widest = PrincipalAxes.of(Scatter.of(examples.where(is_train()), size), max(counts))
+    projected = examples.select("side", "label", widest.reduced().alias(FEATURES))
+    projected = materialize(projected, "components")
 
     def try_count(count: int) -> dict[str, Any]:
-        leading = F.slice(FEATURES, 1, count)
-        classifier = Classifier.fit(kind, projected_train.withColumn(FEATURES, leading), count)
-        predictions = classifier.score(projected_test.withColumn(FEATURES, leading))
+        rows = projected.withColumn(FEATURES, F.slice(FEATURES, 1, count))
+        classifier = Classifier.fit(kind, rows.where(is_train()), count, n_side_by_side=len(counts))
+        predictions = classifier.score(rows.where(~is_train()))
         return report(
             "component count",
             n_components=count,
@@ -102,13 +94,14 @@ def cross_validate(
     a key are left out.
     """
     fold = F.pmod(key, F.lit(n_folds)).cast("int").alias("fold")
-    rows = store_for_training(examples.dropna(subset=key).select(fold, "label", FEATURES))
-    folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
+    rows = materialize(examples.dropna(subset=key).select(fold, "label", FEATURES), "folds")
+    attempts = list(product(kinds, sorted(no for [no] in rows.select("fold").distinct().collect())))
 
     def validate(attempt: tuple[str, int]) -> dict[str, Any]:
         kind, held_out = attempt
-        classifier = Classifier.fit(kind, rows.where(F.col("fold") != held_out), size)
-        result = Confusion.of(classifier.score(rows.where(F.col("fold") == held_out)))
+        train, test = rows.where(F.col("fold") != held_out), rows.where(F.col("fold") == held_out)
+        classifier = Classifier.fit(kind, train, size, n_side_by_side=len(attempts))
+        result = Confusion.of(classifier.score(test))
         return report("fold", fold=held_out, **classifier.describe(), **result.facts())
 
-    return map_together(examples.sparkSession, validate, product(kinds, folds))
+    return map_together(examples.sparkSession, validate, attempts)

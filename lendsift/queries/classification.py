@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendsift.hyperparameters import ALL_NUMERIC
 from lendsift.operators import trees
 from lendsift.plans import vector_models
 from lendsift.reporting import small_table
@@ -36,7 +37,7 @@ def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A boosted model as a table of rules, from which its decisions can be replayed by hand."""
     [boosted] = vector_models.train_classifiers(
-        _examples(spark, data_dir), BUREAU_VECTOR_SIZE, ["gbt"], trees.ALL_NUMERIC
+        _examples(spark, data_dir), BUREAU_VECTOR_SIZE, ["gbt"], ALL_NUMERIC
     )
     return small_table(
         spark,
@@ -49,7 +50,7 @@ def gbt_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the boosted trees and the random forest rely on each feature."""
     models = vector_models.train_classifiers(
-        _examples(spark, data_dir), BUREAU_VECTOR_SIZE, ["gbt", "rf"], trees.ALL_NUMERIC
+        _examples(spark, data_dir), BUREAU_VECTOR_SIZE, ["gbt", "rf"], ALL_NUMERIC
     )
     shares = []
     for model in models:

@@ -9,8 +9,16 @@ from lendsift.operators.categories import Codebook, code_column, compare_codeboo
 from lendsift.operators.completeness import keep_complete_rows
 from lendsift.operators.joins import join_on_key
 from lendsift.operators.preparation import Layout, Preparation, factorise
-from lendsift.operators.reduction import SELECTORS, PrincipalAxes, compare_axes, component_columns
+from lendsift.operators.reduction import (
+    SELECTORS,
+    PrincipalAxes,
+    compare_axes,
+    component_columns,
+    explain_reductions,
+    fit_reductions,
+)
 from lendsift.operators.splitting import stack_sides
+from lendsift.operators.statistics import Scatter
 from lendsift.operators.vectors import FEATURES, assemble
 from lendsift.plans.cleaning import run_sparse_column_removal
 from lendsift.plans.extracts import prepare_extracts
@@ -98,7 +106,7 @@ def preparation_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared rows under all three reductions, each fitted on train."""
     extracts = prepare_extracts(*_extracts(spark, data_dir))
-    fixed, axes, best = extracts.fit_reductions(SELECTORS)
+    fixed, axes, best = fit_reductions(SELECTORS, extracts.train, extracts.n_features)
     return extracts.rows.select(
         "side",
         ROW_ID,
@@ -110,14 +118,27 @@ def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reduction_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three reductions make of each prepared train feature, by the feature's name."""
+    train = read_table(spark, data_dir, "train_record")
+    preparation = Preparation.fit(train)
+    names = preparation.layout.feature_names
+    return small_table(
+        spark,
+        explain_reductions(Scatter.by_label(preparation.apply(train), len(names)), names),
+        "feature_index int, feature_name string, variance double, f_value double, f_rank int, "
+        "is_sliced boolean, is_selected boolean, loadings array<double>",
+    )
+
+
 def pca_axis_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the principal axes of the test rows are turned away from those learned on train."""
     extracts = prepare_extracts(*_extracts(spark, data_dir))
     sides = [extracts.train, extracts.test]
-    axes = map_together(spark, lambda rows: PrincipalAxes.fit(rows, extracts.n_features), sides)
+    scatters = map_together(spark, lambda rows: Scatter.of(rows, extracts.n_features), sides)
     return small_table(
         spark,
-        compare_axes(*axes),
+        compare_axes(*map(PrincipalAxes.of, scatters)),
         "component int, train_share double, test_share double, cosine double, "
         "nearest_test_component int",
     )

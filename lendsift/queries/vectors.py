@@ -1,14 +1,14 @@
 """Checking, describing and reducing the credit bureau's feature vectors."""
 
-from dataclasses import asdict
 from itertools import accumulate, combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsift.operators import ordering, statistics
+from lendsift.operators import ordering
 from lendsift.operators.reduction import PrincipalAxes, Selection, component_columns
 from lendsift.operators.splitting import is_train
+from lendsift.operators.statistics import Scatter
 from lendsift.operators.vectors import FEATURES, CategoryIndex, normalize, usable_rows
 from lendsift.plans.cleaning import run_vector_validation
 from lendsift.reporting import report, small_table
@@ -59,31 +59,38 @@ def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's ANOVA F between the train labels, and its rank."""
-    scores = statistics.anova_scores(_usable(spark, data_dir).where(is_train()), BUREAU_VECTOR_SIZE)
-    return small_table(
-        spark,
-        ({**asdict(score), "f_rank": rank} for rank, score in enumerate(scores, start=1)),
-        "feature_index int, n_rows bigint, n_labels int, f_value double, f_rank int",
+    scatter = Scatter.by_label(_usable(spark, data_dir).where(is_train()), BUREAU_VECTOR_SIZE)
+    scores = (
+        {
+            "feature_index": index,
+            "n_rows": scatter.n_rows,
+            "n_labels": scatter.n_labels,
+            "f_value": scatter.f_value(index),
+            "f_rank": rank,
+        }
+        for rank, index in enumerate(scatter.ranked_features(), start=1)
     )
+    ddl = "feature_index int, n_rows bigint, n_labels int, f_value double, f_rank int"
+    return small_table(spark, scores, ddl)
 
 
 def select_top_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable vector cut down to the feature that best separates the train labels."""
     rows = _usable(spark, data_dir)
-    best = Selection.best(rows.where(is_train()), BUREAU_VECTOR_SIZE)
+    best = Selection.best(Scatter.by_label(rows.where(is_train()), BUREAU_VECTOR_SIZE))
     index = F.lit(best.positions[0]).alias("selected_index")
     return rows.select(ROW_ID, "side", "label", index, best.reduced().alias(FEATURES))
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper triangle of the train features' covariance and correlation matrices."""
-    found = statistics.covariance(_usable(spark, data_dir).where(is_train()), BUREAU_VECTOR_SIZE)
+    found = _train_scatter(_usable(spark, data_dir))
     cells = (
         {
             "index_a": a,
             "index_b": b,
             "n_rows": found.n_rows,
-            "covariance": found.between(a, b),
+            "covariance": found.covariance(a, b),
             "correlation": found.correlation(a, b),
         }
         for a, b in combinations_with_replacement(range(BUREAU_VECTOR_SIZE), 2)
@@ -94,7 +101,7 @@ def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature contributes to the three principal axes of the train vectors."""
-    fitted = PrincipalAxes.fit(_usable(spark, data_dir).where(is_train()), BUREAU_VECTOR_SIZE)
+    fitted = PrincipalAxes.of(_train_scatter(_usable(spark, data_dir)))
     loadings = (
         {
             "component": component,
@@ -117,7 +124,7 @@ def pca_axes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable vector as its three principal components, on axes learned from train."""
     rows = _usable(spark, data_dir)
-    fitted = PrincipalAxes.fit(rows.where(is_train()), BUREAU_VECTOR_SIZE)
+    fitted = PrincipalAxes.of(_train_scatter(rows))
     return rows.select(ROW_ID, "side", "label", *component_columns(fitted.reduced()))
 
 
@@ -126,7 +133,8 @@ def pca_variance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings").select(
         F.col("embedding").cast("array<double>").alias(FEATURES)
     )
-    fitted = PrincipalAxes.fit(usable_rows(rows, EMBEDDING_SIZE), EMBEDDING_SIZE, EMBEDDING_SIZE)
+    scatter = Scatter.of(usable_rows(rows, EMBEDDING_SIZE), EMBEDDING_SIZE)
+    fitted = PrincipalAxes.of(scatter, n_components=EMBEDDING_SIZE)
     noise = NEGLIGIBLE * fitted.total_variance
     eigenvalues = [value if value >= noise else 0.0 for value in fitted.eigenvalues]
     spectrum = [
@@ -144,3 +152,7 @@ def pca_variance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(read_table(spark, data_dir, "feature_rows"), BUREAU_VECTOR_SIZE)
+
+
+def _train_scatter(rows: DataFrame) -> Scatter:
+    return Scatter.of(rows.where(is_train()), BUREAU_VECTOR_SIZE)

@@ -1,3 +1,6 @@
+import json
+import logging
+
 import pytest
 
 from lendsift.session import build_session
@@ -46,6 +49,18 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def reported(caplog):
+    """A function that returns the facts of all reports on a topic so far."""
+    caplog.set_level(logging.INFO, "lendsift")
+
+    def facts_on(topic):
+        lines = (message.partition(": ") for message in caplog.messages)
+        return [json.loads(facts) for heading, _, facts in lines if heading == topic]
+
+    return facts_on
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return data_dir("sf0.001")

@@ -2,8 +2,9 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -11,10 +12,17 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendsift.hyperparameters import Hyperparameters
+from lendsift.sources.locations import Location
+
+# For tests of what happens around a model, where its quality doesn't matter.
+QUICK = Hyperparameters(max_depth=2, n_boosted_trees=2, n_forest_trees=3, max_iterations=5)
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -106,6 +114,30 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stopping_at(ending: str) -> Iterator[None]:
+    """Expect the job in the block to stop just before the output with this path ending appears."""
+    publishing = Location.publishing
+
+    @contextmanager
+    def publishing_or_stopping(location: Location) -> Iterator[Location]:
+        with publishing(location) as draft:
+            yield draft
+            if location.path.endswith(ending):
+                raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Location, "publishing", publishing_or_stopping)
+        yield
+
+
+def file_times(folder: str | Path) -> dict[Path, int]:
+    """When each file below the folder was written, to show that a rerun has left them alone."""
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert files, f"nothing was written to {folder}"
+    return files
+
+
 def _sort_key(value: Any) -> tuple:
     if value is None:
         return (0,)
