@@ -1,6 +1,5 @@
 """The three MLlib classifiers for a 0/1 ``label``, behind one way to train, score and save."""
 
-import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -74,8 +73,7 @@ class Classifier:
         if n_train == 0:
             logger.warning("no rows to train %s on; it will give every row the score 0.5", kind)
             return cls(kind, n_features, n_train, n_accepted, None)
-        n_cores = math.ceil(train.sparkSession.sparkContext.defaultParallelism / n_side_by_side)
-        rows = TrainingRows(train.select("label", FEATURES), n_train, n_features, n_cores)
+        rows = TrainingRows(train.select("label", FEATURES), n_train, n_features, n_side_by_side)
         fit_stages = {"gbt": _boosted_trees, "rf": _random_forest, "mlp": _perceptron}[kind]
         pipeline = PipelineModel(fit_stages(rows, settings))
         model = pipeline.stages[-1]

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendsift.concurrency import map_together
 from lendsift.functions.values import first_match
+from lendsift.operators.partitions import shuffle_width
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -100,22 +101,6 @@ def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     }
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle is spread over."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """A scanned table in enough parts for every core, ahead of a join that widens its rows.
-
-    Spark sizes a scan by its bytes. Narrow rows compress so well that it may give one task what
-    becomes gigabytes once a broadcast side is joined to it.
-    """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > n_cores else rows.repartition(n_cores)
-
-
 def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Per key, null included: ``n_left``, ``n_right`` and the ``n_joined`` rows of an inner join.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lendsift.functions.values import finite_or_null, is_missing, is_nan
+from lendsift.operators.partitions import for_sketching
 from lendsift.schemas import numeric_columns, text_columns
 
 # A quartile's position among the sorted values is off by at most 1 / accuracy of their number.
@@ -94,7 +95,7 @@ def numeric_quartiles(rows: DataFrame) -> DataFrame:
             "q75": quartiles[2],
         }
 
-    numbers = _finite_numbers(rows)
+    numbers = for_sketching(_finite_numbers(rows))
     return per_column(numbers, numbers.columns, measure)
 
 
@@ -122,7 +123,7 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(is_present, F.xxhash64(field.name)), SKETCH_BUCKET_BITS)
         return {"n_values": F.count_if(is_present), "n_distinct": F.hll_sketch_estimate(sketch)}
 
-    return per_column(rows, rows.columns, measure)
+    return per_column(for_sketching(rows), rows.columns, measure)
 
 
 def _finite_numbers(rows: DataFrame) -> DataFrame:

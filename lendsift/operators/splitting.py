@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendsift.concurrency import run_together
-from lendsift.operators.joins import SaltedJoin, on_all_cores, rows_per_key, shuffle_width
+from lendsift.operators.joins import SaltedJoin, rows_per_key
 from lendsift.operators.ordering import ROW_INDEX, number_rows
+from lendsift.operators.partitions import on_all_cores, shuffle_width
 
 TRAIN_SHARE = 0.8
 SIDES = ("train", "test")

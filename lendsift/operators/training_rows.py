@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendsift.functions.vectors import constant, require_size
+from lendsift.operators.partitions import for_sketching, n_cores
 from lendsift.operators.vectors import FEATURES, ml_vector
 from lendsift.sources.workspace import materialize
 
@@ -40,12 +41,12 @@ _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """``n_rows`` of ``label`` and ``features`` for a training that has ``n_cores`` to itself."""
+    """``n_rows`` of ``label`` and ``features`` for one of ``n_side_by_side`` trainings."""
 
     rows: DataFrame
     n_rows: int
     n_features: int
-    n_cores: int
+    n_side_by_side: int = 1
 
     @property
     def is_narrow(self) -> bool:
@@ -96,9 +97,10 @@ class TrainingRows:
         rows = self.vectors()
         if steps:
             rows = PipelineModel(list(steps)).transform(rows).drop(INPUT_VECTOR)
-        if self.n_rows > self.n_cores * MAX_DEALT_ROWS_PER_CORE:
+        max_tasks = n_cores(rows.sparkSession)
+        if self.n_rows > max_tasks * MAX_DEALT_ROWS_PER_CORE:
             return rows
-        n_tasks = min(self.n_rows // MIN_ROWS_PER_TASK, self.n_cores)
+        n_tasks = min(self.n_rows // (MIN_ROWS_PER_TASK * self.n_side_by_side), max_tasks)
         return materialize(rows.repartition(n_tasks) if n_tasks > 1 else rows, "training_rows")
 
     def _replaced_by(self, rows: DataFrame) -> "TrainingRows":
@@ -134,7 +136,7 @@ def _levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
         f"percentile_approx({name}, array({middles}), {QUANTILE_ACCURACY}) AS {name}"
         for name in columns
     )
-    found = rows.selectExpr(*levels).first()
+    found = for_sketching(rows).selectExpr(*levels).first()
     return {name: sorted(set(found[name])) for name in columns}
 
 

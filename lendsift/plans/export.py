@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendsift.sources.csv_files import read_csv, write_csv
+from lendsift.sources.csv_files import read_back, write_csv
 from lendsift.sources.locations import Location
 
 
@@ -11,4 +11,4 @@ def run_export(spark: SparkSession, table: str, output: str) -> DataFrame:
     rows = Location(spark, table).read_table()
     with Location(spark, output).publishing() as draft:
         write_csv(rows, draft.path)
-    return read_csv(spark, output, rows.schema)
+    return read_back(spark, output, rows.schema)

@@ -15,8 +15,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line feeds is read by one task, so files must stay moderate.
+# A file whose values may hold line feeds is read by one task. Written files therefore stay
+# moderate, and large delivered ones are searched for such values first.
 MAX_ROWS_PER_FILE = 1_000_000
+MAX_BYTES_READ_WHOLE = 128 << 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -24,9 +26,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
 
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder that ``write_csv`` has written."""
+    return _strict_reader(spark).csv(path, schema=schema)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header, stopping at a header or record that breaks the schema."""
-    return _strict_reader(spark).csv(path, schema=schema)
+    return _strict_reader(spark, _is_worth_splitting(spark, [path])).csv(path, schema=schema)
 
 
 def read_inferred(
@@ -37,13 +44,14 @@ def read_inferred(
     Column names are reduced to lower-case words. The columns ``always_text`` stay text even if
     all their values look like numbers.
     """
-    inferred = _strict_reader(spark).csv(list(paths), inferSchema=True).schema
+    reader = _strict_reader(spark, _is_worth_splitting(spark, paths))
+    inferred = reader.csv(list(paths), inferSchema=True).schema
     names = [_plain_name(name) for name in inferred.names]
     fields = [
         StructField(field.name, StringType()) if name in always_text else field
         for name, field in zip(names, inferred)
     ]
-    return [read_csv(spark, path, StructType(fields)).toDF(*names) for path in paths]
+    return [reader.csv(path, schema=StructType(fields)).toDF(*names) for path in paths]
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -56,8 +64,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def _strict_reader(spark: SparkSession, split_files: bool = False) -> DataFrameReader:
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**DIALECT, **strict, multiLine=not split_files)
+
+
+def _is_worth_splitting(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether a file is too large for one task, and no line ends inside a quoted value."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    if files.where(F.col("length") > MAX_BYTES_READ_WHOLE).isEmpty():
+        return False
+    ends_in_quotes = F.col("value").rlike(r'\A(?:[^"]*+"[^"]*+")*+[^"]*+"')
+    return spark.read.text(list(paths)).where(ends_in_quotes).isEmpty()
 
 
 def _plain_name(heading: str) -> str:

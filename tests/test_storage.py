@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lendsift import schemas
-from lendsift.sources.csv_files import read_csv, write_csv
+from lendsift.sources.csv_files import read_back, read_csv, write_csv
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.stored_tables import AppendTable, VersionedTable
 from lendsift.sources.tables import read_records
@@ -60,7 +60,22 @@ def test_any_text_survives_csv_in_the_first_and_the_last_column(spark, folder):
     records = [*zip(texts, texts), ("first", "last"), (None, None)]
     rows, path = frame(spark, records, "first string, last string"), (folder / "csv").path
     write_csv(rows, path)
-    assert_same_rows(read_csv(spark, path, rows.schema), records)
+    assert_same_rows(read_back(spark, path, rows.schema), records)
+
+
+@pytest.mark.parametrize(("text", "is_split"), [('say "hi", twice', True), ('"two"\nlines', False)])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
+    spark, folder, monkeypatch, text, is_split
+):
+    monkeypatch.setattr("lendsift.sources.csv_files.MAX_BYTES_READ_WHOLE", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    records = [(no, text if no % 150 == 149 else "plain") for no in range(500)]
+    rows, path = frame(session, records, "id int, text string"), (folder / "csv").path
+    write_csv(rows.coalesce(1), path)
+    found = read_csv(session, path, rows.schema)
+    assert_same_rows(found, records)
+    assert (found.rdd.getNumPartitions() > 1) == is_split
 
 
 # Both files are broken on purpose, and made up for the test.
