@@ -97,11 +97,11 @@ class Codebook:
         settles nearly all rows; only the others are shuffled to meet the rest of the dictionary.
         """
         columns = list(self.sizes if columns is None else columns)
-        listed = [name for name in columns if name in self.short_lists]
-        coded = self._join_codes(rows, [name for name in columns if name not in listed])
-        coded = coded.withColumns(
-            {code_column(name): _place_in(self.short_lists[name], name) for name in listed}
-        )
+        coded = self._join_codes(rows, [name for name in columns if name not in self.short_lists])
+        if listed := [name for name in columns if name in self.short_lists]:
+            codes = (_place_in(self.short_lists[name], name) for name in listed)
+            # As plain columns, the searches would be repeated in every later filter on the codes.
+            coded = coded.select("*", F.inline(F.array(F.struct(*codes))))
         return coded.selectExpr(*map(quoted, [*rows.columns, *map(code_column, columns)]))
 
     def fill_unknown(self, coded: DataFrame) -> DataFrame:
@@ -201,7 +201,8 @@ def _assign_codes(
 def _place_in(values: Sequence[str], column: str) -> Column:
     # Spark folds the JSON into a constant map; a literal per value costs a call to the JVM each.
     places = json.dumps({value: place for place, value in enumerate(values)})
-    return F.from_json(F.lit(places), "map<string, bigint>")[F.col(column)]
+    code_of = F.from_json(F.lit(places), "map<string, bigint>")
+    return code_of[F.col(column)].alias(code_column(column))
 
 
 def _join_remainders(coded: DataFrame, remainders: Mapping[str, DataFrame]) -> DataFrame:

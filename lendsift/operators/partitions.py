@@ -22,7 +22,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     becomes gigabytes once a broadcast side is joined to it.
     """
     n_parts = n_cores(rows.sparkSession)
-    return rows if 2 * rows.rdd.getNumPartitions() > n_parts else rows.repartition(n_parts)
+    return rows if rows.rdd.getNumPartitions() >= n_parts else rows.repartition(n_parts)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

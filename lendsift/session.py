@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The JVM doesn't compile a longer method, so Spark is told to cut such a stage into several.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Query plans show values from the forms, so no web page serves them unless that is asked for.
