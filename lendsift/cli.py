@@ -127,10 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        for name, default in _defaults(job).items():
-            group = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else None
-            for option, value in (group or {name: default}).items():
-                _add_option(command, option, value)
+        for parameter, default in _defaults(job).items():
+            _add_option(command, parameter, default)
     return parser
 
 
@@ -156,12 +154,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _defaults(job: Callable[..., Any]) -> dict[str, Any]:
-    """The job's parameters after the session. One that is a dataclass has an option per field."""
+    """The job's parameters after the session, each with its default."""
     _, *parameters = inspect.signature(job).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters}
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    """Add the option for a parameter, or one for each field if it is a dataclass."""
+    if dataclasses.is_dataclass(default):
+        for field, value in dataclasses.asdict(default).items():
+            _add_option(command, field, value)
+        return
     option = {**OPTIONS[name], "default": default, "required": default is inspect.Parameter.empty}
     if default and not option["required"]:
         option["help"] += " (default: %(default)s)"

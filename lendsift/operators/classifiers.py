@@ -36,7 +36,6 @@ WARM_UP_ROWS = 50_000
 _POOLED_MAX_BINS = 2**15
 # After the loss of an executor, at most this many boosted trees are applied to its rows again.
 _TREES_PER_CHECKPOINT = 25
-_ROWS_PER_MATRIX = 1024
 
 _MODEL_VECTOR = "_model_vector"
 _PROBABILITY = "_probability"
@@ -81,7 +80,7 @@ class Classifier:
         return cls(kind, n_features, n_train, n_accepted, pipeline)
 
     @property
-    def model(self):
+    def model(self) -> Transformer | None:
         """The MLlib model at the end of the pipeline."""
         return self.pipeline.stages[-1] if self.pipeline else None
 
@@ -141,13 +140,14 @@ def _boosted_trees(train: TrainingRows, settings: Hyperparameters) -> list[Trans
         checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
-    if train.n_rows > settings.pool_above and train.pools_well():
-        train = train.pooled(MIN_BOOSTED_ROWS)
-        trees.setWeightCol(WEIGHT).setMaxBins(_POOLED_MAX_BINS)
-    indexers = _category_indexers(train, settings.max_categories)
+    examples = _pooled_for(trees, train, settings, MIN_BOOSTED_ROWS)
+    indexers = _category_indexers(examples, settings.max_categories)
+    if indexers and examples is not train:
+        # Pooling may have hidden a rare value, which only all rows can tell.
+        indexers = _category_indexers(train, settings.max_categories)
     if indexers:
         trees.setFeaturesCol(_MODEL_VECTOR)
-    return [*indexers, trees.fit(train.for_many_passes(indexers))]
+    return [*indexers, trees.fit(examples.for_many_passes(indexers))]
 
 
 def _category_indexers(train: TrainingRows, max_categories: int) -> list[Transformer]:
@@ -170,10 +170,21 @@ def _random_forest(train: TrainingRows, settings: Hyperparameters) -> list[Trans
         maxDepth=settings.max_depth,
         seed=settings.seed,
     )
-    if train.n_rows > settings.pool_above and train.pools_well():
-        train = train.pooled(MIN_FOREST_ROWS)
-        forest.setWeightCol(WEIGHT).setMaxBins(_POOLED_MAX_BINS)
-    return [forest.fit(train.for_many_passes([]))]
+    examples = _pooled_for(forest, train, settings, MIN_FOREST_ROWS)
+    return [forest.fit(examples.for_many_passes([]))]
+
+
+def _pooled_for(
+    trees: GBTClassifier | RandomForestClassifier,
+    train: TrainingRows,
+    settings: Hyperparameters,
+    min_rows: int,
+) -> TrainingRows:
+    """The rows to learn from. If pooling them pays, ``trees`` is set up for that."""
+    if train.n_rows <= settings.pool_above or not train.pools_well():
+        return train
+    trees.setWeightCol(WEIGHT).setMaxBins(_POOLED_MAX_BINS)
+    return train.pooled(min_rows)
 
 
 def _perceptron(train: TrainingRows, settings: Hyperparameters) -> list[Transformer]:
@@ -184,7 +195,6 @@ def _perceptron(train: TrainingRows, settings: Hyperparameters) -> list[Transfor
         featuresCol=_MODEL_VECTOR,
         layers=[train.n_features, *settings.hidden_layers, N_CLASSES],
         maxIter=settings.max_iterations,
-        blockSize=_ROWS_PER_MATRIX,
         seed=settings.seed,
     )
     if train.n_rows > settings.pool_above and train.is_narrow:
