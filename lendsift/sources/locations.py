@@ -34,6 +34,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address with its scheme, for readers other than Spark's."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -67,6 +72,16 @@ class Location:
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    @contextmanager
+    def borrowing_child(self, prefix: str) -> Iterator["Location"]:
+        """Create a new folder inside this one that is removed when the block ends."""
+        child = self.new_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(child._hadoop_path)
+
     @contextmanager
     def publishing(self) -> Iterator["Location"]:
         """Yield a draft to write to, and give it this name once the block has succeeded."""

@@ -1,6 +1,9 @@
 """The shared folder named by ``spark.checkpoint.dir``, where intermediate tables are kept."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +37,27 @@ def output_path(spark: SparkSession, job: str, chosen: str | None) -> str:
     return path
 
 
+@dataclass(frozen=True)
+class Scratch:
+    """A folder of intermediate tables, which outlive the loss of any executor."""
+
+    folder: Location
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once into a new table, and return what is stored."""
+        table = self.folder.new_child(name)
+        rows.write.parquet(table.path)
+        return table.read_table(rows.schema)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Room for tables that nothing reads after the block, when they are removed."""
+    with shared_folder(spark).borrowing_child("scratch") as folder:
+        yield Scratch(folder)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
-    table = scratch_location(rows.sparkSession, name)
-    rows.write.parquet(table.path)
-    return table.read_table(rows.schema)
+    """Store ``rows`` until the application ends, for a result that its caller reads later."""
+    folder = shared_folder(rows.sparkSession).new_temporary_child("scratch")
+    return Scratch(folder).store(rows, name)
