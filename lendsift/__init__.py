@@ -1,3 +1,3 @@
 """Credit-approval modelling on Spark: from delivered CSV files to evaluated, saved models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,6 +17,7 @@ from lendsift.plans.approval import run_approval
 from lendsift.plans.end_to_end import run_end_to_end
 from lendsift.plans.export import run_export
 from lendsift.plans.ingest import run_ingest
+from lendsift.plans.refresh import run_refresh
 from lendsift.plans.upsert import run_upsert
 from lendsift.queries.catalog import named_queries
 from lendsift.reporting import logger
@@ -52,9 +53,11 @@ JOBS: dict[str, Callable[..., Any]] = {
     "experiment": experiment.run_experiment,
     "select": experiment.run_model_selection,
     "predict": scoring.run_prediction,
+    "refresh": run_refresh,
     "end-to-end": run_end_to_end,
     "train": scoring.run_training,
     "score": scoring.run_scoring,
+    "train-and-score": scoring.run_training_and_scoring,
     "stream-lines": credit.run_line_ingest,
     "stream-balance": credit.run_label_balance,
     "stream-vectors": forms.run_form_preparation,
@@ -70,7 +73,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "classifiers": {"help": "the classifiers to try", "choices": CLASSIFIERS, "nargs": "+"},
     "credit": {"help": "the monthly credit reports"},
     "data_dir": {"help": "a folder that holds the tables as <name>.parquet"},
-    "extract": {"help": "rows with the columns of the train extract"},
+    "extract": {"help": "rows with the columns of the train extract, the status aside"},
     "feed": {"help": "Parquet files of arriving forms"},
     "input_format": {"help": "how the inputs are stored", "choices": INPUT_FORMATS},
     "lines": {"help": "Parquet files of arriving CSV lines"},
@@ -106,7 +109,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "hidden_layers": {"help": "the units in each hidden layer of mlp", "type": int, "nargs": "+"},
     "max_iterations": {"help": "the most iterations of mlp", "type": int},
     "seed": {"help": "the seed of all random choices", "type": int},
-    "pool_above": {"help": "pool train rows beyond this number; inf for never", "type": float},
 }
 
 

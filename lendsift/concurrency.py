@@ -14,14 +14,17 @@ Result = TypeVar("Result")
 
 
 def map_together(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Apply ``work`` to all items at once and return the results in order.
+    """Apply ``work`` to the items, ``at_once`` at a time, and return the results in order.
 
     Job groups and scheduler pools carry over from the caller. A failure is raised only after
     the other items have ended, so whatever they store is kept for a rerun.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 

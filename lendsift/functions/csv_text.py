@@ -6,6 +6,8 @@ regular expressions. All repetitions are possessive, which keeps matching linear
 flat however long a field is.
 """
 
+import csv
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -54,6 +56,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def header_fields(header: str) -> list[str]:
+    """The headings of a header line, without their quotes."""
+    return next(csv.reader([header]))
+
+
 def is_skipped(line: Column, schema: StructType) -> Column:
     """True for an empty line and for a header, wherever in the file it stands."""
     return (line == "") | line.startswith(f"{schema.names[0].upper()},")

@@ -9,8 +9,7 @@ class Hyperparameters:
     """Everything that decides which model comes out of the same rows.
 
     Boosted trees take a feature with at most ``max_categories`` train values as a category; below
-    2, none is. Train rows are only pooled, as ``TrainingRows`` describes, if there are more than
-    ``pool_above``.
+    2, none is.
     """
 
     slice_positions: Sequence[int] = (1,)
@@ -25,7 +24,6 @@ class Hyperparameters:
     hidden_layers: Sequence[int] = (5, 5)
     max_iterations: int = 100
     seed: int = 4
-    pool_above: float = 200_000
 
 
 STANDARD = Hyperparameters()

@@ -42,7 +42,7 @@ _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)])
 _COST_AFTER = np.array([(not bytes([byte]).isspace()) << 16 for byte in range(256)], np.uint32)
 _COST_BEFORE = np.array([(byte >> 6 == 0b10) << 17 for byte in range(256)], np.uint32)
 
-_CHUNK_COLUMNS = "digest bigint, ordinal bigint, text_hash bigint, start int, size int, seen boolean"
+_CHUNK_COLUMNS = "digest long, ordinal long, text_hash long, start int, size int, seen boolean"
 
 
 def remove_repeated_passages(
@@ -124,7 +124,7 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         digests, starts, ends, counts = [], [], [], []
         for text in batch.column(TEXT).to_pylist():
             bounds = chunk_bounds(text, window)
-            # With the bytes that chose its first cut, even a one-word chunk seldom recurs by chance.
+            # With the bytes that chose its first cut, even a tiny chunk seldom recurs by chance.
             digests += [
                 xxhash.xxh3_64_intdigest(text[max(start - HASH_SPAN, 0) : end], end - start)
                 for start, end in zip(bounds, bounds[1:])
@@ -156,9 +156,9 @@ def _repeated_chunks(docs: DataFrame, window: int) -> DataFrame:
     # Chunks known to be repeats scatter by their place. Of a digest that a third of all documents
     # hold, one task therefore gets a single row from each batch.
     place = [*DOCUMENT_KEY, "start"]
-    spread = chunks.withColumn("digest", F.when(chunks.seen, F.xxhash64(*place)).otherwise(chunks.digest))
-    rank = F.rank().over(Window.partitionBy("digest").orderBy(*place))
-    return spread.withColumn("rank", rank).where("seen OR rank > 1").select(*place, "size")
+    meeting_key = F.when(F.col("seen"), F.xxhash64(*place)).otherwise(F.col("digest"))
+    rank = F.rank().over(Window.partitionBy(meeting_key).orderBy(*place))
+    return chunks.withColumn("rank", rank).where("seen OR rank > 1").select(*place, "size")
 
 
 def _long_runs(repeats: DataFrame, min_run: int) -> DataFrame:

@@ -86,7 +86,7 @@ def signature(text: str, size: int) -> np.ndarray:
 
 
 def _phrase_hashes(dictionary: list[str]) -> np.ndarray:
-    """31-bit hashes of all phrases at once: sums over their characters, each mixed with its place."""
+    """31-bit hashes of all phrases at once: sums of characters, each mixed with its place."""
     lengths = np.fromiter(map(len, dictionary), np.int64, len(dictionary))
     starts = np.cumsum(lengths) - lengths
     characters = np.frombuffer("".join(dictionary).encode("utf-32-le"), "<u4")

@@ -78,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = GROUP_SIZE) -> Data
 
     group = F.pmod(F.xxhash64(row), F.lit(max(math.ceil(n_pieces / group_size), 1)))
     groups = stored.select(row, LENGTH, group.alias("group")).groupBy("group")
-    places = groups.applyInArrow(place_group, f"{row} bigint, {SEQUENCE_ID} bigint, {OFFSET} bigint")
+    places = groups.applyInArrow(place_group, f"{row} long, {SEQUENCE_ID} long, {OFFSET} long")
     return stored.join(materialize(places, "places"), row).drop(row)
 
 

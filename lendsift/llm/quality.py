@@ -78,16 +78,16 @@ def apply_rules(
     row stays, repeated ones too, so an empty table gives no rows. Other columns pass through,
     unless they have one of the two new names.
     """
-    failed = [F.when(rule.fails(F.col(MEASURES)), rule.name) for rule in rules]
+    failed = F.array(*(F.when(rule.fails(F.col(MEASURES)), rule.name) for rule in rules))
     # Behind a generator, the measures are computed once even if a filter reads all of them.
     measured = docs.withColumn(MEASURES, F.explode(F.array(measures(text_or_empty(), stop_words))))
-    return measured.withColumn(FAILED_RULES, F.array_compact(F.array(*failed).cast("array<string>")))
+    return measured.withColumn(FAILED_RULES, F.array_compact(failed.cast("array<string>")))
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = ALL_STOP_WORDS
 ) -> DataFrame:
-    """The rows that fail no rule of ``apply_rules``, with exactly the columns that they came with."""
+    """The rows that fail no rule of ``apply_rules``, with just the columns that they came with."""
     whole_row = unused_name(docs, "_row")
     judged = apply_rules(docs.withColumn(whole_row, F.struct("*")), rules, stop_words)
     return judged.where(F.size(FAILED_RULES) == 0).select(f"{whole_row}.*")

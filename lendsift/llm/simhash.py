@@ -103,7 +103,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     values = [1 << bit for bit in range(N_BITS - 1)] + [-(1 << N_BITS - 1)]
     free = list(zip((value for value in values if not fixed & value), cycle(vectors)))
     shown = (
-        sum(value for value, vector in free if (vector & table).bit_count() % 2) for table in vectors
+        sum(value for value, vector in free if (vector & table).bit_count() % 2)
+        for table in vectors
     )
     return sorted({fixed | bits for bits in shown})
 
@@ -139,8 +140,10 @@ def close_links(
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
 
     spanning = per_value(partial(spanning_links, radius=radius), "array<struct<a:long, b:long>>")
-    buckets = (level.groupBy("bucket").agg(F.collect_set(FINGERPRINT).alias("all")) for level in settled)
-    return in_small_batches(reduce(lambda a, b: a.union(b), buckets)).select(F.inline(spanning("all")))
+    members = F.collect_set(FINGERPRINT).alias("members")
+    levels = (entries.groupBy("bucket").agg(members) for entries in settled)
+    buckets = reduce(lambda coarser, finer: coarser.union(finer), levels)
+    return in_small_batches(buckets).select(F.inline(spanning("members")))
 
 
 def _covered_again(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
@@ -159,10 +162,13 @@ def _covered_again(entries: DataFrame, masks: list[int], radius: int) -> DataFra
 
 def _fingerprints(docs: DataFrame, member: Column, shingle_words: int) -> DataFrame:
     fingerprint = per_value(partial(simhash, shingle_words=shingle_words), "bigint")
-    return in_small_batches(docs).select(member, fingerprint(utf8_bytes())).toDF(_MEMBER, FINGERPRINT)
+    members = in_small_batches(docs).select(member, fingerprint(utf8_bytes()))
+    return members.toDF(_MEMBER, FINGERPRINT)
 
 
-def _first_of_group(members: DataFrame, radius: int, max_bucket: int, scratch: Scratch) -> DataFrame:
+def _first_of_group(
+    members: DataFrame, radius: int, max_bucket: int, scratch: Scratch
+) -> DataFrame:
     """Per distinct fingerprint, the ``first`` of all members that its links reach."""
     nodes = scratch.store(members.groupBy(FINGERPRINT).agg(F.min(_MEMBER).alias(_FIRST)), "nodes")
     links = close_links(nodes, radius, max_bucket, scratch)

@@ -54,7 +54,7 @@ class Tokenizer:
     def __init__(self, definition: dict[str, Any]):
         _check_supported(definition)
         model = definition["model"]
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable.of(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._splitter = _WordSplitter(definition, special_ids)
@@ -127,7 +127,8 @@ class _WordSplitter:
         self._spellings[ord(" ")] = "".join(self.split(" a")).removesuffix("a")
 
         probe = _PROBE + "".join(special_ids)
-        if self.split_all(_segments(pa.array([probe]))[0]).flatten().to_pylist() != self.split(probe):
+        segments, _ = _segments(pa.array([probe]))
+        if self.split_all(segments).flatten().to_pylist() != self.split(probe):
             raise ValueError("the tokenizer's words must be runs of letters, digits or symbols")
 
     def split(self, text: str) -> list[str]:
@@ -230,7 +231,7 @@ def _original_bytes(token: str) -> bytes:
 def _check_supported(definition: dict[str, Any]) -> None:
     """Refuse a file with an option that would make ``tokenizers`` give other ids or texts."""
     model, splitting = definition["model"], definition["pre_tokenizer"] or {}
-    last_step = splitting.get("pretokenizers", [splitting])[-1]
+    last_step, decoder = splitting.get("pretokenizers", [splitting])[-1], definition["decoder"]
     word_ends = {"", model.get("end_of_word_suffix") or ""}
     matching_options = ("single_word", "lstrip", "rstrip")
     needs = {
@@ -249,7 +250,7 @@ def _check_supported(definition: dict[str, Any]) -> None:
             or (token["normalized"] and definition["normalizer"])
             for token in definition["added_tokens"]
         ),
-        "a byte-level decoder or none": (definition["decoder"] or last_step).get("type") == "ByteLevel",
+        "a byte-level decoder or none": decoder is None or decoder["type"] == "ByteLevel",
     }
     if missing := [need for need, is_met in needs.items() if not is_met]:
         raise ValueError(f"the tokenizer file must have {', '.join(missing)}")

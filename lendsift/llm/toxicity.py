@@ -86,7 +86,7 @@ class ToxicityModel:
         example, as from empty tables, the model has no terms and scores everything below 0.1.
         """
         with scratch_space(docs.sparkSession) as scratch:
-            sample = scratch.store(_labelled_sample(docs, labels, settings.max_examples), "labelled")
+            sample = scratch.store(_labelled_sample(docs, labels, settings.max_examples), "sample")
             n_docs, n_toxic = sample.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
             vocabulary = _telling_terms(sample, n_toxic, n_docs - n_toxic, settings)
             examples = _distinct_examples(sample, vocabulary, settings.identity_terms).toArrow()
@@ -120,7 +120,8 @@ class ToxicityModel:
         return cls(**file.read_json())
 
     def _probability(self) -> Column:
-        bias, weights, vocabulary = self.bias, list(self.weights.values()), _Vocabulary(self.weights)
+        bias, weights = self.bias, list(self.weights.values())
+        vocabulary = _Vocabulary(self.weights)
 
         def probability(text: str) -> float:
             logit = bias + math.fsum(weights[term] for term in vocabulary.find(words_of(text)))
@@ -184,7 +185,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, text in zip(batch[LABEL].to_pylist(), batch[TEXT].to_pylist()):
             counts[label].update(terms_of(words_of(text)))
         for label, counted in enumerate(counts):
-            terms, n_docs = pa.array(list(counted), pa.string()), pa.array(counted.values(), "int64")
+            terms, n_docs = pa.array(list(counted), "string"), pa.array(counted.values(), "int64")
             labels = pa.repeat(label, len(counted))
             yield pa.record_batch([labels, terms, n_docs], [LABEL, "term", "n_docs"])
 
@@ -193,7 +194,8 @@ def _telling_terms(
     sample: DataFrame, n_toxic: int, n_clean: int, settings: ToxicitySettings
 ) -> list[str]:
     """The candidate terms, by falling chi-squared statistic."""
-    counts = in_small_batches(sample).mapInArrow(_count_terms, f"{LABEL} long, term string, n_docs long")
+    columns = f"{LABEL} long, term string, n_docs long"
+    counts = in_small_batches(sample).mapInArrow(_count_terms, columns)
     totals = counts.groupBy("term").agg(
         F.sum(F.col("n_docs") * F.col(LABEL)).alias("in_toxic"), F.sum("n_docs").alias("in_all")
     )
@@ -219,7 +221,8 @@ def _examples_of(
         before = vocabulary.find(words)
         for after in map(vocabulary.find, variants):
             if after != before:
-                examples.append((None, sorted(after - before), sorted(before - after), 1 / len(variants)))
+                added, removed = sorted(after - before), sorted(before - after)
+                examples.append((None, added, removed, 1 / len(variants)))
     return examples
 
 

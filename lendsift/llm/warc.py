@@ -60,8 +60,8 @@ def write_archives(
     a null id is below every other. A null ``url`` is ``about:blank``, and line ends in one are
     percent-encoded. An empty table gives no records, and no other column is read.
     """
-    payload = text_or_empty("html")
-    records = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    payloads = pages.select("page_id", "url", text_or_empty("html").alias("payload"))
+    records = payloads.withColumn("sha1", F.sha1("payload"))
     with scratch_space(pages.sparkSession) as scratch:
         groups = records.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("sha1")
         largest = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n_pages"))
@@ -169,7 +169,7 @@ def _record_id(page_id: str, date: str) -> Column:
 
 def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header with its closing empty line. Fields that are null are left out."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(fields[name]).cast("string")) for name in fields)
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 

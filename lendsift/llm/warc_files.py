@@ -41,7 +41,7 @@ def rewrite_archive(source_uri: str, folder_uri: str, name: str) -> tuple[int, i
                 offset += length
                 n_records += 1
         except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{source_uri} is broken after {n_records} records: {error}") from error
+            raise ValueError(f"{source_uri} is broken at record {n_records}: {error}") from error
     return n_records, offset
 
 

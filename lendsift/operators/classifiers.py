@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendsift.hyperparameters import STANDARD, Hyperparameters
-from lendsift.operators.training_rows import INPUT_VECTOR, N_CLASSES, WEIGHT, TrainingRows
+from lendsift.operators.training_rows import INPUT_VECTOR, N_CLASSES, TrainingRows, dealt_out
 from lendsift.operators.vectors import FEATURES, ml_vector
 from lendsift.reporting import logger
 from lendsift.sources.locations import Location
@@ -23,17 +23,6 @@ from lendsift.sources.locations import Location
 CLASSIFIERS = ("gbt", "rf", "mlp")
 ACCEPT_ABOVE = 0.5
 
-# Boosting needs no more pooled rows than are distinct, but MLlib refuses fewer than a category
-# has values. A forest draws its bootstrap samples from them, so it needs many light ones.
-MIN_BOOSTED_ROWS = 64
-MIN_FOREST_ROWS = 50_000
-# A perceptron with many rows spends this share of its iterations on so many pooled ones.
-WARM_UP_SHARE = 0.8
-WARM_UP_ROWS = 50_000
-
-# MLlib finds its thresholds in a sample of this number squared. Pooled features have few values,
-# so it adds no bins, and only makes sure that no value is overlooked.
-_POOLED_MAX_BINS = 2**15
 # After the loss of an executor, at most this many boosted trees are applied to its rows again.
 _TREES_PER_CHECKPOINT = 25
 
@@ -43,7 +32,7 @@ _PROBABILITY = "_probability"
 
 @dataclass(frozen=True)
 class Classifier:
-    """A trained model. One that had no rows to learn from has no pipeline and scores 0.5."""
+    """A trained model. One that had no rows to learn from has no pipeline and decides nothing."""
 
     kind: str
     n_features: int
@@ -53,31 +42,31 @@ class Classifier:
 
     @classmethod
     def fit(
-        cls,
-        kind: str,
-        train: DataFrame,
-        n_features: int,
-        settings: Hyperparameters = STANDARD,
-        n_side_by_side: int = 1,
+        cls, kind: str, train: DataFrame, n_features: int, settings: Hyperparameters = STANDARD
     ) -> "Classifier":
-        """Train one of ``CLASSIFIERS`` on ``label`` and ``features``.
+        """Train one of ``CLASSIFIERS`` on ``label`` and ``features`` of all rows, as they are."""
+        with dealt_out(train, n_features) as rows:
+            return cls.fit_dealt(kind, rows, settings)
 
-        ``train`` should be read from a stored table. The part of a lost executor then comes back
-        with the same rows in the same order, which MLlib's trees rely on. ``n_side_by_side`` says
-        how many trainings share the cluster.
-        """
+    @classmethod
+    def fit_dealt(
+        cls, kind: str, rows: TrainingRows, settings: Hyperparameters = STANDARD
+    ) -> "Classifier":
+        """``fit`` on rows that several trainings share."""
         if kind not in CLASSIFIERS:
             raise ValueError(f"classifier must be one of {CLASSIFIERS}, not {kind!r}")
-        n_train, n_accepted = train.selectExpr("count(*)", "count_if(label = 1)").first()
-        if n_train == 0:
-            logger.warning("no rows to train %s on; it will give every row the score 0.5", kind)
-            return cls(kind, n_features, n_train, n_accepted, None)
-        rows = TrainingRows(train.select("label", FEATURES), n_train, n_features, n_side_by_side)
+        if rows.n_rows == 0:
+            logger.warning("no rows to train %s on; it will score no row", kind)
+            return cls(kind, rows.n_features, 0, 0, None)
         fit_stages = {"gbt": _boosted_trees, "rf": _random_forest, "mlp": _perceptron}[kind]
         pipeline = PipelineModel(fit_stages(rows, settings))
         model = pipeline.stages[-1]
         model.setProbabilityCol(_PROBABILITY).setRawPredictionCol("").setPredictionCol("")
-        return cls(kind, n_features, n_train, n_accepted, pipeline)
+        return cls(kind, rows.n_features, rows.n_rows, rows.n_accepted, pipeline)
+
+    @property
+    def is_trained(self) -> bool:
+        return self.pipeline is not None
 
     @property
     def model(self) -> Transformer | None:
@@ -85,12 +74,12 @@ class Classifier:
         return self.pipeline.stages[-1] if self.pipeline else None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1, and ``prediction``.
+        """Add ``score``, the probability of label 1, and ``prediction``; null if untrained.
 
         Features of another size than in training stop the job; MLlib would score some of them.
         """
         if self.pipeline is None:
-            scored = rows.withColumn("score", F.lit(0.5))
+            scored = rows.withColumn("score", F.lit(None).cast("double"))
         else:
             vectors = rows.select("*", ml_vector(F.col(FEATURES), self.n_features, INPUT_VECTOR))
             score = vector_to_array(F.col(_PROBABILITY))[1]
@@ -140,27 +129,23 @@ def _boosted_trees(train: TrainingRows, settings: Hyperparameters) -> list[Trans
         checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
-    examples = _pooled_for(trees, train, settings, MIN_BOOSTED_ROWS)
-    indexers = _category_indexers(examples, settings.max_categories)
-    if indexers and examples is not train:
-        # Pooling may have hidden a rare value, which only all rows can tell.
-        indexers = _category_indexers(train, settings.max_categories)
-    if indexers:
-        trees.setFeaturesCol(_MODEL_VECTOR)
-    return [*indexers, trees.fit(examples.for_many_passes(indexers))]
+    indexer = _category_indexer(train, settings.max_categories)
+    if indexer is None:
+        return [trees.fit(train.vectors)]
+    return [indexer, trees.setFeaturesCol(_MODEL_VECTOR).fit(indexer.transform(train.vectors))]
 
 
-def _category_indexers(train: TrainingRows, max_categories: int) -> list[Transformer]:
+def _category_indexer(train: TrainingRows, max_categories: int) -> Transformer | None:
     """The step that marks the features with few values as categories, if there are any."""
     if not 2 <= max_categories < train.n_rows:
-        return []
+        return None
     indexer = VectorIndexer(
         inputCol=INPUT_VECTOR,
         outputCol=_MODEL_VECTOR,
         maxCategories=max_categories,
         handleInvalid="keep",
-    ).fit(train.vectors())
-    return [indexer] if indexer.categoryMaps else []
+    ).fit(train.vectors)
+    return indexer if indexer.categoryMaps else None
 
 
 def _random_forest(train: TrainingRows, settings: Hyperparameters) -> list[Transformer]:
@@ -170,37 +155,17 @@ def _random_forest(train: TrainingRows, settings: Hyperparameters) -> list[Trans
         maxDepth=settings.max_depth,
         seed=settings.seed,
     )
-    examples = _pooled_for(forest, train, settings, MIN_FOREST_ROWS)
-    return [forest.fit(examples.for_many_passes([]))]
-
-
-def _pooled_for(
-    trees: GBTClassifier | RandomForestClassifier,
-    train: TrainingRows,
-    settings: Hyperparameters,
-    min_rows: int,
-) -> TrainingRows:
-    """The rows to learn from. If pooling them pays, ``trees`` is set up for that."""
-    if train.n_rows <= settings.pool_above or not train.pools_well():
-        return train
-    trees.setWeightCol(WEIGHT).setMaxBins(_POOLED_MAX_BINS)
-    return train.pooled(min_rows)
+    return [forest.fit(train.vectors)]
 
 
 def _perceptron(train: TrainingRows, settings: Hyperparameters) -> list[Transformer]:
     # Sigmoid units learn little in a hundred iterations from inputs that aren't near unit scale.
     scaler = StandardScaler(inputCol=INPUT_VECTOR, outputCol=_MODEL_VECTOR, withMean=True)
-    steps = [scaler.fit(train.vectors())]
+    scaling = scaler.fit(train.vectors)
     network = MultilayerPerceptronClassifier(
         featuresCol=_MODEL_VECTOR,
         layers=[train.n_features, *settings.hidden_layers, N_CLASSES],
         maxIter=settings.max_iterations,
         seed=settings.seed,
     )
-    if train.n_rows > settings.pool_above and train.is_narrow:
-        # Far from the optimum the pooled rows point the same way; all rows then settle the weights.
-        n_early = int(WARM_UP_SHARE * settings.max_iterations)
-        outline = train.scaled_down(WARM_UP_ROWS).for_many_passes(steps)
-        early = network.setMaxIter(n_early).fit(outline)
-        network.setMaxIter(settings.max_iterations - n_early).setInitialWeights(early.weights)
-    return [*steps, network.fit(train.for_many_passes(steps))]
+    return [scaling, network.fit(scaling.transform(train.vectors))]

@@ -8,18 +8,18 @@ from lendsift.operators.ordering import first_per_group
 from lendsift.schemas import APPLICANT
 
 
-def merge_forms(stored: DataFrame, events: DataFrame) -> DataFrame:
+def latest_forms(events: DataFrame) -> DataFrame:
+    """Each applicant's last submitted form; the highest ``event_id`` breaks ties."""
+    newest_first = [F.desc_nulls_last("submitted_at"), F.desc("event_id")]
+    known = events.where(F.isnotnull(APPLICANT))
+    return first_per_group(known, [APPLICANT], newest_first).select(events.columns)
+
+
+def merge_forms(originals: DataFrame, events: DataFrame) -> DataFrame:
     """Replace all rows of each applicant in ``events`` by their latest form, or add it.
 
-    ``stored`` keeps the ``event_id`` and ``submitted_at`` of the forms merged before, null for
-    original rows. Those forms compete with the new ones, so events may be merged repeatedly and
-    in any order. Events without an applicant change nothing.
+    The columns that only events have are null in the rows that stay. Events without an applicant
+    change nothing.
     """
-    events = events.where(F.isnotnull(APPLICANT)).select(stored.columns)
-    forms = events.unionByName(stored.where(F.isnotnull("event_id")))
-    newest_first = [F.desc_nulls_last("submitted_at"), F.desc("event_id")]
-    winners = first_per_group(forms, [APPLICANT], newest_first).select(stored.columns)
-
-    originals = stored.where(F.isnull("event_id"))
-    corrected = events.select(APPLICANT).distinct()
-    return winners.unionByName(join_on_key(originals, corrected, APPLICANT, "left_anti"))
+    untouched = join_on_key(originals, events.select(APPLICANT).distinct(), APPLICANT, "left_anti")
+    return latest_forms(events).unionByName(untouched, allowMissingColumns=True)

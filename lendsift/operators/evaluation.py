@@ -76,7 +76,10 @@ def overall_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Confusion:
-    """The test result of one model, with label 1 as positive. Shares of no rows are None."""
+    """The test result of one model, with label 1 as positive. Shares of no rows are None.
+
+    A row that the model couldn't decide isn't accepted, and counts so.
+    """
 
     tp: int
     fp: int
@@ -88,8 +91,8 @@ class Confusion:
         cells = predictions.selectExpr(
             "count_if(label = 1 AND prediction = 1) AS tp",
             "count_if(label = 0 AND prediction = 1) AS fp",
-            "count_if(label = 1 AND prediction = 0) AS fn",
-            "count_if(label = 0 AND prediction = 0) AS tn",
+            "count_if(label = 1 AND NOT prediction <=> 1) AS fn",
+            "count_if(label = 0 AND NOT prediction <=> 1) AS tn",
         )
         return cls(**cells.first().asDict())
 

@@ -9,12 +9,15 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from lendsift import schemas
 from lendsift.functions.values import first_match, is_finite
+from lendsift.functions.vectors import absolute_sum, gather_divided
 from lendsift.operators.categories import Codebook, code_column
 from lendsift.operators.completeness import is_incomplete, keep_complete_rows
 from lendsift.operators.labels import label_of_code
 from lendsift.operators.vectors import FEATURES, assemble
 from lendsift.sources.locations import Location
 
+BLOCKED_BY = "blocked_by"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -94,13 +97,33 @@ class Preparation:
         """
         target_code = code_column(self.layout.target)
         coded = self.codebook.encode(keep_complete_rows(rows, self.layout.delivered))
-        vectors = self._assemble(coded.where(F.isnotnull(target_code)))
+        labelled = coded.where(F.isnotnull(target_code))
+        vectors = assemble(labelled, self.layout.feature_names, unit_l1=True)
         return vectors.select(*keep, *self.layout.keys, label_of_code(target_code), FEATURES)
 
     def add_features(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` to rows whose target isn't known yet, leaving out those with a gap."""
-        vectors = self._assemble(self.codebook.encode(rows, self.layout.categories))
-        return vectors.select(*rows.columns, FEATURES)
+        """Add ``blocked_by`` and ``features`` to every row; the target needn't be known yet.
+
+        ``blocked_by`` names the first feature column that holds null, a number that isn't finite
+        or a text without a code. The features of such a row are all zero.
+        """
+        layout = self.layout
+        gaps = {name: ~is_finite(name) for name in layout.numbers}
+        gaps |= {name: F.isnull(code_column(name)) for name in layout.categories}
+        first_gap = first_match((gaps[name], name) for name in layout.delivered if name in gaps)
+        features = F.when(F.isnull(BLOCKED_BY), gather_divided(layout.feature_names, "_norm"))
+        zeros = F.array_repeat(F.lit(0.0), len(layout.feature_names))
+        return (
+            self.codebook.encode(rows, layout.categories)
+            .withColumns({BLOCKED_BY: first_gap, "_norm": absolute_sum(layout.feature_names)})
+            .select(*rows.columns, BLOCKED_BY, features.otherwise(zeros).alias(FEATURES))
+        )
+
+    def add_label(self, rows: DataFrame) -> DataFrame:
+        """Add ``label`` to every row; null if the row is incomplete or its target has no code."""
+        is_complete = ~is_incomplete(rows.schema, self.layout.delivered)
+        label = F.when(is_complete, label_of_code(code_column(self.layout.target))).alias("label")
+        return self.codebook.encode(rows, [self.layout.target]).select(*rows.columns, label)
 
     def outcomes(self, rows: DataFrame) -> DataFrame:
         """Add the first ``outcome`` that a row meets in ``apply``, and its ``column_name``."""
@@ -136,9 +159,6 @@ class Preparation:
         layout = Layout(**(folder / "layout.json").read_json())
         return cls(layout, Codebook.load(folder / "codebook"))
 
-    def _assemble(self, coded: DataFrame) -> DataFrame:
-        return assemble(coded, self.layout.feature_names, unit_l1=True)
-
 
 def require_same_schema(train: DataFrame, test: DataFrame) -> None:
     """Refuse extracts whose columns differ in name, order or type."""

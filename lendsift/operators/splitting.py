@@ -15,6 +15,7 @@ from lendsift.operators.partitions import on_all_cores, shuffle_width
 
 TRAIN_SHARE = 0.8
 SIDES = ("train", "test")
+PART, BOUNDARY = "split-part", "boundary"
 
 KEY_RANGES_PER_PARTITION = 4
 HASH_BUCKETS = 1_000_000
@@ -46,12 +47,24 @@ def split_join_by_key(
 
 @dataclass(frozen=True)
 class OrderedSplit:
-    """Both sides of a cut, and their sizes, which are known without computing the sides."""
+    """A join whose rows have a ``PART``: train, test, or the boundary in which the cut falls.
 
-    train: DataFrame
-    test: DataFrame
+    All sizes are known without computing the join.
+    """
+
+    tagged: DataFrame
+    order: Sequence[str]
+    n_left: int
+    n_right: int
     n_train: int
     n_test: int
+    n_boundary_train: int
+
+    def cut_boundary(self, boundary: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The train and the test rows among those tagged ``BOUNDARY``."""
+        numbered = number_rows(boundary, self.order)
+        in_train = F.col(ROW_INDEX) <= self.n_boundary_train
+        return numbered.where(in_train).drop(ROW_INDEX), numbered.where(~in_train).drop(ROW_INDEX)
 
 
 def split_join_in_order(
@@ -63,43 +76,42 @@ def split_join_in_order(
 ) -> OrderedSplit:
     """Cut the inner join, ordered by ``key`` and ``then_by``, after exactly ``train_share``.
 
-    The join is never sorted as a whole. Row counts per key locate the narrow range of keys in
-    which the cut falls. Lower keys are train and higher keys test whatever their inner order,
-    and only the rows of that range are numbered.
+    The join runs once and is never sorted as a whole. Row counts per key locate the narrow range
+    of keys in which the cut falls. Lower keys are train and higher keys test whatever their inner
+    order, and only the rows of that boundary need numbers.
     """
     _check_share(train_share)
-    joined, ranges = run_together(
+    join, all_ranges = run_together(
         left.sparkSession,
         lambda: SaltedJoin.of(left, on_all_cores(right), key),
         lambda: _key_ranges(rows_per_key(left, right, key), key),
     )
-    if not ranges:
-        nothing = joined.rows().limit(0)
-        return OrderedSplit(nothing, nothing, 0, 0)
-    ends = list(accumulate(keys.n_rows for keys in ranges))
-    n_train = round(train_share * ends[-1])
-    place = bisect_left(ends, n_train)
-    low, high, n_around = ranges[place].low, ranges[place].high, ranges[place].n_rows
-
-    before, after = joined.rows(F.col(key) < low), joined.rows(F.col(key) > high)
-    around = number_rows(joined.rows(F.col(key).between(low, high)), [key, *then_by])
-    in_train = F.col(ROW_INDEX) <= n_train - (ends[place] - n_around)
+    ranges = [keys for keys in all_ranges if keys.n_joined]
+    starts = list(accumulate((keys.n_joined for keys in ranges), initial=0))
+    n_train = round(train_share * starts[-1])
+    place = max(bisect_left(starts, n_train) - 1, 0)
+    low, high = (ranges[place].low, ranges[place].high) if ranges else (None, None)
+    part = F.when(F.col(key) < low, "train").when(F.col(key) > high, "test").otherwise(BOUNDARY)
     return OrderedSplit(
-        before.unionByName(around.where(in_train).drop(ROW_INDEX)),
-        around.where(~in_train).drop(ROW_INDEX).unionByName(after),
-        n_train,
-        ends[-1] - n_train,
+        tagged=join.rows().withColumn(PART, part),
+        order=[key, *then_by],
+        n_left=sum(keys.n_left for keys in all_ranges),
+        n_right=sum(keys.n_right for keys in all_ranges),
+        n_train=n_train,
+        n_test=starts[-1] - n_train,
+        n_boundary_train=n_train - starts[place],
     )
 
 
 def _key_ranges(counts: DataFrame, key: str) -> list[Row]:
-    """Consecutive ranges of the joined keys: ``low``, ``high`` and their joined ``n_rows``."""
+    """Consecutive ranges of keys: their counts, and their ``low`` and ``high`` joined key."""
     n_ranges = KEY_RANGES_PER_PARTITION * shuffle_width(counts.sparkSession)
+    joined_key = F.when(F.col("n_joined") > 0, F.col(key))
+    sums = (F.sum(name).alias(name) for name in ("n_left", "n_right", "n_joined"))
     return sorted(
-        counts.where("n_joined > 0")
-        .repartitionByRange(n_ranges, key)
+        counts.repartitionByRange(n_ranges, key)
         .groupBy(F.spark_partition_id().alias("range_no"))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("n_joined").alias("n_rows"))
+        .agg(F.min(joined_key).alias("low"), F.max(joined_key).alias("high"), *sums)
         .collect()
     )
 

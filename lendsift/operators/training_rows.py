@@ -1,39 +1,26 @@
-"""Train rows, shaped for models that pass over them fifty to a hundred times.
+"""Train rows, laid out for models that pass over them fifty to a hundred times.
 
-A tree compares each feature with some thirty thresholds, so it can't tell apart the rows that lie
-between the same ones. Pooling them into one weighted row changes none of its sums. Three features
-then leave about 80,000 distinct rows at most, however large the table is.
+MLlib draws its samples partition by partition, so the layout is part of what decides a model. It
+follows from the rows alone: neither the cores nor the files and order of the input have a say.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.functions.vectors import constant, require_size
-from lendsift.operators.partitions import for_sketching, n_cores
 from lendsift.operators.vectors import FEATURES, ml_vector
-from lendsift.sources.workspace import materialize
+from lendsift.schemas import ROW_ID
 
 N_CLASSES = 2
 INPUT_VECTOR = "_vector"
-WEIGHT = "weight"
 
-# As many quantiles as MLlib's trees have bins by default.
-N_QUANTILES = 32
-QUANTILE_ACCURACY = 1000
-# Pooling pays for any rows of few features, and for wider ones that come in several copies.
-MAX_NARROW_FEATURES = 3
-MIN_POOLED_COPIES = 3
-
-# With fewer rows than this, starting a task takes longer than its work.
-MIN_ROWS_PER_TASK = 20_000
-# With more rows than this for each core, a table's own files keep all of them busy.
-MAX_DEALT_ROWS_PER_CORE = 1_000_000
+# Parts have the smaller size until there are so many of them, and then grow to the larger one.
+MIN_ROWS_PER_PART, MAX_ROWS_PER_PART = 25_000, 1_000_000
+MAX_SMALL_PARTS = 256
 
 # Declares both classes, even if the train rows happen to have only one.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
@@ -41,109 +28,51 @@ _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """``n_rows`` of ``label`` and ``features`` for one of ``n_side_by_side`` trainings."""
+    """``label`` and ``INPUT_VECTOR`` of every train row, as MLlib takes them."""
 
-    rows: DataFrame
-    n_rows: int
+    vectors: DataFrame
     n_features: int
-    n_side_by_side: int = 1
-
-    @property
-    def is_narrow(self) -> bool:
-        return self.n_features <= MAX_NARROW_FEATURES
-
-    def pools_well(self) -> bool:
-        """Whether pooling would leave far fewer rows."""
-        n_copies = f"count(*) / approx_count_distinct(xxhash64(label, {FEATURES}))"
-        return self.is_narrow or self.rows.selectExpr(n_copies).first()[0] >= MIN_POOLED_COPIES
-
-    def pooled(self, min_rows: int) -> "TrainingRows":
-        """The rows on their features' nearest levels, equal ones counted into a ``weight``.
-
-        Trees put their thresholds midway between the values they see, which is just where the
-        nearest level changes. Trees learned from the pooled rows therefore take the original
-        features as they are. Large counts are divided, so that at least ``min_rows`` remain.
-        """
-        max_weight = max(self.n_rows // min_rows, 1)
-        return self._replaced_by(
-            self._count_per_level()
-            .selectExpr("*", f"(n - 1) DIV {max_weight} + 1 AS n_parts")
-            .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-            .selectExpr("label", FEATURES, f"(n + part) DIV n_parts AS {WEIGHT}")
-        )
-
-    def scaled_down(self, n_rows: int) -> "TrainingRows":
-        """About ``n_rows`` pooled rows, repeated by their weight, for a model that takes none."""
-        # Rounding up or down by a hash keeps the thinly filled regions at their true share.
-        dither = f"pmod(xxhash64(label, {FEATURES}), 1000000) / 1000000"
-        n_copies = f"int(n / {self.n_rows} * {n_rows} + {dither})"
-        repeated = f"explode(array_repeat({FEATURES}, {n_copies})) AS {FEATURES}"
-        return self._replaced_by(self._count_per_level().selectExpr("label", repeated))
-
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them, with the features in ``INPUT_VECTOR``."""
-        return self.rows.select(
+    n_rows: int
+    n_accepted: int
+
+
+@contextmanager
+def dealt_out(train: DataFrame, n_features: int) -> Iterator[TrainingRows]:
+    """Keep ``label`` and ``features`` in even parts for all the fits inside the block.
+
+    The part of a lost executor comes back with the same rows in the same order, which MLlib's
+    trees rely on.
+    """
+    n_rows, n_accepted = train.selectExpr("count(*)", "count_if(label = 1)").first()
+    n_small_parts = min(math.ceil(n_rows / MIN_ROWS_PER_PART), MAX_SMALL_PARTS)
+    n_parts = max(n_small_parts, math.ceil(n_rows / MAX_ROWS_PER_PART), 1)
+    vectors = (
+        _with_stable_key(train, n_parts)
+        .repartition(n_parts, "key")
+        .sortWithinPartitions("key", "label", FEATURES)
+        .select(
             F.col("label").cast("double").alias("label", metadata=_LABEL_METADATA),
-            ml_vector(F.col(FEATURES), self.n_features, INPUT_VECTOR),
-            *(name for name in self.rows.columns if name == WEIGHT),
+            ml_vector(F.col(FEATURES), n_features, INPUT_VECTOR),
         )
-
-    def for_many_passes(self, steps: Sequence[Transformer]) -> DataFrame:
-        """The ``vectors`` after the fitted ``steps``.
-
-        Every pass sends the plan behind its rows to each task and waits for the slowest. A table
-        of moderate size is therefore stored, in even parts.
-        """
-        rows = self.vectors()
-        if steps:
-            rows = PipelineModel(list(steps)).transform(rows).drop(INPUT_VECTOR)
-        max_tasks = n_cores(rows.sparkSession)
-        if self.n_rows > max_tasks * MAX_DEALT_ROWS_PER_CORE:
-            return rows
-        n_tasks = min(self.n_rows // (MIN_ROWS_PER_TASK * self.n_side_by_side), max_tasks)
-        return materialize(rows.repartition(n_tasks) if n_tasks > 1 else rows, "training_rows")
-
-    def _replaced_by(self, rows: DataFrame) -> "TrainingRows":
-        stored = materialize(rows, "pooled_rows")
-        return replace(self, rows=stored, n_rows=stored.count())
-
-    def _count_per_level(self) -> DataFrame:
-        """``n`` rows per ``label`` and ``features``, each feature moved to its nearest level."""
-        names = [f"x{position}" for position in range(self.n_features)]
-        checked = self.rows.withColumn(FEATURES, require_size(F.col(FEATURES), self.n_features))
-        entries = checked.selectExpr(
-            "label", *(f"{FEATURES}[{position}] AS {name}" for position, name in enumerate(names))
-        )
-        bins = {f"{name}_bin": _bins(levels) for name, levels in _levels(entries, names).items()}
-        bucketizer = Bucketizer(
-            inputCols=names,
-            outputCols=list(bins),
-            splitsArray=[[-math.inf, *level_below] for level_below in bins.values()],
-        )
-        nearest = [
-            constant(level_below.values())[F.col(name).cast("int")]
-            for name, level_below in bins.items()
-        ]
-        counts = bucketizer.transform(entries).groupBy("label", *bins).agg(F.count("*").alias("n"))
-        return counts.select("label", F.array(*nearest).alias(FEATURES), "n")
-
-
-def _levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Per column, ascending: its extremes and the middle values of ``N_QUANTILES`` even bins."""
-    middles = ", ".join(str((place + 0.5) / N_QUANTILES) for place in range(N_QUANTILES))
-    levels = (
-        f"array(min({name}), max({name})) || "
-        f"percentile_approx({name}, array({middles}), {QUANTILE_ACCURACY}) AS {name}"
-        for name in columns
+        .persist()
+    )
+    try:
+        yield TrainingRows(vectors, n_features, n_rows, n_accepted)
+    finally:
+        vectors.unpersist()
+
+
+def _with_stable_key(train: DataFrame, n_parts: int) -> DataFrame:
+    """The rows with a ``key`` that few share: their ``row_id``, or else a hash of their values.
+
+    Copies of one row, however many, are counted and then given ``n_parts`` keys in equal numbers.
+    """
+    if ROW_ID in train.columns:
+        return train.select(F.col(ROW_ID).alias("key"), "label", FEATURES)
+    return (
+        train.groupBy("label", FEATURES)
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", f"explode(sequence(0, least(n, {n_parts}) - 1)) AS share")
+        .selectExpr("*", f"explode(sequence(share, n - 1, {n_parts})) AS copy")
+        .selectExpr(f"xxhash64(label, {FEATURES}, share) AS key", "label", FEATURES)
     )
-    found = for_sketching(rows).selectExpr(*levels).first()
-    return {name: sorted(set(found[name])) for name in columns}
-
-
-def _bins(levels: Sequence[float]) -> dict[float, float]:
-    """Each bin's level, under the first value that lies beyond the bin."""
-    # A tree sends a value that equals its threshold to the lower side, so the bin includes it.
-    # The bucketizer needs two bins, which a single level shares.
-    neighbours = zip(levels, levels[1:] or levels)
-    bins = {math.nextafter(low / 2 + high / 2, math.inf): low for low, high in neighbours}
-    return bins | {math.inf: levels[-1]}

@@ -98,7 +98,7 @@ def _walk(
     stored: Mapping[tuple[int, int], Row], tree: int, weight: float, node_id: int = 0, no: int = 1
 ) -> Iterator[TreeNode]:
     node = stored[tree, node_id]
-    # The first statistic is the summed weight, which counts the rows behind pooled ones too.
+    # The first statistic counts the rows that reached the node.
     n_train = round(node.impurityStats[0])
     if node.leftChild < 0:
         yield TreeNode(tree + 1, no, n_train, leaf_value=node.prediction * weight)

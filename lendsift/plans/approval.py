@@ -6,11 +6,11 @@ from pyspark.sql import SparkSession
 
 from lendsift.hyperparameters import STANDARD, Hyperparameters
 from lendsift.plans.extracts import PreparedExtracts, describe_side, prepare_extracts
+from lendsift.plans.inputs import load_extracts
 from lendsift.plans.trials import Outcome, Trial, run_trials
 from lendsift.reporting import report
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.locations import Location
-from lendsift.sources.tables import read_extracts
 
 
 def run_approval(
@@ -26,14 +26,13 @@ def run_approval(
 ) -> Outcome:
     """Train one combination on the train extract and predict the test extract.
 
-    The stages write the folders ``preparation`` and ``result``; a rerun starts after the
-    finished ones.
+    The stages write the folders ``inputs`` (for CSV), ``preparation`` and ``result``; a rerun
+    starts after the finished ones.
     """
     choices = {"selector": selector, "classifier": classifier, "save_model": save_model}
-    folder = open_job_folder(
-        spark, output, [train, test], job="approval", **choices, **asdict(settings)
-    )
-    sides = read_extracts(spark, train, test, input_format)
+    recorded = {"input_format": input_format, **choices, **asdict(settings)}
+    folder = open_job_folder(spark, output, [train, test], job="approval", **recorded)
+    sides = load_extracts(folder / "inputs", train, test, input_format)
     extracts = prepare_extracts(*sides, folder / "preparation")
     return train_and_predict(extracts, folder / "result", **choices, settings=settings)
 

@@ -15,6 +15,7 @@ from lendsift.plans.ingest import Delivery, run_ingest
 from lendsift.plans.split import write_ordered_split
 from lendsift.reporting import report
 from lendsift.sources.job_folder import REPORT, open_job_folder
+from lendsift.sources.workspace import scratch_space
 
 
 def run_end_to_end(
@@ -48,10 +49,11 @@ def run_end_to_end(
     split = write_ordered_split(
         forms.records.drop("file_name"), history.records.drop("file_name"), folder / "split"
     )
-    extracts = prepare_extracts(split.train, split.test, folder / "preparation")
-    facts = train_and_predict(
-        extracts, folder / "result", save_model=save_model, settings=settings
-    ).facts
+    if not (folder / "result").exists():
+        with scratch_space(spark) as scratch:
+            extracts = prepare_extracts(*split.parsed(scratch), folder / "preparation")
+            train_and_predict(extracts, folder / "result", save_model=save_model, settings=settings)
+    facts = (folder / "result" / "facts.json").read_json()
     measures = ("n_train", "n_test", "n_test_accepted", "n_correct", "test_error")
     summary = report(
         "end to end",

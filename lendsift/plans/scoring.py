@@ -1,11 +1,15 @@
 """Train a model once, and decide later rows with its saved copy."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsift import schemas
 from lendsift.hyperparameters import ALL_NUMERIC, Hyperparameters
 from lendsift.operators.models import ExtractModel, FormModel
+from lendsift.plans.inputs import load_pending
 from lendsift.reporting import report
+from lendsift.sources.job_folder import REPORT, open_job_folder
 from lendsift.sources.locations import Location
 from lendsift.sources.tables import read_extract, read_records
 
@@ -34,13 +38,42 @@ def run_scoring(
     return Location(spark, output).create_table(decisions)
 
 
+def run_training_and_scoring(
+    spark: SparkSession,
+    train: str,
+    applications: str,
+    output: str,
+    classifier: str = "gbt",
+    input_format: str = "parquet",
+    settings: Hyperparameters = ALL_NUMERIC,
+) -> DataFrame:
+    """Save a form ``model``, and write the ``decisions`` of its loaded copy.
+
+    After a stop, a rerun does whichever of the two is missing.
+    """
+    recorded = {"classifier": classifier, "input_format": input_format, **asdict(settings)}
+    folder = open_job_folder(spark, output, [train, applications], job="scoring", **recorded)
+    model, decisions = folder / "model", folder / "decisions"
+    if not model.exists():
+        run_training(spark, train, model.path, classifier, input_format, settings)
+    if decisions.exists():
+        return decisions.read_table()
+    return run_scoring(spark, model.path, applications, decisions.path, input_format)
+
+
 def run_prediction(
     spark: SparkSession, model: str, extract: str, output: str, input_format: str = "parquet"
 ) -> DataFrame:
-    """Write the predictions of a saved combination for a further extract, as a new table.
+    """Write the table ``decisions``: every row of an extract, decided by a saved combination.
 
-    The status may be null. Rows that lack a feature or hold unknown text are left out.
+    The rows need no status. Those that lack a feature or hold unknown text aren't ``scored``, and
+    ``blocked_by`` says why. A rerun returns the stored table.
     """
-    rows = read_extract(spark, extract, input_format)
-    predictions = ExtractModel.load(Location(spark, model)).score(rows)
-    return Location(spark, output).create_table(predictions)
+    inputs = [model, extract]
+    folder = open_job_folder(spark, output, inputs, job="prediction", input_format=input_format)
+    saved = ExtractModel.load(Location(spark, model))
+    rows = load_pending(folder / "inputs", extract, input_format, saved.preparation.layout)
+    decisions = (folder / "decisions").publish_table(saved.decide(rows))
+    counts = decisions.selectExpr("count_if(scored) n_scored", "count_if(NOT scored) n_unscored")
+    report("prediction", **(folder / REPORT).publish_json(lambda: counts.first().asDict()))
+    return decisions

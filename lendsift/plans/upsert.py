@@ -1,4 +1,9 @@
-"""Keep a stored application table current with a feed of new and corrected forms."""
+"""Keep a stored application table current with a feed of new and corrected forms.
+
+The table is stored as its original rows and, for each merged feed, that feed's latest form per
+applicant. A merge therefore writes no more than its feed, and no row is ever stored twice. Reading
+the table lets the latest form of each applicant replace the others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,37 +11,51 @@ from pyspark.sql.types import StructType
 
 from lendsift import schemas
 from lendsift.concurrency import run_together
-from lendsift.operators.corrections import merge_forms
+from lendsift.operators.corrections import latest_forms, merge_forms
 from lendsift.sources.job_folder import open_job_folder
-from lendsift.sources.stored_tables import VersionedTable
+from lendsift.sources.locations import Location
+from lendsift.sources.stored_tables import AppendTable
 from lendsift.sources.tables import read_records
 
-# What a stored row remembers of the event that wrote it, to be compared with later events.
+# What a stored form remembers of the event that brought it, to be compared with later events.
 EVENT_COLUMNS = [schemas.APPLICATION_FEED["event_id"], schemas.APPLICATION_FEED["submitted_at"]]
 STORED_APPLICATION = StructType(schemas.APPLICATION.fields + EVENT_COLUMNS)
 
 
 def run_upsert(spark: SparkSession, applications: str, feed: str, output: str) -> DataFrame:
-    """Merge ``feed`` into the table ``applications`` under ``output``, and return that table.
+    """Merge ``feed`` into the applications stored under ``output``, and return them.
 
     The first run starts the table from the given applications. Later runs may bring any part
-    of the feed, in any order and more than once. Events without an applicant are kept in the
-    table ``without_id``.
+    of the feed, in any order; files that are merged already are skipped. Events without an
+    applicant are kept in the table ``without_id``.
     """
     folder = open_job_folder(spark, output, [applications], job="upsert")
-    table = VersionedTable(folder / "applications", STORED_APPLICATION)
-    set_aside = VersionedTable(folder / "without_id", schemas.APPLICATION_FEED)
+    originals = read_records(spark, applications, schemas.APPLICATION)
     events = read_records(spark, feed, schemas.APPLICATION_FEED)
+    feed_name = f"feed-{Location(spark, feed).fingerprint()['digest']}"
+    run_together(
+        spark,
+        lambda: (folder / "originals").publish_table(originals),
+        lambda: _corrections(folder).append(feed_name, latest_forms(events)),
+        lambda: _without_id(folder).append(feed_name, events.where(F.isnull(schemas.APPLICANT))),
+    )
+    return read_applications(folder)
+
+
+def read_applications(folder: Location) -> DataFrame:
+    """The current applications of an upsert's output folder."""
+    originals = (folder / "originals").read_table(schemas.APPLICATION)
+    return merge_forms(originals, _corrections(folder).read())
+
+
+def read_events_without_id(folder: Location) -> DataFrame:
+    """The events that were set aside, each once."""
+    return _without_id(folder).read().distinct()
+
 
-    def merge() -> DataFrame:
-        no_event = {field.name: F.lit(None).cast(field.dataType) for field in EVENT_COLUMNS}
-        originals = read_records(spark, applications, schemas.APPLICATION)
-        table.commit(0, originals.withColumns(no_event))
-        return table.update(lambda stored: merge_forms(stored, events))
+def _corrections(folder: Location) -> AppendTable:
+    return AppendTable(folder / "corrections", STORED_APPLICATION)
 
-    def keep_events_without_id() -> None:
-        without_id = events.where(F.isnull(schemas.APPLICANT))
-        set_aside.update(lambda stored: stored.unionByName(without_id).distinct())
 
-    merged, _ = run_together(spark, merge, keep_events_without_id)
-    return merged
+def _without_id(folder: Location) -> AppendTable:
+    return AppendTable(folder / "without_id", schemas.APPLICATION_FEED)

@@ -5,23 +5,22 @@ cross-validation, a ``side``; rows whose side isn't 'train' are test rows.
 """
 
 from collections.abc import Sequence
-from itertools import product
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.concurrency import map_together
 from lendsift.hyperparameters import STANDARD, Hyperparameters
 from lendsift.operators.classifiers import CLASSIFIERS, Classifier
 from lendsift.operators.evaluation import Confusion
+from lendsift.operators.fitting import Lesson, fit_lessons
 from lendsift.operators.reduction import PrincipalAxes
 from lendsift.operators.splitting import is_train
 from lendsift.operators.statistics import Scatter
 from lendsift.operators.vectors import FEATURES, usable_rows
 from lendsift.plans.trials import Outcome
 from lendsift.reporting import report
-from lendsift.sources.workspace import materialize
+from lendsift.sources.workspace import materialize, scratch_space
 
 COMPONENT_COUNTS = (1, 2, 3, 5, 8)
 N_FOLDS = 5
@@ -36,11 +35,8 @@ def train_classifiers(
     examples: DataFrame, size: int, kinds: Sequence[str], settings: Hyperparameters = STANDARD
 ) -> list[Classifier]:
     """One model of each kind, trained side by side on the train rows."""
-
-    def fit(kind: str) -> Classifier:
-        return Classifier.fit(kind, examples.where(is_train()), size, settings, len(kinds))
-
-    return map_together(examples.sparkSession, fit, kinds)
+    lesson = Lesson("train", examples.where(is_train()), size, kinds)
+    return fit_lessons([lesson], lambda _, classifier: classifier, settings)
 
 
 def classify(
@@ -64,21 +60,23 @@ def sweep_component_counts(
     Leading axes don't depend on how many are asked for, so one projection serves all counts.
     """
     widest = PrincipalAxes.of(Scatter.of(examples.where(is_train()), size), max(counts))
-    projected = examples.select("side", "label", widest.reduced().alias(FEATURES))
-    projected = materialize(projected, "components")
+    with scratch_space(examples.sparkSession) as scratch:
+        projected = scratch.store(examples.withColumn(FEATURES, widest.reduced()), "components")
+
+        def leading(count: int, is_wanted: Column) -> DataFrame:
+            return projected.where(is_wanted).withColumn(FEATURES, F.slice(FEATURES, 1, count))
 
-    def try_count(count: int) -> dict[str, Any]:
-        rows = projected.withColumn(FEATURES, F.slice(FEATURES, 1, count))
-        classifier = Classifier.fit(kind, rows.where(is_train()), count, n_side_by_side=len(counts))
-        predictions = classifier.score(rows.where(~is_train()))
-        return report(
-            "component count",
-            n_components=count,
-            explained_share=widest.share_of(sum(widest.eigenvalues[:count])),
-            **Confusion.of(predictions).facts(),
-        )
+        def test(lesson: Lesson, classifier: Classifier) -> dict[str, Any]:
+            count = lesson.n_features
+            return report(
+                "component count",
+                n_components=count,
+                explained_share=widest.share_of(sum(widest.eigenvalues[:count])),
+                **Confusion.of(classifier.score(leading(count, ~is_train()))).facts(),
+            )
 
-    return map_together(examples.sparkSession, try_count, counts)
+        lessons = [Lesson(count, leading(count, is_train()), count, [kind]) for count in counts]
+        return fit_lessons(lessons, test)
 
 
 def cross_validate(
@@ -93,15 +91,14 @@ def cross_validate(
     A row's fold follows from its integer ``key``, so no key is ever on both sides. Rows without
     a key are left out.
     """
-    fold = F.pmod(key, F.lit(n_folds)).cast("int").alias("fold")
-    rows = materialize(examples.dropna(subset=key).select(fold, "label", FEATURES), "folds")
-    attempts = list(product(kinds, sorted(no for [no] in rows.select("fold").distinct().collect())))
-
-    def validate(attempt: tuple[str, int]) -> dict[str, Any]:
-        kind, held_out = attempt
-        train, test = rows.where(F.col("fold") != held_out), rows.where(F.col("fold") == held_out)
-        classifier = Classifier.fit(kind, train, size, n_side_by_side=len(attempts))
-        result = Confusion.of(classifier.score(test))
-        return report("fold", fold=held_out, **classifier.describe(), **result.facts())
-
-    return map_together(examples.sparkSession, validate, attempts)
+    folded = examples.dropna(subset=key).withColumn("fold", F.pmod(key, F.lit(n_folds)).cast("int"))
+    with scratch_space(examples.sparkSession) as scratch:
+        rows = scratch.store(folded, "folds")
+
+        def validate(lesson: Lesson, classifier: Classifier) -> dict[str, Any]:
+            result = Confusion.of(classifier.score(rows.where(rows.fold == lesson.name)))
+            return report("fold", fold=lesson.name, **classifier.describe(), **result.facts())
+
+        folds = sorted(no for [no] in rows.select("fold").distinct().collect())
+        lessons = [Lesson(no, rows.where(rows.fold != no), size, kinds) for no in folds]
+        return fit_lessons(lessons, validate)

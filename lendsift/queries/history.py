@@ -10,8 +10,8 @@ from lendsift.operators.labels import label_of_code
 from lendsift.operators.ordering import number_rows
 from lendsift.operators.splitting import stack_sides
 from lendsift.plans.split import run_client_split, run_join, run_ordered_split
-from lendsift.schemas import APPLICANT, STATUS
-from lendsift.sources.tables import read_table, table_path
+from lendsift.schemas import APPLICANT, STATUS, numeric_columns, text_columns
+from lendsift.sources.tables import INFERRED_LINES, read_table, table_path
 from lendsift.sources.workspace import output_path
 
 INPUTS = ("application_record", "credit_record")
@@ -69,6 +69,18 @@ def split_train_test(spark: SparkSession, data_dir: str, output: str | None = No
     return stack_sides(split.train, split.test)
 
 
+def split_from_inferred_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The 80/20 split of two deliveries of unknown columns, as ``numbers`` and ``texts``."""
+    deliveries = table_path(data_dir, "application_csv"), table_path(data_dir, "credit_csv")
+    output = output_path(spark, "inferred_split", output)
+    split = run_ordered_split(spark, *deliveries, output, INFERRED_LINES)
+    numbers = F.array(*numeric_columns(split.train.schema)).cast("array<double>").alias("numbers")
+    texts = F.array(*text_columns(split.train.schema)).cast("array<string>").alias("texts")
+    return stack_sides(split.train, split.test).select("side", numbers, texts)
+
+
 def split_by_client(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each applicant's side and stored rows in an 80/20 split that keeps applicants whole."""
     sides = run_client_split(spark, *_paths(data_dir), output_path(spark, "client_split", output))

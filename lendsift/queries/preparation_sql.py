@@ -96,6 +96,24 @@ SELECT side, row_id, (status_facto < 2)::INT AS label, {unit_l1_vector(_FEATURES
 FROM coded WHERE {are_finite(_NUMBERS)}
 """
 
+_IS_USABLE = {
+    **{name: f"isfinite({name}::DOUBLE)" for name in _NUMBERS},
+    **{
+        name: f"{name} IN (SELECT {name} FROM step_{no} WHERE side = 'train')"
+        for no, name in enumerate(TEXT_ANSWERS)
+    },
+}
+_FIRST_GAP = " ".join(
+    f"WHEN ({_IS_USABLE[name]}) IS NOT TRUE THEN '{name}'"
+    for name in schemas.JOINED.names
+    if name in _IS_USABLE
+)
+
+BLOCKED_PENDING_ROWS = f"""
+WITH {_CODED_EXTRACTS}
+SELECT row_id, CASE {_FIRST_GAP} END AS blocked_by FROM pending_record
+"""
+
 _LOST_TO_TEXT = "\nUNION ALL\n".join(
     f"""SELECT side, CASE WHEN {name} IS NULL THEN 'null_text' ELSE 'unseen_text' END, '{name}'
         FROM step_{no} ANTI JOIN step_{no + 1} USING (side, row_id)"""

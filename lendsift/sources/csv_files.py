@@ -1,11 +1,10 @@
 """CSV folders that read back exactly as written, and raw lines for files that may be broken."""
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Comma-separated UTF-8 with a header; inner quotes are doubled and nothing is trimmed.
 DIALECT = {
@@ -15,48 +14,41 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line feeds is read by one task. Written files therefore stay
-# moderate, and large delivered ones are searched for such values first.
+# A file whose values may hold line feeds is read by one task, so written files stay moderate.
 MAX_ROWS_PER_FILE = 1_000_000
-MAX_BYTES_READ_WHOLE = 128 << 20
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of one or more files per task. Empty text is written like null."""
+    return rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new CSV folder, one or more files per task. Empty text is written like null."""
-    rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
+    """Write a new CSV folder."""
+    csv_writer(rows).csv(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder that ``write_csv`` has written."""
-    return _strict_reader(spark).csv(path, schema=schema)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header, stopping at a header or record that breaks the schema."""
-    return _strict_reader(spark, _is_worth_splitting(spark, [path])).csv(path, schema=schema)
+    return read_csv(spark, path, schema, multiline=True)
 
 
-def read_inferred(
-    spark: SparkSession, paths: Sequence[str], always_text: Sequence[str] = ()
-) -> list[DataFrame]:
-    """Read each path under one schema, inferred from all of them at the cost of an extra pass.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """Read CSV files with a header, stopping at a header or record that breaks the schema.
 
-    Column names are reduced to lower-case words. The columns ``always_text`` stay text even if
-    all their values look like numbers.
+    A record is one line, however that ends, and blank lines are skipped; many tasks share a large
+    file. With ``multiline`` a quoted value may span lines. Each file is then read by one task, and
+    all its records must end alike.
     """
-    reader = _strict_reader(spark, _is_worth_splitting(spark, paths))
-    inferred = reader.csv(list(paths), inferSchema=True).schema
-    names = [_plain_name(name) for name in inferred.names]
-    fields = [
-        StructField(field.name, StringType()) if name in always_text else field
-        for name, field in zip(names, inferred)
-    ]
-    return [reader.csv(path, schema=StructType(fields)).toDF(*names) for path in paths]
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**DIALECT, **strict, multiLine=multiline).csv(path, schema=schema)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of CSV files, reduced to lower-case words."""
-    return [_plain_name(name) for name in _strict_reader(spark).csv(path).columns]
+    return [plain_name(name) for name in spark.read.options(**DIALECT).csv(path).columns]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,19 +56,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def _strict_reader(spark: SparkSession, split_files: bool = False) -> DataFrameReader:
-    strict = {"enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**DIALECT, **strict, multiLine=not split_files)
-
-
-def _is_worth_splitting(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Whether a file is too large for one task, and no line ends inside a quoted value."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    if files.where(F.col("length") > MAX_BYTES_READ_WHOLE).isEmpty():
-        return False
-    ends_in_quotes = F.col("value").rlike(r'\A(?:[^"]*+"[^"]*+")*+[^"]*+"')
-    return spark.read.text(list(paths)).where(ends_in_quotes).isEmpty()
+def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_text`` with which each of the files begins."""
+    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0")
+    placed = beginnings.select("*", "_metadata.file_path").withColumn(
+        "no", F.monotonically_increasing_id()
+    )
+    return placed.groupBy("file_path").agg(F.min_by("value", "no").alias("line_text"))
 
 
-def _plain_name(heading: str) -> str:
+def plain_name(heading: str) -> str:
     return re.sub(r"\W+", "_", heading.strip()).lower()

@@ -34,6 +34,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its scheme, which means the same from every working folder."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
         """The full address with its scheme, for readers other than Spark's."""
@@ -50,16 +55,19 @@ class Location:
         return [entry.getPath().getName() for entry in entries]
 
     def fingerprint(self) -> dict[str, Any]:
-        """Path, file count and size of an input: enough to notice that it was replaced."""
-        matches = self._file_system.globStatus(self._hadoop_path)
-        if not matches:
+        """An input's path, and a digest of the name, size and modification time of each file.
+
+        Spark lists the files, so an input of millions of them is no burden.
+        """
+        if not self._file_system.globStatus(self._hadoop_path):
             raise FileNotFoundError(f"there is no input at {self.path}")
-        sizes = [self._file_system.getContentSummary(match.getPath()) for match in matches]
-        return {
-            "path": self._file_system.makeQualified(self._hadoop_path).toString(),
-            "n_files": sum(size.getFileCount() for size in sizes),
-            "n_bytes": sum(size.getLength() for size in sizes),
-        }
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        totals = files.selectExpr(
+            "count(*) AS n_files",
+            "sum(length) AS n_bytes",
+            "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)) AS digest",
+        )
+        return {"path": self.qualified_path, **totals.first().asDict()}
 
     def new_child(self, prefix: str) -> "Location":
         """An unused name inside this folder."""
@@ -93,8 +101,7 @@ class Location:
             yield draft
             if self.exists():
                 raise FileExistsError(f"another writer published {self.path} first")
-            if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise OSError(f"could not publish {draft.path} as {self.path}")
+            draft.move_to(self)
         except Exception:
             self._file_system.delete(draft._hadoop_path, True)
             raise
@@ -106,6 +113,16 @@ class Location:
                 write(draft)
         return self
 
+    def publish_revocably(self, write: Callable[["Location"], Any]) -> Callable[[], Any]:
+        """Publish what ``write`` puts in a draft, and return a function that removes it again."""
+        with self.publishing() as draft:
+            write(draft)
+        return lambda: self._file_system.delete(self._hadoop_path, True)
+
+    def move_to(self, target: "Location") -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def create_table(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a new Parquet table, and return what is stored."""
         with self.publishing() as draft:

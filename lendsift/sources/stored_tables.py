@@ -1,18 +1,25 @@
-"""Parquet tables that change over time, one published folder per change.
+"""Parquet tables that jobs keep between runs, with one published folder per change.
 
-A change carries a number and is stored at most once, so replaying it after a stop has no effect.
-Each table takes one writer at a time.
+A change carries a name or number and is stored at most once, so replaying it after a stop has no
+effect. Each table takes one writer at a time.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendsift.functions.values import quoted
 from lendsift.sources.locations import Location
 
+# The version before the current one stays for those who are still reading it.
+KEPT_VERSIONS = 2
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -21,35 +28,52 @@ class AppendTable:
     location: Location
     schema: StructType
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def append(self, batch_id: int | str, rows: DataFrame) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
-        return (self.location / f"batch={batch_id}").publish_table(rows.select(self.schema.names))
+        return self.folder(batch_id).publish_table(rows.select(self.schema.names))
+
+    def batch_ids(self) -> list[str]:
+        return _values_of("batch", self.location)
+
+    def folder(self, batch_id: int | str) -> Location:
+        return self.location / f"batch={batch_id}"
 
     def read(self) -> DataFrame:
         if not self.location.exists():
             return _no_rows(self.location.spark, self.schema)
         return self.location.read_table(self.schema).select(self.schema.names)
 
+    def read_batches(self, batch_ids: Iterable[int | str]) -> DataFrame:
+        """Some of the batches; the others aren't even listed."""
+        paths = [self.folder(batch_id).path for batch_id in batch_ids]
+        return self.location.spark.read.schema(self.schema).parquet(*paths)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that is replaced as a whole; the highest ``version=N`` folder is current."""
+    """A table that is replaced as a whole; the highest ``version=N`` folder is current.
+
+    Of the versions that it writes itself, a table keeps the last ``KEPT_VERSIONS``. It never
+    removes what another run has left.
+    """
 
     location: Location
     schema: StructType
+    _removals: deque[Callable] = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def latest_version(self) -> int | None:
-        entries = (name.partition("=") for name in self.location.names())
-        return max((int(number) for key, _, number in entries if key == "version"), default=None)
-
-    def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store a version unless it is there already, and return the version as stored."""
-        return self._folder(version).publish_table(rows.select(self.schema.names))
-
-    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store what ``change`` makes of the current rows as the next version, and return it."""
-        version = self.latest_version()
-        return self.commit(0 if version is None else version + 1, change(self.read()))
+        return max(map(int, _values_of("version", self.location)), default=None)
+
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Store a version, unless the table has come that far already."""
+        latest = self.latest_version()
+        if latest is not None and version <= latest:
+            return
+        writer = rows.select(self.schema.names).write
+        removal = self._folder(version).publish_revocably(lambda draft: writer.parquet(draft.path))
+        self._removals.append(removal)
+        if len(self._removals) > KEPT_VERSIONS:
+            self._removals.popleft()()
 
     def read(self) -> DataFrame:
         version = self.latest_version()
@@ -61,6 +85,44 @@ class VersionedTable:
         return self.location / f"version={version}"
 
 
+def publish_bucketed(location: Location, rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Store ``rows`` in buckets of ``key`` unless an earlier run has, and return what is stored.
+
+    A join on the key then shuffles only its other side.
+    """
+    spark = location.spark
+
+    def write(draft: Location) -> None:
+        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        with _catalog_entry(spark) as name:
+            writer.saveAsTable(name, "parquet", path=draft.qualified_path)
+        (draft / "_buckets.json").write_json(n_buckets)
+
+    n_stored = (location.publish_once(write) / "_buckets.json").read_json()
+    path = location.qualified_path.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({quoted(key)}) INTO {n_stored:d} BUCKETS LOCATION '{path}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, the only way to tell Spark of buckets. Its files stay."""
+    name = f"lendsift_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _values_of(key: str, table: Location) -> list[str]:
+    entries = (name.partition("=") for name in table.names())
+    return [value for name, _, value in entries if name == key]
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(columns).limit(0)

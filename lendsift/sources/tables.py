@@ -1,7 +1,9 @@
 """Inputs of the jobs: Parquet tables or CSV files, read at once or as a stream.
 
-The formats ``parquet`` and ``csv`` hold an input to its declared schema. ``csv-inferred`` takes
-columns and types from the files instead, so the jobs also run on another issuer's forms.
+The declared formats hold an input to its schema: ``parquet``, ``csv`` with a record per line, and
+``csv-multiline``, whose quoted values may span lines at the cost of one task per file. The inferred
+formats take columns and types from the input instead, so the jobs also run on another issuer's
+forms: ``csv-inferred`` from CSV files, and ``lines-inferred`` from a table of their lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,9 @@ from pyspark.sql.types import StructType
 from lendsift import schemas
 from lendsift.sources import csv_files
 
-PARQUET, CSV, INFERRED_CSV = INPUT_FORMATS = ("parquet", "csv", "csv-inferred")
+PARQUET, CSV, MULTILINE_CSV = DECLARED_FORMATS = ("parquet", "csv", "csv-multiline")
+INFERRED_CSV, INFERRED_LINES = INFERRED_FORMATS = ("csv-inferred", "lines-inferred")
+INPUT_FORMATS = DECLARED_FORMATS + INFERRED_FORMATS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,30 +32,32 @@ def read_records(
 ) -> DataFrame:
     """Read a table or CSV files under a declared schema, refusing input that lacks a column."""
     _check_format(input_format)
-    if input_format == INFERRED_CSV:
-        return _read_inferred(spark, path)[0]
-    if input_format == CSV:
-        return csv_files.read_csv(spark, path, schema)
-    return _conform(spark.read.parquet(path), schema)
+    if input_format == PARQUET:
+        return _conform(spark.read.parquet(path), schema)
+    return csv_files.read_csv(spark, path, schema, multiline=input_format == MULTILINE_CSV)
 
 
-def read_extract(spark: SparkSession, path: str, input_format: str = PARQUET) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, input_format: str = PARQUET, needs_status: bool = True
+) -> DataFrame:
     """Read an extract: the loader's, which starts with ``row_id``, or the split job's without."""
     _check_format(input_format)
-    if input_format == INFERRED_CSV:
-        return _read_inferred(spark, path)[0]
-    if input_format == CSV:
-        return csv_files.read_csv(spark, path, _extract_schema(csv_files.read_header(spark, path)))
-    table = spark.read.parquet(path)
-    return _conform(table, _extract_schema(table.columns))
+    optional = {schemas.ROW_ID} if needs_status else {schemas.ROW_ID, schemas.STATUS}
+
+    def schema_for(columns: list[str]) -> StructType:
+        absent = optional.difference(columns)
+        return StructType([field for field in schemas.EXTRACT if field.name not in absent])
+
+    if input_format == PARQUET:
+        table = spark.read.parquet(path)
+        return _conform(table, schema_for(table.columns))
+    return read_records(spark, path, schema_for(csv_files.read_header(spark, path)), input_format)
 
 
 def read_extracts(
     spark: SparkSession, train: str, test: str, input_format: str = PARQUET
 ) -> list[DataFrame]:
     """Read the train and the test extract under one schema."""
-    if input_format == INFERRED_CSV:
-        return _read_inferred(spark, train, test)
     train_rows = read_extract(spark, train, input_format)
     return [train_rows, read_records(spark, test, train_rows.schema, input_format)]
 
@@ -79,14 +85,6 @@ def _conform(table: DataFrame, schema: StructType) -> DataFrame:
     return table if table.schema == schema else table.select(schema.names).to(schema)
 
 
-def _extract_schema(columns: list[str]) -> StructType:
-    return schemas.EXTRACT if schemas.ROW_ID in columns else schemas.JOINED
-
-
-def _read_inferred(spark: SparkSession, *paths: str) -> list[DataFrame]:
-    return csv_files.read_inferred(spark, paths, always_text=[schemas.STATUS])
-
-
-def _check_format(input_format: str, allowed: tuple[str, ...] = INPUT_FORMATS) -> None:
+def _check_format(input_format: str, allowed: tuple[str, ...] = DECLARED_FORMATS) -> None:
     if input_format not in allowed:
         raise ValueError(f"input format must be one of {allowed}, not {input_format!r}")

@@ -8,8 +8,9 @@ counts however late it is.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendsift.schemas import EVENT_ID
 from lendsift.sources.locations import Location
@@ -50,19 +51,49 @@ def run_batches(
         query.stop()
 
 
-def new_events(batch: DataFrame, stored: AppendTable) -> DataFrame:
-    """One row for each ``event_id`` of the batch that the table doesn't hold yet.
+class EventTable:
+    """A table that takes each ``event_id`` once, however late its copies come.
 
-    Copies can come at any time, so streaming state would have to keep every id forever. The
-    table already does, and only its ids in the batch's range are read: ids rise over time, so
-    Parquet statistics skip the older batches.
+    Streaming state would have to keep every id forever. The table already does, and each of its
+    batches records the range of its ids. Ids rise over time, so a new batch is compared with few
+    earlier ones: those in whose range one of its own ids lies.
     """
-    events = batch.dropDuplicates([EVENT_ID])
-    if not stored.location.exists():
-        return events
-    lowest, highest = batch.agg(F.min(EVENT_ID), F.max(EVENT_ID)).first()
-    seen = stored.read().select(EVENT_ID).where(F.col(EVENT_ID).between(lowest, highest))
-    return events.join(seen, EVENT_ID, "left_anti")
+
+    def __init__(self, location: Location, columns: str):
+        self.batches = AppendTable(location, StructType.fromDDL(columns))
+        self._ranges = {name: self._range_of(name) for name in self.batches.batch_ids()}
+
+    def append_new(self, batch_id: int, arrived: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store those of the ``rows`` made from the ``arrived`` events that the table lacks."""
+        events = rows.select(self.batches.schema.names).dropDuplicates([EVENT_ID])
+        if earlier := self._batches_around(arrived.select(EVENT_ID)):
+            events = events.join(self.batches.read_batches(earlier), EVENT_ID, "left_anti")
+        stored = self.batches.append(batch_id, events)
+        self._ranges[str(batch_id)] = self._range_of(batch_id)
+        return stored
+
+    def _range_of(self, batch_id: int | str) -> list[int | None]:
+        def measure() -> list[int | None]:
+            return list(_id_range(self.batches.read_batches([batch_id])))
+
+        return (self.batches.folder(batch_id) / "_event_ids.json").publish_json(measure)
+
+    def _batches_around(self, ids: DataFrame) -> list[str]:
+        ranges = [(name, *ends) for name, ends in self._ranges.items() if None not in ends]
+        lowest, highest = _id_range(ids) if ranges else (None, None)
+        near = [
+            f"if({EVENT_ID} BETWEEN {low:d} AND {high:d}, '{name}', NULL)"
+            for name, low, high in ranges
+            if lowest is not None and low <= highest and lowest <= high
+        ]
+        if not near:
+            return []
+        holders = ids.selectExpr(f"explode(array_compact(array({', '.join(near)})))")
+        return [name for [name] in holders.distinct().collect()]
+
+
+def _id_range(events: DataFrame) -> Row:
+    return events.agg(F.min(EVENT_ID), F.max(EVENT_ID)).first()
 
 
 def add_to_totals(

@@ -8,8 +8,9 @@ from lendsift import schemas
 from lendsift.concurrency import run_together
 from lendsift.operators.csv_lines import accepted_records, account_per_file, rejected_lines
 from lendsift.operators.labels import accepted_statuses, label_of_status
+from lendsift.operators.partitions import shuffle_width
 from lendsift.sources.job_folder import open_job_folder
-from lendsift.sources.stored_tables import AppendTable, VersionedTable
+from lendsift.sources.stored_tables import AppendTable, VersionedTable, publish_bucketed
 from lendsift.sources.tables import read_extract, read_records, stream_table
 from lendsift.streaming.batches import Pace, add_to_totals, run_batches
 
@@ -46,23 +47,23 @@ def run_label_balance(
     """Keep the table ``balance``: joined rows per channel and label. Returns that table.
 
     The accepted statuses and the forms per applicant and channel are stored at the first start
-    and kept for restarts. Reports are counted per applicant too before they meet the forms,
-    which flattens hot applicants.
+    and kept for restarts. The forms lie in buckets of applicants, so no batch shuffles them.
+    Reports are counted per applicant too before they meet the forms, which flattens hot applicants.
     """
     folder = open_job_folder(spark, output, [], job="label balance", stream=credit)
 
     def learn_statuses() -> list[str]:
         return accepted_statuses(read_extract(spark, train))
 
-    forms_per_channel = (
-        read_records(spark, applications, schemas.APPLICATION)
-        .groupBy(schemas.APPLICANT, "code_channel")
-        .agg(F.count("*").alias("n_forms"))
-    )
+    def count_forms() -> DataFrame:
+        key, all_forms = schemas.APPLICANT, read_records(spark, applications, schemas.APPLICATION)
+        counts = all_forms.groupBy(key, "code_channel").agg(F.count("*").alias("n_forms"))
+        return publish_bucketed(folder / "forms_per_channel", counts, key, shuffle_width(spark))
+
     accepted, forms = run_together(
         spark,
         lambda: (folder / "accepted_statuses.json").publish_json(learn_statuses),
-        lambda: (folder / "forms_per_channel").publish_table(forms_per_channel),
+        count_forms,
     )
     columns = StructType.fromDDL("code_channel string, label int, n_rows bigint")
     balance = VersionedTable(folder / "balance", columns)

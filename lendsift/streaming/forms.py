@@ -15,9 +15,9 @@ from lendsift.operators.vectors import assemble
 from lendsift.schemas import EVENT_ID
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.locations import Location
-from lendsift.sources.stored_tables import AppendTable, VersionedTable
+from lendsift.sources.stored_tables import VersionedTable
 from lendsift.sources.tables import read_extract, stream_table
-from lendsift.streaming.batches import Pace, add_to_totals, new_events, run_batches
+from lendsift.streaming.batches import EventTable, Pace, add_to_totals, run_batches
 
 VECTOR_COLUMNS = "event_id bigint, id bigint, features array<double>"
 DECISION_COLUMNS = (
@@ -39,33 +39,33 @@ def run_form_preparation(
     """
     folder = open_job_folder(spark, output, [], job="form preparation", stream=feed)
     codebook = _kept_codebook(folder, train)
-    vectors = AppendTable(folder / "vectors", StructType.fromDDL(VECTOR_COLUMNS))
+    vectors = EventTable(folder / "vectors", VECTOR_COLUMNS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         coded = codebook.fill_unknown(codebook.encode(batch))
-        events = new_events(coded.select(EVENT_ID, schemas.APPLICANT, *ANSWER_FEATURES), vectors)
-        vectors.append(batch_id, assemble(events, ANSWER_FEATURES, unit_l1=True))
+        vectors.append_new(batch_id, batch, assemble(coded, ANSWER_FEATURES, unit_l1=True))
 
     run_batches(_forms(spark, feed, pace), store_batch, folder, pace)
-    return vectors.read()
+    return vectors.batches.read()
 
 
 def run_form_scoring(
     spark: SparkSession, feed: str, train: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append the decision on each form to the table ``decisions``, and return that table."""
+    """Append the decision on each form to the table ``decisions``, and return that table.
+
+    A model without train rows scores no form and isn't saved, so the next start trains again.
+    """
     folder = open_job_folder(spark, output, [], job="form scoring", stream=feed)
-    (folder / "model").publish_once(lambda to: FormModel.fit(read_extract(spark, train)).save(to))
-    model = FormModel.load(folder / "model")
-    decisions = AppendTable(folder / "decisions", StructType.fromDDL(DECISION_COLUMNS))
+    model = _kept_model(folder / "model", train)
+    decisions = EventTable(folder / "decisions", DECISION_COLUMNS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # Scoring the few copies too is cheaper than shuffling whole forms to remove them first.
-        decided = model.decide(batch, allow_unknown_text=True).select(decisions.schema.names)
-        decisions.append(batch_id, new_events(decided, decisions))
+        decisions.append_new(batch_id, batch, model.decide(batch, allow_unknown_text=True))
 
     run_batches(_forms(spark, feed, pace), store_batch, folder, pace)
-    return decisions.read()
+    return decisions.batches.read()
 
 
 def run_category_watch(
@@ -77,7 +77,7 @@ def run_category_watch(
     """
     folder = open_job_folder(spark, output, [], job="category watch", stream=feed)
     codebook = _kept_codebook(folder, train)
-    checked = AppendTable(folder / "checked_events", StructType.fromDDL(CHECKED_EVENT_COLUMNS))
+    checked = EventTable(folder / "checked_events", CHECKED_EVENT_COLUMNS)
     daily_counts = VersionedTable(folder / "daily_counts", StructType.fromDDL(DAILY_COUNT_COLUMNS))
     is_known = [F.when(F.isnotnull(name), F.isnotnull(code_column(name))) for name in TEXT_ANSWERS]
 
@@ -87,7 +87,7 @@ def run_category_watch(
             F.coalesce("submitted_at", "received_at").cast("date").alias("event_day"),
             F.array(*is_known).alias("is_known"),
         )
-        stored = checked.append(batch_id, new_events(events, checked))
+        stored = checked.append_new(batch_id, batch, events)
         add_to_totals(daily_counts, batch_id, _count_per_day(stored), ["event_day", "column_name"])
 
     needed = [EVENT_ID, "submitted_at", "received_at", *TEXT_ANSWERS]
@@ -99,6 +99,15 @@ def _forms(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
     return stream_table(spark, feed, schemas.APPLICATION_FEED, pace.files_per_batch)
 
 
+def _kept_model(saved: Location, train: str) -> FormModel:
+    if not saved.exists():
+        model = FormModel.fit(read_extract(saved.spark, train))
+        if not model.classifier.is_trained:
+            return model
+        saved.publish_once(model.save)
+    return FormModel.load(saved)
+
+
 def _kept_codebook(folder: Location, train: str) -> Codebook:
     def learn(draft: Location) -> None:
         Codebook.fit(read_extract(folder.spark, train), TEXT_ANSWERS).save(draft)

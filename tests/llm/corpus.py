@@ -2,11 +2,12 @@
 
 import os
 import random
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import frame
+from tests.support import frame, write_table
 
 DOCUMENTS = "doc_id bigint, text string"
 PAGES = "page_id bigint, url string, html string"
@@ -65,3 +66,13 @@ def with_extra_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 def tokenizer_path(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
+
+
+def write_corpus(folder: Path, texts: Sequence[str | None] = (*ODD_TEXTS, *ODD_TEXTS[:6])) -> str:
+    """The tables ``documents``, ``labels`` and ``pages`` with these texts, under scattered ids."""
+    ids = [(-7) ** place for place in range(len(texts))]
+    urls = [f"http://m.site.example.net/de/{id_}.html" if id_ > 1 else None for id_ in ids]
+    write_table(folder / "documents.parquet", zip(ids, texts), DOCUMENTS)
+    write_table(folder / "labels.parquet", zip(ids, [0, 1, None]), "doc_id bigint, toxic int")
+    write_table(folder / "pages.parquet", zip(ids, urls, texts), PAGES)
+    return str(folder)

@@ -67,7 +67,8 @@ def test_some_mask_hides_any_bits_within_the_radius(radius):
         masks = covering_masks(radius, fixed)
         free = [1 << bit for bit in range(64) if not fixed & 1 << bit]
         assert all(mask & fixed == fixed != mask for mask in masks)
-        assert all(any(not mask & sum(bits) for mask in masks) for bits in combinations(free, radius))
+        differences = map(sum, combinations(free, radius))
+        assert all(any(not mask & bits for mask in masks) for bits in differences)
 
 
 def test_a_bucket_gives_fewer_links_than_it_has_members():

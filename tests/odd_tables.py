@@ -1,5 +1,7 @@
 """Small tables full of awkward values. All content, the broken lines too, is made up for tests."""
 
+import csv
+import io
 import math
 import random
 from datetime import datetime, timedelta
@@ -41,6 +43,9 @@ SCHEMAS = {
     "test_record": schemas.EXTRACT,
     "application_csv": schemas.CSV_LINES,
     "credit_csv": schemas.CSV_LINES,
+    "train_csv": schemas.CSV_LINES,
+    "test_csv": schemas.CSV_LINES,
+    "pending_record": schemas.EXTRACT[:-1],
     "application_feed": schemas.APPLICATION_FEED,
     "prediction_log": schemas.PREDICTION_LOG,
     "feature_rows": "row_id bigint, id bigint, side string, features array<double>, label int",
@@ -95,9 +100,20 @@ def odd_rows(seed: int = 0) -> dict[str, list]:
             for no in range(150)
         ],
         "embeddings": [(no, draw.spoil([draw.gauss() for _ in range(64)])) for no in range(40)],
+        "pending_record": [{"row_id": no, **row} for no, row in enumerate(test + train)],
+        "train_csv": _as_lines(train),
+        "test_csv": _as_lines(test),
     }
 
 
+def _as_lines(rows: list[dict]) -> list[tuple]:
+    """One file of some of the columns, in which a line feed breaks its record in two."""
+    names = ["occupation", "status", "amt_income", "id", "days_birth", "code_channel"]
+    file = io.StringIO()
+    csv.writer(file).writerows([map(str.upper, names), *(map(row.get, names) for row in rows)])
+    return [(no, "file.csv", no + 1, text) for no, text in enumerate(file.getvalue().splitlines())]
+
+
 class _Draw(random.Random):
     def value(self, type_name: str):
         return self.choice((ODD_VALUES if self.random() < 0.15 else PLAIN_VALUES)[type_name])
@@ -130,6 +146,7 @@ class _Draw(random.Random):
         header = ",".join(schema.names).upper()
         texts += ["", " ", header, header.lower(), "ID", "," * (n - 1), "," * n, "," * (n - 2)]
         texts += [";".join("1" * n), ",".join("x" * n), ",".join('"' * n), *texts[:4]]
+        texts = [header] * 40 + texts
         lines = [(no, f"file_{no % 40}.csv", no // 40 + 1, text) for no, text in enumerate(texts)]
         return [*lines, (len(lines), "header_only.csv", 1, header)]
 

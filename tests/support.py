@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ QUICK = Hyperparameters(max_depth=2, n_boosted_trees=2, n_forest_trees=3, max_it
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01, sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -114,6 +117,23 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[tuple[str, set[str]]]]:
+    """After the block, the list holds the location and the columns of each file scan that ran."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = latest_execution() + 1
+    yield scans
+    for number in range(first, latest_execution() + 1):
+        plan = store.execution(number).get().physicalPlanDescription()
+        found = re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: (.*)", plan)
+        scans += [(location, set(re.findall(r"(\w+):", schema))) for location, schema in found]
+
+
 @contextmanager
 def stopping_at(ending: str) -> Iterator[None]:
     """Expect the job in the block to stop just before the output with this path ending appears."""

@@ -36,7 +36,8 @@ def test_split_then_train_with_other_settings(run, small_tables, tmp_path, repor
 
     sides = {side: tmp_path / "split" / side for side in ("train", "test")}
     model = {"classifier": "mlp", "n_components": 2, "hidden_layers": "4 3", "max_iterations": 2}
-    assert run("approve", **sides, **model, input_format="csv", output=tmp_path / "model") == 0
+    options = {"input_format": "csv-multiline", "output": tmp_path / "model"}
+    assert run("approve", **sides, **model, **options) == 0
     assert reported("approval")[0]["layers"] == [2, 4, 3, 2]
 
 

@@ -10,16 +10,16 @@ from lendsift.plans.cleaning import run_sparse_column_removal, run_vector_valida
 from lendsift.plans.export import run_export
 from lendsift.plans.ingest import run_ingest
 from lendsift.plans.split import run_client_split, run_ordered_split
-from lendsift.plans.upsert import run_upsert
+from lendsift.plans.upsert import read_events_without_id, run_upsert
 from lendsift.queries import history_sql, ingestion_sql
 from lendsift.queries.history import split_by_client
-from lendsift.sources.stored_tables import VersionedTable
 from lendsift.sources.tables import table_path
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     file_times,
     read_rows,
+    recorded_scans,
     run_sql,
     stopping_at,
     write_table,
@@ -61,6 +61,15 @@ def test_rerunning_an_ingest_doubles_no_row(spark, odd_tables, folder):
     assert file_times((folder / "records").path) == written
 
 
+def test_a_correction_of_the_same_size_is_not_answered_with_stale_rows(spark, tmp_path):
+    source, output = tmp_path / "march.csv", str(tmp_path / "out")
+    source.write_text("ID,MONTHS_BALANCE,STATUS\n1,0,0\n")
+    run_ingest(spark, str(source), schemas.CREDIT, output, "csv")
+    source.write_text("ID,MONTHS_BALANCE,STATUS\n1,0,5\n")
+    with pytest.raises(FileExistsError, match="other inputs"):
+        run_ingest(spark, str(source), schemas.CREDIT, output, "csv")
+
+
 def test_export_writes_a_header_in_every_file_and_is_not_overwritten(spark, raw_tables, tmp_path):
     output = tmp_path / "export"
     n_rows = run_export(spark, raw_tables[0], str(output)).count()
@@ -92,11 +101,18 @@ def test_a_stopped_split_is_completed_and_a_finished_one_refused(
         run_ordered_split(spark, *raw_tables, folder.path)
 
 
+def test_the_split_reads_the_whole_history_once(shuffling_spark, raw_tables, folder):
+    with recorded_scans(shuffling_spark) as scans:
+        run_ordered_split(shuffling_spark, *raw_tables, folder.path)
+    assert sum("credit_record" in place and "status" in columns for place, columns in scans) == 1
+    assert sorted(folder.names()) == ["_inputs.json", "_report.json", "test", "train"]
+
+
 def test_split_takes_csv_files_as_it_takes_tables(spark, odd_tables, raw_tables, folder):
     exports = [(folder / name).path for name in ("applications", "credit")]
     for table, export in zip(raw_tables, exports):
         run_export(spark, table, export)
-    split = run_ordered_split(spark, *exports, (folder / "split").path, input_format="csv")
+    split = run_ordered_split(spark, *exports, (folder / "split").path, "csv-multiline")
     assert_matches_sql(stack_sides(split.train, split.test), history_sql.ORDERED_SPLIT, odd_tables)
 
 
@@ -138,16 +154,25 @@ def test_feed_may_be_merged_in_any_order_twice_and_after_a_stop(
         for no, part in enumerate([events[:40], events[40:]])
     )
     output = folder / "out"
-    with stopping_at("applications/version=1"):
+    with stopping_at("originals"):
         run_upsert(spark, raw_tables[0], late, output.path)
     for part in (late, early, early):
         merged = run_upsert(spark, raw_tables[0], part, output.path)
     assert_matches_sql(merged.drop("submitted_at"), ingestion_sql.MERGED_APPLICATIONS, odd_tables)
-    set_aside = VersionedTable(output / "without_id", schemas.APPLICATION_FEED).read()
+    set_aside = read_events_without_id(output)
     expected = {(event["event_id"],) for event in events if event["id"] is None}
     assert_same_rows(set_aside.select("event_id"), expected)
 
 
+def test_a_merge_stores_only_its_feed_and_a_repeated_one_nothing(spark, odd_tables, folder):
+    inputs = [table_path(odd_tables, name) for name in ("application_record", "application_feed")]
+    run_upsert(spark, *inputs, folder.path)
+    written = file_times(folder.path)
+    merged = run_upsert(spark, *inputs, folder.path)
+    assert file_times(folder.path) == written
+    assert (folder / "corrections").read_table().count() == merged.dropna(subset="event_id").count()
+
+
 def test_a_column_is_dropped_only_beyond_forty_percent_missing(spark, folder, tmp_path):
     texts = schemas.text_columns(schemas.ANSWERS)
     full = {name: "x" if name in texts else 1 for name in schemas.ANSWERS.names}

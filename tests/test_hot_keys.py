@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendsift.operators.joins import JOIN_TYPES, SaltedJoin, find_hot_keys, join_on_key
 from lendsift.operators.ordering import first_per_group, number_rows, running_totals
-from lendsift.operators.splitting import split_join_in_order
+from lendsift.operators.splitting import BOUNDARY, PART, split_join_in_order
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
 N_ROWS = 90_000
@@ -86,5 +86,10 @@ def test_the_cut_is_exact_wherever_it_falls(wide_spark, share):
     in_order = sorted(tuples(left.join(right, "k")))
     n_train = round(share * len(in_order))
     assert (split.n_train, split.n_test) == (n_train, len(in_order) - n_train)
-    assert_same_rows(split.train, in_order[:n_train])
-    assert_same_rows(split.test, in_order[n_train:])
+    assert (split.n_left, split.n_right) == (left.count(), 300)
+    train, boundary, test = (
+        split.tagged.where(F.col(PART) == part).drop(PART) for part in ("train", BOUNDARY, "test")
+    )
+    more_train, more_test = split.cut_boundary(boundary)
+    assert_same_rows(train.union(more_train), in_order[:n_train])
+    assert_same_rows(test.union(more_test), in_order[n_train:])

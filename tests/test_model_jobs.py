@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendsift import schemas
 from lendsift.operators.completeness import empty_text_to_null
+from lendsift.operators.models import ExtractModel
 from lendsift.operators.preparation import Layout, Preparation
 from lendsift.operators.splitting import SIDES
 from lendsift.plans.approval import run_approval
@@ -12,11 +13,21 @@ from lendsift.plans.end_to_end import run_end_to_end
 from lendsift.plans.experiment import run_experiment, run_model_selection
 from lendsift.plans.export import run_export
 from lendsift.plans.extracts import prepare_extracts
-from lendsift.plans.scoring import run_prediction, run_training
+from lendsift.plans.refresh import model_in_use, run_refresh
+from lendsift.plans.scoring import run_prediction, run_training, run_training_and_scoring
 from lendsift.queries import preparation_sql
 from lendsift.queries.preparation import prepare_features
 from lendsift.sources.tables import read_extracts, table_path
-from tests.support import QUICK, assert_same_rows, file_times, frame, run_sql, stopping_at
+from tests.support import (
+    QUICK,
+    assert_same_rows,
+    data_dir,
+    file_times,
+    frame,
+    recorded_scans,
+    run_sql,
+    stopping_at,
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,14 +55,14 @@ def test_approval_reports_both_sides_the_model_and_its_error(
 
 def test_csv_extracts_predict_like_tables_whose_empty_text_is_null(spark, extracts, folder):
     for side, path in zip(SIDES, extracts):
-        run_export(spark, path, (folder / "csv" / side).path)
+        run_export(spark, path, (folder / "csv-multiline" / side).path)
         (folder / "parquet" / side).create_table(empty_text_to_null(spark.read.parquet(path)))
 
     def predictions_from(kind):
         paths = [(folder / kind / name).path for name in (*SIDES, "out")]
         return run_approval(spark, *paths, input_format=kind, settings=QUICK).predictions
 
-    assert_same_rows(predictions_from("csv"), predictions_from("parquet"))
+    assert_same_rows(predictions_from("csv-multiline"), predictions_from("parquet"))
 
 
 def test_other_test_rows_do_not_change_a_prediction(spark, extracts, folder):
@@ -66,27 +77,6 @@ def test_other_test_rows_do_not_change_a_prediction(spark, extracts, folder):
     assert_same_rows(crowded.predictions.where("row_id >= 0"), outcome.predictions)
 
 
-def test_forms_of_another_issuer_are_read_under_one_inferred_schema(spark, tmp_path):
-    header = "ID,Yearly Income,OWNS_BOAT,NAME.REGION,DEBT,STATUS\n"
-    for side, debt in (("train", "900"), ("test", "900.5")):
-        lines = (
-            f"{no},{100 * no},{no % 5 == 0},{'NS'[no % 2]},{debt},{no % 2 if no > 10 else 5}\n"
-            for no in range(1, 60)
-        )
-        (tmp_path / f"{side}.csv").write_text(header + "".join(lines))
-    paths = [str(tmp_path / name) for name in ("train.csv", "test.csv", "out")]
-
-    train, test = read_extracts(spark, *paths[:2], "csv-inferred")
-    assert train.dtypes == test.dtypes
-    assert train.schema.simpleString() == (
-        "struct<id:int,yearly_income:int,owns_boat:boolean,name_region:string,debt:double,"
-        "status:string>"
-    )
-    result = run_approval(spark, *paths, input_format="csv-inferred", settings=QUICK)
-    assert result.facts["n_test"] == 59
-    assert result.facts["accuracy"] > 0.95
-
-
 def test_extracts_with_different_columns_are_refused(spark, extracts, folder):
     train, test = read_extracts(spark, *extracts)
     with pytest.raises(ValueError, match="train has the columns"):
@@ -110,7 +100,7 @@ def test_a_stopped_experiment_keeps_its_finished_combinations(spark, extracts, f
     def experiment():
         return run_experiment(spark, *extracts, folder.path, classifiers=["rf"], settings=QUICK)
 
-    with stopping_at("pca-rf.json"):
+    with stopping_at("pca-rf"):
         experiment()
     finished = file_times((folder / "trials").path)
     assert sorted(row.selector for row in experiment().collect()) == ["pca", "slice", "univariate"]
@@ -127,13 +117,83 @@ def test_the_saved_winner_predicts_rows_without_a_status(spark, extracts, folder
     assert standings["accuracy"] == max(standings["accuracies"].values())
 
     test = spark.read.parquet(extracts[1]).join(winner.predictions, schemas.ROW_ID, "left_semi")
-    (folder / "new").create_table(test.withColumn("status", F.lit(None).cast("string")))
+    (folder / "new").create_table(test.drop("status"))
     model, rows, stored = output / "winner" / "model", folder / "new", folder / "predictions"
     predictions = run_prediction(spark, model.path, rows.path, stored.path)
     shown = ["row_id", "score", "prediction"]
     assert_same_rows(predictions.select(shown), winner.predictions.select(shown))
 
 
+def test_a_stopped_selection_trains_no_combination_twice(spark, extracts, folder, reported):
+    def select():
+        options = {"classifiers": ["rf"], "settings": QUICK}
+        return run_model_selection(spark, *extracts, folder.path, **options)
+
+    for stop in ("slice-rf", "winner"):
+        with stopping_at(stop):
+            select()
+    winner = select()
+    assert [trial["selector"] for trial in reported("trial")[3:]] == ["slice"]
+    assert winner.predictions.where("label = prediction").count() == winner.facts["n_correct"]
+
+
+def test_the_experiment_judges_the_model_that_the_main_job_delivers(spark, folder):
+    extracts = [table_path(data_dir("sf0.1"), name) for name in ("train_record", "test_record")]
+    delivered = run_approval(spark, *extracts, (folder / "main").path).facts
+    grid = run_experiment(spark, *extracts, (folder / "grid").path, classifiers=["gbt"])
+    judged = grid.where("selector = 'pca'").first().asDict()
+    assert judged.items() <= delivered.items()
+
+
+def test_pending_csv_rows_are_all_decided_once_after_a_stop(
+    spark, small_tables, extracts, folder, reported
+):
+    run_approval(spark, *extracts, (folder / "job").path, save_model=True, settings=QUICK)
+    pending = run_export(spark, table_path(small_tables, "pending_record"), (folder / "csv").path)
+    paths = [(folder / name).path for name in ("job/result/model", "csv", "out")]
+    with stopping_at("_report.json"):
+        run_prediction(spark, *paths, "csv-multiline")
+    decisions = run_prediction(spark, *paths, "csv-multiline")
+    assert_same_rows(decisions.select(pending.columns), pending)
+    n_scored = decisions.dropna(subset="prediction").count()
+    assert reported("prediction") == [
+        {"n_scored": n_scored, "n_unscored": pending.count() - n_scored}
+    ]
+
+
+def test_scoring_resumes_with_the_model_that_was_saved(spark, small_tables, extracts, folder):
+    inputs = [extracts[0], table_path(small_tables, "application_record"), folder.path]
+    with stopping_at("decisions"):
+        run_training_and_scoring(spark, *inputs, settings=QUICK)
+    saved = file_times((folder / "model").path)
+    first, again = (run_training_and_scoring(spark, *inputs, settings=QUICK) for _ in range(2))
+    assert_same_rows(first, again)
+    assert first.count() == spark.read.parquet(inputs[1]).count()
+    assert file_times((folder / "model").path) == saved
+
+
+@pytest.mark.parametrize("winner", ["old", "new"])
+def test_a_refresh_changes_models_only_for_a_whole_and_better_one(
+    spark, small_tables, empty_tables, folder, winner
+):
+    older, newer = (small_tables, empty_tables)[:: 1 if winner == "old" else -1]
+    inputs = [table_path(older, "train_record")]
+    inputs += [table_path(newer, name) for name in ("application_record", "credit_record")]
+    with stopping_at("models/new"):
+        run_refresh(spark, *inputs, folder.path, settings=QUICK)
+    assert ExtractModel.load(model_in_use(folder)).classifier.is_trained == (winner == "old")
+    standings = run_refresh(spark, *inputs, folder.path, settings=QUICK)
+    assert [each["model_name"] for each in standings if each["in_use"]] == [winner]
+    assert model_in_use(folder) == folder / "models" / winner
+
+
+def test_the_chain_parses_each_csv_folder_once(spark, small_tables, folder):
+    deliveries = [table_path(small_tables, name) for name in ("application_csv", "credit_csv")]
+    with recorded_scans(spark) as scans:
+        run_end_to_end(spark, *deliveries, folder.path, settings=QUICK)
+    assert [sum(f"/split/{side}" in place for place, _ in scans) for side in SIDES] == [1, 1]
+
+
 def test_a_saved_model_is_not_overwritten(spark, extracts, folder):
     run_training(spark, extracts[0], (folder / "model").path, "rf", settings=QUICK)
     with pytest.raises(FileExistsError):

@@ -2,16 +2,29 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from lendsift import schemas
 from lendsift.operators.models import NUMERIC_ANSWERS, TEXT_ANSWERS
-from lendsift.queries import approval, classification, ingestion_sql, preparation, streams
+from lendsift.queries import (
+    approval,
+    classification,
+    history_sql,
+    ingestion_sql,
+    preparation,
+    preparation_sql,
+    streams,
+    vectors,
+)
 from tests.support import area_under_roc, assert_same_rows, read_rows, run_all, run_sql
 
 MODEL_QUERIES = [
     approval.experiment_grid,
     approval.best_combination,
+    approval.predict_with_best_combination,
+    approval.refresh_saved_model,
+    approval.approval_from_inferred_csv,
     classification.cross_validate_by_client,
     approval.files_to_model,
     approval.approval_pca_gbt,
@@ -107,7 +120,23 @@ def test_best_combination_is_the_winner_of_the_experiment(result_of, reduced_tes
     assert first.accuracy >= baseline(predictions.label) + 0.02
 
 
-def test_chain_from_files_accounts_for_every_stage(result_of, sample_tables):
+def prepared_split(folder, forms, reports, train=None):
+    """The prepared rows of both sides of the ordered split, by SQL; ``train`` replaces one."""
+    folder.mkdir()
+    pq.write_table(forms, folder / "application_record.parquet")
+    pq.write_table(reports, folder / "credit_record.parquet")
+    in_order = f"{history_sql.ORDERED_SPLIT} ORDER BY ALL"
+    split = f"SELECT row_number() OVER () AS row_id, * FROM ({in_order})"
+    for side in ("train", "test"):
+        rows = run_sql(f"SELECT * EXCLUDE side FROM ({split}) WHERE side = '{side}'", folder)
+        pq.write_table(rows, folder / f"{side}_record.parquet")
+    if train is not None:
+        pq.write_table(train, folder / "train_record.parquet")
+    prepared = run_sql(preparation_sql.PREPARED_FEATURES, folder).to_pandas()
+    return prepared.query("side == 'train'"), prepared.query("side == 'test'")
+
+
+def test_chain_from_files_accounts_for_every_stage(result_of, sample_tables, tmp_path):
     [chain] = result_of(approval.files_to_model).itertuples()
     forms, reports, rejected = (
         run_sql(sql, sample_tables)
@@ -120,11 +149,88 @@ def test_chain_from_files_accounts_for_every_stage(result_of, sample_tables):
     joined = forms.select(["id"]).join(reports.select(["id"]), "id", join_type="inner")
     counts = [chain.n_applications, chain.n_credit, chain.n_rejected, chain.n_joined]
     assert counts == [len(forms), len(reports), len(rejected), len(joined)]
-    assert 0.5 * len(joined) < chain.n_train <= 0.8 * len(joined)
+    train, test = prepared_split(tmp_path / "tables", forms, reports)
+    counts = [chain.n_train, chain.n_test, chain.n_test_accepted]
+    assert counts == [len(train), len(test), test.label.sum()]
     assert chain.test_error == pytest.approx(1 - chain.n_correct / chain.n_test)
     assert chain.n_correct > max(chain.n_test_accepted, chain.n_test - chain.n_test_accepted)
 
 
+def test_a_refresh_judges_both_models_on_the_rows_that_both_keep(
+    result_of, sample_tables, tmp_path
+):
+    older, *newer = (
+        pq.read_table(f"{sample_tables}/{name}_record.parquet")
+        for name in ("train", "application", "credit")
+    )
+    sides = [
+        prepared_split(tmp_path / "old", *newer, train=older),
+        prepared_split(tmp_path / "new", *newer),
+    ]
+    (_, kept_by_old), (_, kept_by_new) = sides
+    labels = kept_by_new.label[kept_by_new.row_id.isin(kept_by_old.row_id)]
+    old, new = standings = list(result_of(approval.refresh_saved_model).itertuples())
+    for model, (train, test) in zip(standings, sides):
+        counts = model.n_train, model.n_test, model.n_judged, model.n_judged_accepted
+        assert counts == (len(train), len(test), len(labels), labels.sum())
+        assert model.accuracy == model.n_correct / len(labels) > baseline(labels)
+    assert (old.model_name, new.model_name) == ("old", "new")
+    assert (not old.in_use) == new.in_use == (new.n_correct > old.n_correct)
+
+
+def test_the_winner_decides_every_pending_row_or_names_what_blocks_it(result_of, sample_tables):
+    decisions = result_of(approval.predict_with_best_combination)
+    blocked_by = decisions.blocked_by.astype(object).where(~decisions.scored, None)
+    expected = run_sql(preparation_sql.BLOCKED_PENDING_ROWS, sample_tables)
+    assert_same_rows(zip(decisions.row_id, blocked_by), expected)
+    standing = ["selector", "classifier", "accuracy"]
+    best = result_of(approval.best_combination)
+    assert_same_rows(*(rows[standing].drop_duplicates().values for rows in (decisions, best)))
+    assert decisions[~decisions.scored][["reduced", "score", "prediction"]].isna().all(axis=None)
+    scored = decisions[decisions.scored]
+    assert_scores_decide(scored)
+    assert scored.groupby(scored.reduced.map(tuple)).score.nunique().max() == 1
+    pending = pd.DataFrame(read_rows(sample_tables, "pending_record"))
+    assert income_gap(scored.merge(pending, on="row_id")) >= 0.15
+
+
+def test_files_of_unknown_columns_are_predicted_well(result_of):
+    predictions = result_of(approval.approval_from_inferred_csv)
+    assert predictions.line_id.is_unique
+    assert_scores_decide(predictions)
+    assert area_under_roc(predictions.label, predictions.score) >= 0.7
+    assert accuracy(predictions) > baseline(predictions.label)
+
+
+@pytest.mark.parametrize(
+    ("query", "size"),
+    [
+        (classification.gbt_classify, {"n_trees": 10}),
+        (classification.random_forest_classify, {"n_trees": 20}),
+        (classification.mlp_classify, {"layers": [12, 5, 5, 2]}),
+    ],
+)
+def test_a_classifier_reports_its_size_and_measures(spark, small_tables, reported, query, size):
+    predictions = query(spark, small_tables).toArrow().to_pandas()
+    [facts], [confusion] = reported("classification"), reported("confusion matrix")
+    cells = pd.crosstab(predictions.label, predictions.prediction).values
+    assert confusion["actual_by_predicted"] == cells.tolist()
+    assert {**size, "n_features": 12, "n_classes": 2}.items() <= facts.items()
+    assert facts["accuracy"] == pytest.approx(accuracy(predictions)) == 1 - facts["test_error"]
+    f1 = 2 * cells.diagonal() / (cells.sum(axis=0) + cells.sum(axis=1))
+    assert facts["weighted_f1"] == pytest.approx(np.average(f1, weights=cells.sum(axis=1)))
+
+
+def test_vector_steps_report_what_they_chose(spark, sample_tables, reported):
+    preparation.assemble_numeric_features(spark, sample_tables)
+    vectors.index_vector_categories(spark, sample_tables)
+    [features], [categories] = reported("numeric features"), reported("categorical positions")
+    assert features["feature_names"] == [*NUMERIC_ANSWERS, "months_balance"]
+    assert features["left_out"] == ["row_id", "id", *TEXT_ANSWERS, "status"]
+    expected = {"6": [0, 1], "7": [1], "8": [0, -1], "9": [1, 2]}
+    assert categories["values_in_number_order"] == expected
+
+
 def test_saved_model_decides_exactly_the_forms_with_known_answers(tables, sample_tables):
     stored = tables[approval.score_with_saved_model].result()
     checks = [f"isfinite({name}::DOUBLE)" for name in NUMERIC_ANSWERS]
@@ -223,7 +329,25 @@ def test_cross_validation_holds_out_whole_applicants(result_of, examples):
 
 
 @pytest.mark.parametrize("awkward", ["odd_tables", "empty_tables"])
-def test_awkward_tables_give_the_same_columns(spark, tables, request, awkward):
-    for query, result in run_all(spark, MODEL_QUERIES, request.getfixturevalue(awkward)).items():
-        usual, found = tables[query].result().schema, result.result().schema
-        assert (found.names, found.types) == (usual.names, usual.types), query.__name__
+def test_awkward_tables_give_the_same_columns_and_the_right_rows(spark, tables, request, awkward):
+    folder = request.getfixturevalue(awkward)
+    found = {query: done.result() for query, done in run_all(spark, MODEL_QUERIES, folder).items()}
+    for query, result in found.items():
+        usual, schema = tables[query].result().schema, result.schema
+        assert (schema.names, schema.types) == (usual.names, usual.types), query.__name__
+        if "score" in schema.names:
+            assert_scores_decide(result.select(["score", "prediction"]).to_pandas().dropna())
+
+    test = f"SELECT row_id, label FROM ({preparation_sql.PREPARED_FEATURES}) WHERE side = 'test'"
+    expected_rows = {
+        approval.approval_pca_gbt: test,
+        approval.approval_pca_mlp: test,
+        approval.best_combination: test,
+        approval.experiment_grid: f"SELECT (SELECT count(*) FROM ({test})) n_test FROM range(9)",
+        approval.predict_with_best_combination: preparation_sql.BLOCKED_PENDING_ROWS,
+        approval.score_with_saved_model: "FROM application_record",
+        streams.stream_score_applications: "SELECT DISTINCT event_id FROM application_feed",
+    }
+    for query, sql in expected_rows.items():
+        expected = run_sql(sql, folder)
+        assert_same_rows(found[query].select(expected.column_names), expected)

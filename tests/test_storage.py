@@ -11,7 +11,7 @@ from lendsift.sources.csv_files import read_back, read_csv, write_csv
 from lendsift.sources.job_folder import open_job_folder
 from lendsift.sources.stored_tables import AppendTable, VersionedTable
 from lendsift.sources.tables import read_records
-from lendsift.sources.workspace import materialize, shared_folder
+from lendsift.sources.workspace import materialize, scratch_space, shared_folder
 from tests.odd_tables import ODD_VALUES
 from tests.support import assert_same_rows, frame, tuples
 
@@ -63,19 +63,36 @@ def test_any_text_survives_csv_in_the_first_and_the_last_column(spark, folder):
     assert_same_rows(read_back(spark, path, rows.schema), records)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('say "hi", twice', True), ('"two"\nlines', False)])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
-    spark, folder, monkeypatch, text, is_split
-):
-    monkeypatch.setattr("lendsift.sources.csv_files.MAX_BYTES_READ_WHOLE", 1000)
+def read_in_blocks(spark, file, content, block_bytes, multiline=False):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    records = [(no, text if no % 150 == 149 else "plain") for no in range(500)]
-    rows, path = frame(session, records, "id int, text string"), (folder / "csv").path
-    write_csv(rows.coalesce(1), path)
-    found = read_csv(session, path, rows.schema)
-    assert_same_rows(found, records)
-    assert (found.rdd.getNumPartitions() > 1) == is_split
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    file.write_bytes(f"ID,MONTHS_BALANCE,STATUS\n{content}".encode())
+    return read_csv(session, str(file), schemas.CREDIT, multiline)
+
+
+@pytest.mark.parametrize("block_bytes", [100, 1 << 27])
+def test_line_ends_and_blank_lines_mean_the_same_at_any_size(spark, tmp_path, block_bytes):
+    content = '1,0,P\r\n\n   \n2,0,"a,""b"\n3,0,P\r' * 20
+    found = read_in_blocks(spark, tmp_path / "credit.csv", content, block_bytes)
+    assert_same_rows(found, [(1, 0, "P"), (2, 0, 'a,"b'), (3, 0, "P")] * 20)
+    assert (found.rdd.getNumPartitions() > 1) == (block_bytes == 100)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("block_bytes", [100, 1 << 27])
+def test_a_second_header_stops_the_job_at_any_size(spark, tmp_path, block_bytes, multiline):
+    content = "1,0,P\n" * 50 + "ID,MONTHS_BALANCE,STATUS\n2,0,P\n"
+    with pytest.raises(Exception, match="credit.csv"):
+        read_in_blocks(spark, tmp_path / "credit.csv", content, block_bytes, multiline).collect()
+
+
+@pytest.mark.parametrize("block_bytes", [100, 1 << 27])
+def test_a_value_spans_lines_only_if_that_is_asked_for(spark, tmp_path, block_bytes):
+    file, content = tmp_path / "credit.csv", '1,0,"two\nlines"\n' * 30
+    found = read_in_blocks(spark, file, content, block_bytes, multiline=True)
+    assert_same_rows(found, [(1, 0, "two\nlines")] * 30)
+    with pytest.raises(Exception, match="credit.csv"):
+        read_in_blocks(spark, file, content, block_bytes).collect()
 
 
 # Both files are broken on purpose, and made up for the test.
@@ -95,6 +112,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     )
 
 
+def test_scratch_tables_go_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(KeyError), scratch_space(spark) as scratch:
+        assert scratch.store(spark.range(3), "numbers").count() == 3
+        raise KeyError
+    assert not scratch.folder.exists()
+
+
+def test_a_table_removes_no_version_of_another_run(spark, folder):
+    for versions in ([0, 1], [2, 3, 4]):
+        table = VersionedTable(folder, StructType.fromDDL("id bigint"))
+        for version in versions:
+            table.commit(version, spark.range(1))
+    assert sorted(folder.names()) == [f"version={number}" for number in (0, 1, 3, 4)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
