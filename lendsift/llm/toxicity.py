@@ -54,15 +54,17 @@ class ToxicitySettings:
 
     The fit uses at most ``max_examples`` labelled documents, chosen by a hash of their ids. Its
     candidate terms are the ``max_terms`` most telling of those that ``min_toxic_docs`` toxic
-    documents have, and have ``min_lift`` times as often as clean ones. ``sparsity`` is the L1
-    penalty, and ``pairing`` that on the squared change of a sentence's logit, both counted in
-    documents. With a ``pairing`` of zero the model is a plain classifier.
+    documents have, and have ``min_lift`` times as often as clean ones. They need so much evidence
+    that random labels would give at most ``chance_terms`` candidates on average. ``sparsity`` is
+    the L1 penalty, and ``pairing`` that on the squared change of a sentence's logit, both counted
+    in documents. With a ``pairing`` of zero the model is a plain classifier.
     """
 
     max_examples: int = 100_000
     max_terms: int = 8192
     min_toxic_docs: int = 2
     min_lift: float = 2.0
+    chance_terms: float = 1.0
     sparsity: float = 1.0
     pairing: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -88,7 +90,8 @@ class ToxicityModel:
         with scratch_space(docs.sparkSession) as scratch:
             sample = scratch.store(_labelled_sample(docs, labels, settings.max_examples), "sample")
             n_docs, n_toxic = sample.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-            vocabulary = _telling_terms(sample, n_toxic, n_docs - n_toxic, settings)
+            counts = scratch.store(_term_counts(sample, settings.min_toxic_docs), "terms")
+            vocabulary = _telling_terms(counts, (n_toxic + 0.5) / (n_docs + 1), settings)
             examples = _distinct_examples(sample, vocabulary, settings.identity_terms).toArrow()
         if not n_toxic:
             logger.warning("no toxic example to learn from; the model will reject nothing")
@@ -190,21 +193,34 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([labels, terms, n_docs], [LABEL, "term", "n_docs"])
 
 
-def _telling_terms(
-    sample: DataFrame, n_toxic: int, n_clean: int, settings: ToxicitySettings
-) -> list[str]:
-    """The candidate terms, by falling chi-squared statistic."""
+def _term_counts(sample: DataFrame, min_docs: int) -> DataFrame:
+    """The terms that ``min_docs`` documents have, with the counts ``in_toxic`` and ``in_all``."""
     columns = f"{LABEL} long, term string, n_docs long"
     counts = in_small_batches(sample).mapInArrow(_count_terms, columns)
     totals = counts.groupBy("term").agg(
         F.sum(F.col("n_docs") * F.col(LABEL)).alias("in_toxic"), F.sum("n_docs").alias("in_all")
     )
+    return totals.where(F.col("in_all") >= min_docs)
+
+
+def _telling_terms(counts: DataFrame, toxic_share: float, settings: ToxicitySettings) -> list[str]:
+    """The candidate terms, by falling evidence that toxic documents favour them.
+
+    The evidence is a log-likelihood ratio, which luck reaches with a probability of at most
+    ``exp(-evidence)``. Lucky terms must stay out, since a long clean text has many of them.
+    """
     in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
-    toxic_rate, clean_rate = in_toxic / max(n_toxic, 1), (in_all - in_toxic) / max(n_clean, 1)
-    strength = (toxic_rate - clean_rate) ** 2 / (in_all * (n_toxic + n_clean + 1 - in_all))
-    candidates = totals.where(in_toxic >= settings.min_toxic_docs)
-    candidates = candidates.where(toxic_rate >= settings.min_lift * clean_rate)
-    strongest = candidates.orderBy(strength.desc(), F.length("term"), "term")
+    in_clean = in_all - in_toxic
+    evidence = sum(
+        F.when(found > 0, found * F.log(found / (in_all * share))).otherwise(0.0)
+        for found, share in ((in_toxic, toxic_share), (in_clean, 1 - toxic_share))
+    )
+    candidates = counts.where(
+        (in_toxic >= settings.min_toxic_docs)
+        & (in_toxic / toxic_share >= settings.min_lift * in_clean / (1 - toxic_share))
+        & (F.exp(-evidence) * counts.count() <= settings.chance_terms)
+    )
+    strongest = candidates.orderBy(evidence.desc(), F.length("term"), "term")
     return [row.term for row in strongest.limit(settings.max_terms).collect()]
 
 

@@ -64,6 +64,10 @@ def test_an_unseen_inflection_at_the_end_of_a_long_text_is_found(spark, model):
     assert harmless < THRESHOLD < toxic
 
 
+def test_labels_that_the_texts_do_not_explain_teach_no_term(spark):
+    assert not fit(spark, [(prose(60, seed), int(seed % 8 == 0)) for seed in range(400)]).weights
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     docs = with_extra_columns(documents(spark, [*ODD_ROWS, (-1, "oaf")]), "score", "toxic")
     assert all(0 < score < 1 for (score,) in tuples(model.score(docs).select("score")))
