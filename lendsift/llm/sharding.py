@@ -99,9 +99,16 @@ def _measure(keys: DataFrame, splitters: Sequence[str]) -> list[Row]:
 
 
 def _even_ranges(keys: DataFrame, n_shards: int) -> list[Row]:
-    """Start from one range of all keys, and subdivide until only single keys are overfull."""
-    ranges = _measure(keys, [])
-    total = sum(each.size for each in ranges)
+    """Subdivide one range of all keys; again, if huge texts leave too few ranges for the shards."""
+    ranges, n_before = _measure(keys, []), 0
+    while n_before < len(ranges) <= n_shards:
+        ranges, n_before = _subdivided(keys, ranges, n_shards), len(ranges)
+    return ranges
+
+
+def _subdivided(keys: DataFrame, ranges: list[Row], n_shards: int) -> list[Row]:
+    """Cut the ranges of several keys into equal shares, until only single keys are overfull."""
+    total = sum(each.size for each in ranges if each.low != each.high)
     share = total / min(max(RANGES_PER_SHARD * n_shards, total // RANGE_BYTES), MAX_RANGES)
     while overfull := [
         number
