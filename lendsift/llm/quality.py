@@ -60,7 +60,7 @@ RULES = (
     Rule("word_length", "word_chars", per="n_words", at_least=3, at_most=10, min_words=50),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),
     Rule("capitals", "n_capitals", per="word_chars", at_most=0.5),
-    Rule("echoes", "n_echo_words", per="n_words", at_most=0.5),
+    Rule("echoes", "n_echo_words", per="n_words", at_most=0.45),
     Rule("stop_words", "n_stop_words", per="n_words", at_least=0.02, min_words=50),
     Rule("duplicate_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),

@@ -56,6 +56,11 @@ def test_each_kind_of_junk_fails_just_its_rule_and_prose_none(spark):
     assert found == [[name] for name in JUNK] + [["too_short"]] * 2 + [[]] * len(clean)
 
 
+def test_a_text_that_says_every_word_twice_is_an_echo(spark):
+    doubled = " ".join(f"{word} {word}" for word in list(dict.fromkeys(WORDS))[:8])
+    assert failed_rules(spark, [doubled]) == [["echoes"]]
+
+
 def test_a_value_on_its_bound_passes(spark):
     rules = [Rule("dense", "n_symbols", per="n_words", at_most=0.2)]
     assert failed_rules(spark, ["a b c d #", "a b c #", ""], rules=rules) == [[], ["dense"], []]
