@@ -120,7 +120,7 @@ def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A row per chunk; ``seen`` if its batch alone shows that it came before."""
-    for batch in batches:
+    for batch in map(_distinct_documents, batches):
         digests, starts, ends, counts = [], [], [], []
         for text in batch.column(TEXT).to_pylist():
             bounds = chunk_bounds(text, window)
@@ -140,6 +140,13 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield pa.record_batch([digest, ordinal, text_hash, start, size, seen], names)
 
 
+def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per document, since the chunks of a row's repeats would all meet in one task."""
+    keys = zip(*(batch[name].to_pylist() for name in DOCUMENT_KEY))
+    rows = {key: row for row, key in enumerate(keys)}
+    return batch.take(pa.array(rows.values(), pa.int64()))
+
+
 def _is_after_first(digest: np.ndarray, *place: np.ndarray) -> np.ndarray:
     """Whether each chunk's digest also occurs at a smaller ``place``."""
     order = np.lexsort(place[::-1])

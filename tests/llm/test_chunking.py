@@ -98,6 +98,12 @@ def test_a_batch_sends_one_row_of_a_common_chunk_to_its_digest():
     assert {row["ordinal"] for row in chunks.to_pylist() if not row["seen"]} == {1}
 
 
+def test_a_batch_sends_the_chunks_of_a_repeated_row_once():
+    columns = {"ordinal": [1] * 50, "text_hash": [0] * 50, "text": [PASSAGE.encode()] * 50}
+    (chunks,) = chunking._chunk_batches(iter([pa.record_batch(columns)]), WINDOW)
+    assert chunks["start"].to_pylist() == chunking.chunk_bounds(PASSAGE.encode())[:-1]
+
+
 def test_odd_rows_and_clashing_columns_all_stay(spark):
     names = "_document", "_spans", "removed_spans", "digest", "start", "ordinal"
     docs = with_extra_columns(documents(spark, ODD_ROWS), *names)
