@@ -7,6 +7,7 @@ import tokenizers
 import corpus_pipeline
 from lendsift.llm.queries import TOKENIZER_FILE
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path, with_extra_columns
+from tests.llm.test_chunking import deduplicate_in_order
 from tests.support import assert_same_rows, tuples, write_table
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -44,7 +45,8 @@ def test_every_stage_takes_effect_on_the_packed_tokens(spark, tables):
     assert ids_of.keys() == {number for number in range(40) if number % 5} | {1002, 1005, 1006}
     whole = {doc_id: [*library.encode(PLANTED[doc_id]).ids, 1] for doc_id in (1002, 1005, 1006)}
     assert (ids_of[1002], ids_of[1005]) == (whole[1002], whole[1005])
-    assert ids_of[1006] == whole[1006][-len(ids_of[1006]) :]
+    _, shortened = deduplicate_in_order([PLANTED[1005], PLANTED[1006]])
+    assert ids_of[1006] == [*library.encode(shortened).ids, 1]
     assert len(ids_of[1006]) < 0.5 * len(whole[1006])
 
 
