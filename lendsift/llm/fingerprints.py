@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendsift.llm.columns import TEXT, let, text_or_empty, unused_name
+from lendsift.llm.columns import TEXT, text_or_empty, unused_name
 from lendsift.llm.tasks import in_small_batches
 
 FINGERPRINT = "fingerprint"
@@ -54,12 +54,10 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
     The smallest hashes of the union are a uniform sample of it, and each fingerprint tells
     exactly which of those its text holds.
     """
-
-    def share_in_both(sample: Column) -> Column:
-        in_both = F.array_intersect(sample, F.array_intersect(first, second))
-        return F.when(F.size(sample) == 0, 1.0).otherwise(F.size(in_both) / F.size(sample))
-
-    return let(F.slice(F.sort_array(F.array_union(first, second)), 1, size), share_in_both)
+    # Without a lambda, Spark compiles these set operations for unboxed integers.
+    sample = F.slice(F.sort_array(F.array_union(first, second)), 1, size)
+    n_in_one = F.size(F.array_except(sample, F.array_intersect(first, second)))
+    return 1 - n_in_one / F.greatest(F.size(sample), F.lit(1))
 
 
 def as_hex(fingerprint: Column | str) -> Column:
@@ -68,30 +66,38 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary: each phrase is the shortest next stretch that isn't in it yet."""
-    dictionary, phrase = set(), ""
+def phrase_lengths(text: str) -> list[int]:
+    """The LZ78 parse: each phrase is the shortest next stretch that isn't in the dictionary yet."""
+    dictionary = node = {}
+    lengths, length = [], 1
     for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
+        if character in node:
+            node = node[character]
+            length += 1
+        else:
+            node[character] = {}
+            lengths.append(length)
+            node, length = dictionary, 1
+    return lengths
 
 
 def signature(text: str, size: int) -> np.ndarray:
     """The ``size`` smallest hashes of the text's phrases, ascending."""
-    ascending = np.sort(_phrase_hashes(list(phrases(text))))
-    return ascending[np.diff(ascending, prepend=-1) > 0][:size].copy()
+    ascending = np.sort(_phrase_hashes(text))
+    is_new = np.ones(len(ascending), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    return ascending[is_new][:size].copy()
 
 
-def _phrase_hashes(dictionary: list[str]) -> np.ndarray:
+def _phrase_hashes(text: str) -> np.ndarray:
     """31-bit hashes of all phrases at once: sums of characters, each mixed with its place."""
-    lengths = np.fromiter(map(len, dictionary), np.int64, len(dictionary))
-    starts = np.cumsum(lengths) - lengths
-    characters = np.frombuffer("".join(dictionary).encode("utf-32-le"), "<u4")
-    places = np.arange(1, len(characters) + 1) - np.repeat(starts, lengths)
+    lengths = np.fromiter(phrase_lengths(text), np.int64)
+    starts = lengths.cumsum() - lengths
+    own_starts = starts.repeat(lengths)
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")[: len(own_starts)]
+    places = np.arange(1, len(characters) + 1) - own_starts
     mixed = (places << 32 | characters).view(np.uint64)
     for shift, multiplier in _MIXING_STEPS:
-        mixed = (mixed ^ mixed >> shift) * multiplier
+        mixed ^= mixed >> shift
+        mixed *= multiplier
     return (np.add.reduceat(mixed, starts) >> 33).astype(np.int32)

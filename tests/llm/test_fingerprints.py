@@ -1,11 +1,29 @@
+from itertools import accumulate, pairwise
+
 import pytest
+from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
-from lendsift.llm.fingerprints import add_fingerprints, as_hex, likeness, phrases, signature
+from lendsift.llm.fingerprints import add_fingerprints, as_hex, likeness, phrase_lengths, signature
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_extra_columns
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
 
+def phrases(text):
+    bounds = accumulate(phrase_lengths(text), initial=0)
+    return {text[start:end] for start, end in pairwise(bounds)}
+
+
+def plain_phrases(text):
+    dictionary, phrase = set(), ""
+    for character in text:
+        phrase += character
+        if phrase not in dictionary:
+            dictionary.add(phrase)
+            phrase = ""
+    return dictionary
+
+
 def exact_likeness(first, second):
     return len(phrases(first) & phrases(second)) / len(phrases(first) | phrases(second))
 
@@ -19,6 +37,12 @@ def test_each_phrase_extends_an_earlier_one_by_a_character():
     assert phrases("abbababbbaab") == {"a", "b", "ba", "bab", "bb", "aa"}
 
 
+@given(strategies.text("ab é😀\0", max_size=200))
+def test_the_trie_finds_the_phrases_of_a_plain_dictionary_and_hashes_them_apart(text):
+    assert phrases(text) == plain_phrases(text)
+    assert len(signature(text, 256)) == len(plain_phrases(text))
+
+
 def test_short_texts_are_compared_exactly(spark):
     pairs = [(prose(40, seed), prose(25, seed) + prose(15, seed + 1)) for seed in range(10)]
     assert estimates(spark, pairs) == pytest.approx([exact_likeness(*pair) for pair in pairs])
