@@ -172,19 +172,29 @@ def test_scoring_resumes_with_the_model_that_was_saved(spark, small_tables, extr
     assert file_times((folder / "model").path) == saved
 
 
+def with_opposite_labels(extract):
+    """The extract with its two commonest statuses on just the rows that had another."""
+    common, rare = (F.lit(list(names))[F.col("row_id") % len(names)] for names in ("P0", "12345N"))
+    was_common = F.col("status").isin("P", "0")
+    return extract.withColumn("status", F.when(was_common, rare).otherwise(common))
+
+
 @pytest.mark.parametrize("winner", ["old", "new"])
 def test_a_refresh_changes_models_only_for_a_whole_and_better_one(
     spark, small_tables, empty_tables, folder, winner
 ):
-    older, newer = (small_tables, empty_tables)[:: 1 if winner == "old" else -1]
-    inputs = [table_path(older, "train_record")]
-    inputs += [table_path(newer, name) for name in ("application_record", "credit_record")]
+    train, newer, output = table_path(small_tables, "train_record"), empty_tables, folder / "out"
+    if winner == "new":
+        (folder / "misleading").create_table(with_opposite_labels(spark.read.parquet(train)))
+        train, newer = (folder / "misleading").path, small_tables
+    inputs = [train, *(table_path(newer, name) for name in ("application_record", "credit_record"))]
     with stopping_at("models/new"):
-        run_refresh(spark, *inputs, folder.path, settings=QUICK)
-    assert ExtractModel.load(model_in_use(folder)).classifier.is_trained == (winner == "old")
-    standings = run_refresh(spark, *inputs, folder.path, settings=QUICK)
+        run_refresh(spark, *inputs, output.path, settings=QUICK)
+    assert model_in_use(output) == output / "models" / "old"
+    assert ExtractModel.load(model_in_use(output)).classifier.is_trained
+    standings = run_refresh(spark, *inputs, output.path, settings=QUICK)
     assert [each["model_name"] for each in standings if each["in_use"]] == [winner]
-    assert model_in_use(folder) == folder / "models" / winner
+    assert model_in_use(output) == output / "models" / winner
 
 
 def test_the_chain_parses_each_csv_folder_once(spark, small_tables, folder):
