@@ -52,8 +52,9 @@ def remove_repeated_passages(
 
     A chunk comes first in the document with the smallest ``doc_id``, and stays there. Null ids
     come last, and a hash of the text breaks ties. Shorter repeats, such as common phrases and
-    single lines, stay everywhere. ``spans_column`` lists each cut's ``start`` and ``end`` in the
-    UTF-8 bytes of the original, and the ``n_chars`` of a shortened text is updated if it is there.
+    single lines, stay everywhere. What a text repeats of itself counts too, be it one word over
+    and over. ``spans_column`` lists each cut's ``start`` and ``end`` in the UTF-8 bytes of the
+    original, and the ``n_chars`` of a shortened text is updated if it is there.
 
     Every row stays, so an empty table gives no rows. Null and empty texts are unchanged, and long
     ones are chunked whole. Rows equal in id and text are one document and get the same result.
@@ -103,9 +104,19 @@ def chunk_bounds(text: bytes, window: int = WINDOW) -> list[int]:
     margin = np.zeros(window - 1, costs.dtype)
     lowest = np.concatenate([margin, _sliding(np.minimum, costs, window), margin])
     cuts = np.flatnonzero(_sliding(np.maximum, lowest, window) == costs)
-    # A stretch like "-----" ties at every step; it becomes one chunk and not one for each byte.
-    is_new = np.diff(costs[cuts], prepend=-1) != 0
-    return [0, *(cuts[is_new] + 1).tolist(), len(text)]
+    return [0, *(_thin_ties(cuts, costs[cuts]) + 1).tolist(), len(text)]
+
+
+def _thin_ties(cuts: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Of consecutive cuts with equal costs, the first, the last and one per ``HASH_SPAN`` bytes.
+
+    A stretch like "-----" or "ha ha ha" ties in every period. It falls into equal chunks of whole
+    periods, which are found as repeats and are no more numerous than the chunks of prose.
+    """
+    is_first, numbers = np.diff(costs, prepend=-1, append=-1) != 0, np.arange(len(cuts))
+    n_periods = numbers - np.maximum.accumulate(numbers * is_first[:-1])
+    periods_per_chunk = -(-HASH_SPAN // np.diff(cuts, prepend=-1))
+    return cuts[(n_periods % periods_per_chunk == 0) | is_first[1:]]
 
 
 def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:

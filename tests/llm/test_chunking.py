@@ -17,7 +17,7 @@ from lendsift.llm.chunking import (
     gear_hashes,
     remove_repeated_passages,
 )
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, with_extra_columns
 from tests.support import assert_same_rows, tuples
 
 PASSAGE = prose(55, seed=1000)
@@ -63,7 +63,22 @@ def test_cuts_follow_white_space_and_never_split_a_character():
     assert all(chunk[-1:].isspace() for chunk in chunks_of(prose(500, seed=3))[:-1])
     unspaced = "".join(map(chr, random.Random(4).choices(range(0x4E00, 0x5000), k=500)))
     assert "".join(chunk.decode() for chunk in chunks_of(unspaced)) == unspaced
-    assert len(chunks_of(unspaced)) > 30 > len(chunks_of("-" * 5000))
+    assert len(chunks_of(unspaced)) > 30
+
+
+@pytest.mark.parametrize("unit", ["-", "ha ", "漢", "Buy it now. ", "one line that comes again\n"])
+def test_a_periodic_stretch_falls_into_equal_chunks_that_are_not_tiny(unit):
+    stretch = unit * 2000
+    ((chunk, n_times),) = Counter(chunks_of(stretch)).most_common(1)
+    assert HASH_SPAN <= len(chunk) <= WINDOW
+    assert n_times * len(chunk) >= len(stretch.encode()) - 2 * WINDOW - HASH_SPAN
+
+
+def test_a_periodic_passage_is_cut_wherever_it_stands(spark):
+    texts = [f"{prose(40, n)} {'la di da ' * 40}{prose(40, 500 + n)}" for n in range(20)]
+    for doc_id, text, _ in tuples(remove_repeated_passages(documents(spark, enumerate(texts)))):
+        assert text.startswith(prose(40, doc_id)) and text.endswith(prose(40, 500 + doc_id)[20:])
+        assert text.count("la di da ") * len("la di da ") <= 2 * WINDOW + HASH_SPAN
 
 
 def test_a_passage_of_over_fifty_words_stays_only_in_its_first_document(spark):
@@ -107,9 +122,13 @@ def test_a_batch_sends_the_chunks_of_a_repeated_row_once():
 def test_odd_rows_and_clashing_columns_all_stay(spark):
     names = "_document", "_spans", "removed_spans", "digest", "start", "ordinal"
     docs = with_extra_columns(documents(spark, ODD_ROWS), *names)
-    assert_same_rows(drop_repeated_passages(docs), docs)
-    marked = remove_repeated_passages(docs).select("doc_id", "text", "removed_spans")
-    assert_same_rows(marked, [(*row, []) for row in ODD_ROWS])
+    alone = [(doc_id, text and next(deduplicate_in_order([text]))) for doc_id, text in ODD_ROWS]
+    periodic = {doc_id for doc_id, _ in set(ODD_ROWS) - set(alone)}
+    assert {ODD_TEXTS[doc_id][0] for doc_id in periodic} == {"漢", "🙂", "a", "h"}
+    expected = with_extra_columns(documents(spark, alone), *names)
+    assert_same_rows(drop_repeated_passages(docs), expected)
+    marked = remove_repeated_passages(docs).select("doc_id", "text", F.size("removed_spans"))
+    assert_same_rows(marked, [(doc_id, text, int(doc_id in periodic)) for doc_id, text in alone])
 
 
 def test_null_ids_come_last_and_repeated_rows_fare_alike(spark):
