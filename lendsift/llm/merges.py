@@ -6,13 +6,17 @@ the prefix: each node of the trie computes it once.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 ID_BYTES = 4
 
 # Byte-level symbols have code points below this. Those that end a word are moved above it.
 _WORD_END_SHIFT = 512
+# Words that agree in this many symbols are inserted and walked together.
+_SUBTREE_DEPTH = 2
 
 # A child is a node, or the one word that lies below it. The key of a word's end is empty.
 Trie = dict[str, "Trie | str"]
@@ -65,19 +69,29 @@ class MergeTable:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The packed ids of each non-empty word of byte-level symbols."""
-        spelled = {_mark_end(word) if self.marks_word_ends else word: word for word in words}
-        encodings, last_tokens = {}, []
-        pending = [(0, *branch) for branch in build_trie(spelled).items()]
-        while pending:
-            depth, symbol, child = pending.pop()
-            del last_tokens[depth:]
-            if isinstance(child, str):
+        encodings = {}
+        # One small subtree at a time stays in the processor's cache, unlike the whole trie.
+        for _, similar in groupby(sorted(words), itemgetter(slice(_SUBTREE_DEPTH))):
+            spelled = {_mark_end(word) if self.marks_word_ends else word: word for word in similar}
+            for word, ids in self._walk(build_trie(spelled)):
+                encodings[spelled[word]] = ids
+        return encodings
+
+    def _walk(self, trie: Trie) -> Iterator[tuple[str, bytes]]:
+        """Each word of the trie with its packed ids, depth first."""
+        path, last_tokens = [iter(trie.items())], []
+        while path:
+            depth = len(path) - 1
+            for symbol, child in path[-1]:
+                del last_tokens[depth:]
+                if isinstance(child, dict):
+                    self._extend(last_tokens, symbol)
+                    path.append(iter(child.items()))
+                    break
                 self._extend(last_tokens, child[depth:])
-                encodings[spelled[child]] = self._read_back(last_tokens)
+                yield child, self._read_back(last_tokens)
             else:
-                self._extend(last_tokens, symbol)
-                pending += [(depth + 1, symbol, below) for symbol, below in child.items()]
-        return encodings
+                path.pop()
 
     def _extend(self, last_tokens: list[int], symbols: str) -> None:
         """Append the last token of each longer prefix to those of the prefixes so far.
@@ -88,8 +102,8 @@ class MergeTable:
         growth, n_symbols = self.growth, self.n_symbols
         for symbol in symbols:
             token, depth = self.symbols[symbol], len(last_tokens)
-            while n_symbols[token] <= depth:
-                for offers, ends_at in growth[last_tokens[-n_symbols[token]]]:
+            while (length := n_symbols[token]) <= depth:
+                for offers, ends_at in growth[last_tokens[-length]]:
                     if token in offers and offers[token] < ends_at:
                         token = offers[token]
                         break
