@@ -8,45 +8,69 @@ the prefix: each node of the trie computes it once.
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_BYTES = 4
 
-# Byte-level symbols have code points below this. Those that end a word are moved above it.
-_WORD_END_SHIFT = 512
-# Words that agree in this many symbols are inserted and walked together.
-_SUBTREE_DEPTH = 2
 
-# A child is a node, or the one word that lies below it. The key of a word's end is empty.
-Trie = dict[str, "Trie | str"]
+@dataclass(frozen=True)
+class Trie:
+    """Each node's symbol and depth, in depth-first order, and the nodes that the words pass."""
+
+    symbols: np.ndarray
+    depths: np.ndarray
+    paths: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, lengths: np.ndarray) -> "Trie":
+        """Insert ascending words, given as their joined ``symbols`` and their ``lengths``.
+
+        A word follows the path of the one before, and adds nodes from where the two differ.
+        """
+        places = np.arange(len(symbols), dtype=lengths.dtype)
+        starts = (lengths.cumsum(dtype=lengths.dtype) - lengths).repeat(lengths)
+        depths, length_before = places - starts, np.insert(lengths, 0, 0)[:-1].repeat(lengths)
+        differs = (depths >= length_before) | (symbols != symbols[places - length_before])
+        is_new = np.maximum.accumulate(np.where(differs, places, -1)) >= starts
+
+        # A shared symbol passes the node that was last added at its depth.
+        by_depth = depths.astype(np.min_scalar_type(lengths.max(initial=0))).argsort(kind="stable")
+        added = is_new[by_depth]
+        nodes = is_new.cumsum(dtype=places.dtype)[by_depth[added]] - 1
+        paths = np.empty_like(places)
+        paths[by_depth] = nodes[added.cumsum(dtype=places.dtype) - 1]
+        return cls(symbols[is_new], depths[is_new], paths)
 
 
 @dataclass(frozen=True)
 class MergeTable:
     """A BPE model whose tokens are numbered in the order in which merges make them.
 
-    While a text is merged, the token at its end grows from one symbol to its last token.
+    ``inner_symbols`` and ``last_symbols`` give the token of a code point inside a word and at its
+    end. While a text is merged, the token at its end grows from one symbol to its last token.
     ``growth`` lists those stages for each last token: the merges that a stage offers to a right
     neighbour, and the number of the merge that ends the stage.
     """
 
-    symbols: dict[str, int]
-    n_symbols: list[int]
+    inner_symbols: np.ndarray
+    last_symbols: np.ndarray
+    n_symbols: np.ndarray
     growth: list[tuple[tuple[dict[int, int], float], ...]]
-    packed_ids: list[bytes]
-    marks_word_ends: bool
+    ids: np.ndarray
 
     @classmethod
     def of(
         cls, ids: Mapping[str, int], merges: Iterable[Sequence[str]], word_end: str = ""
     ) -> "MergeTable":
         """Build the table from token ids, merges by rank and the suffix of a word's last symbol."""
-        alphabet = {token: token for token in ids if len(token) == 1}
-        if word_end:
-            last_symbols = (token for token in ids if token[1:] == word_end)
-            alphabet |= {_mark_end(token[0]): token for token in last_symbols}
-        numbers = {token: number for number, token in enumerate(alphabet.values())}
+        alphabet, numbers = [token for token in ids if len(token) == 1], {}
+        inner_symbols, last_symbols = np.zeros((2, ord(max(alphabet)) + 1), np.int32)
+        for symbol in alphabet:
+            inner_symbols[ord(symbol)] = numbers.setdefault(symbol, len(numbers))
+            last_symbols[ord(symbol)] = numbers.setdefault(symbol + word_end, len(numbers))
         n_symbols = [1] * len(numbers)
         growth = [(({}, math.inf),) for _ in numbers]
         for left, right in merges:
@@ -60,77 +84,46 @@ class MergeTable:
             growth.append((*earlier_stages, (offers_of_right, merged), ({}, math.inf)))
             n_symbols.append(n_symbols[left] + n_symbols[right])
         return cls(
-            symbols={symbol: numbers[token] for symbol, token in alphabet.items()},
-            n_symbols=n_symbols,
+            inner_symbols=inner_symbols,
+            last_symbols=last_symbols,
+            n_symbols=np.array(n_symbols, np.int32),
             growth=[tuple(stage for stage in stages if stage[0]) for stages in growth],
-            packed_ids=[pack_id(ids[token]) for token in numbers],
-            marks_word_ends=bool(word_end),
+            ids=np.array([ids[token] for token in numbers], "<u4"),
         )
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+    def encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
         """The packed ids of each non-empty word of byte-level symbols."""
-        encodings = {}
-        # One small subtree at a time stays in the processor's cache, unlike the whole trie.
-        for _, similar in groupby(sorted(words), itemgetter(slice(_SUBTREE_DEPTH))):
-            spelled = {_mark_end(word) if self.marks_word_ends else word: word for word in similar}
-            for word, ids in self._walk(build_trie(spelled)):
-                encodings[spelled[word]] = ids
-        return encodings
-
-    def _walk(self, trie: Trie) -> Iterator[tuple[str, bytes]]:
-        """Each word of the trie with its packed ids, depth first."""
-        path, last_tokens = [iter(trie.items())], []
-        while path:
-            depth = len(path) - 1
-            for symbol, child in path[-1]:
-                del last_tokens[depth:]
-                if isinstance(child, dict):
-                    self._extend(last_tokens, symbol)
-                    path.append(iter(child.items()))
-                    break
-                self._extend(last_tokens, child[depth:])
-                yield child, self._read_back(last_tokens)
-            else:
-                path.pop()
-
-    def _extend(self, last_tokens: list[int], symbols: str) -> None:
-        """Append the last token of each longer prefix to those of the prefixes so far.
+        order = pc.sort_indices(words).to_numpy()
+        letters, word_bounds = code_points(words.take(order))
+        symbols, word_ends = self.inner_symbols[letters], word_bounds[1:] - 1
+        symbols[word_ends] = self.last_symbols[letters[word_ends]]
+
+        trie = Trie.of(symbols, np.diff(word_bounds))
+        last_tokens = np.fromiter(self._walk(trie), np.int32)[trie.paths]
+        token_ends = _token_ends(self.n_symbols[last_tokens], word_ends)
+        bounds = np.append(0, token_ends.searchsorted(word_ends, "right")) * ID_BYTES
+        buffers = map(pa.py_buffer, (bounds.astype(np.int32), self.ids[last_tokens[token_ends]]))
+        packed = pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+        return packed.take(order.argsort())
+
+    def _walk(self, trie: Trie) -> Iterator[int]:
+        """The last token of each node's prefix, from those of the nodes on the path to it.
 
         A new token joins the earliest stage of its left neighbour that offers a merge before that
         stage ends. What they make then meets its own left neighbour.
         """
-        growth, n_symbols = self.growth, self.n_symbols
-        for symbol in symbols:
-            token, depth = self.symbols[symbol], len(last_tokens)
-            while (length := n_symbols[token]) <= depth:
-                for offers, ends_at in growth[last_tokens[-length]]:
+        growth, n_symbols = self.growth, self.n_symbols.tolist()
+        path = [0] * (trie.depths.max(initial=0) + 1)
+        for token, depth in zip(memoryview(trie.symbols), memoryview(trie.depths)):
+            while (left := depth - n_symbols[token]) >= 0:
+                for offers, ends_at in growth[path[left]]:
                     if token in offers and offers[token] < ends_at:
                         token = offers[token]
                         break
                 else:
                     break
-            last_tokens.append(token)
-
-    def _read_back(self, last_tokens: list[int]) -> bytes:
-        ids, end = [], len(last_tokens)
-        while end:
-            token = last_tokens[end - 1]
-            ids.append(self.packed_ids[token])
-            end -= self.n_symbols[token]
-        return b"".join(ids[::-1])
-
-
-def build_trie(distinct_words: Iterable[str]) -> Trie:
-    """Insert the words, expanding a branch only as deep as two of them agree."""
-    root: Trie = {}
-    for word in distinct_words:
-        node, depth = root, 0
-        while (child := node.setdefault(symbol := word[depth : depth + 1], word)) is not word:
-            depth += 1
-            if isinstance(child, str):
-                child = node[symbol] = {child[depth : depth + 1]: child}
-            node = child
-    return root
+            path[depth] = token
+            yield token
 
 
 def pack_id(token_id: int) -> bytes:
@@ -138,5 +131,23 @@ def pack_id(token_id: int) -> bytes:
     return token_id.to_bytes(ID_BYTES, "little")
 
 
-def _mark_end(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts in a row, and the bounds of the texts in it."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")
+    bounds = np.cumulative_sum(pc.utf8_length(texts), dtype=np.int32, include_initial=True)
+    return np.frombuffer(whole[0].as_py().encode("utf-32-le"), "<u4"), bounds
+
+
+def _token_ends(last_lengths: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    """The places reached from the words' ends by stepping back over one last token after another.
+
+    The steps double in length, so a word of a million tokens takes twenty passes.
+    """
+    # A word's first token steps back to the end of the word before, or of the last one.
+    back = np.arange(len(last_lengths), dtype=last_lengths.dtype) - last_lengths
+    is_reached, reached = np.zeros(len(back), bool), word_ends
+    is_reached[reached] = True
+    while not is_reached[back[reached]].all():
+        is_reached[back[reached]] = True
+        reached, back = np.flatnonzero(is_reached), back[back]
+    return reached

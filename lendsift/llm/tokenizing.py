@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendsift.llm.columns import text_or_empty
-from lendsift.llm.merges import ID_BYTES, MergeTable, pack_id
+from lendsift.llm.merges import ID_BYTES, MergeTable, code_points, pack_id
 from lendsift.llm.tasks import in_small_batches
 
 IDS = "ids"
@@ -113,18 +113,20 @@ def n_tokens(ids: Column | str = IDS) -> Column:
 
 
 class _WordSplitter:
-    """Turns text into words of byte-level symbols, and into the keys of ``special_ids``."""
+    """Turns text into words of byte-level symbols, and into marked special tokens."""
 
     def __init__(self, definition: dict[str, Any], special_ids: dict[str, int]):
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         steps = tokenizers.Tokenizer.from_str(json.dumps(definition | no_model))
         self._normalizer = steps.normalizer or tokenizers.normalizers.Sequence([])
         self._pre_tokenizer = steps.pre_tokenizer
-        self.special_ids = {_SPECIAL_MARK + text: pack_id(id_) for text, id_ in special_ids.items()}
+        self._special_words = pa.array([_SPECIAL_MARK + text for text in special_ids], pa.string())
+        self._special_ids = pa.array(map(pack_id, special_ids.values()), pa.binary())
         longest_first = sorted(special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._spellings = {ord(letter): "".join(self.split(letter)) for letter in _PLAIN_LETTERS}
-        self._spellings[ord(" ")] = "".join(self.split(" a")).removesuffix("a")
+        spellings = {ord(letter): "".join(self.split(letter)) for letter in _PLAIN_LETTERS}
+        spellings[ord(" ")] = "".join(self.split(" a")).removesuffix("a")
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
 
         probe = _PROBE + "".join(special_ids)
         segments, _ = _segments(pa.array([probe]))
@@ -142,12 +144,20 @@ class _WordSplitter:
         return words
 
     def split_all(self, segments: pa.Array) -> pa.ListArray:
-        are_plain = pc.match_substring_regex(segments, _PLAIN_WORD)
-        words = (
-            [segment.translate(self._spellings)] if is_plain else self.split(segment)
-            for segment, is_plain in zip(_as_list(segments), _as_list(are_plain))
-        )
-        return pa.array(words, pa.list_(pa.string()))
+        is_plain = np.asarray(pc.match_substring_regex(segments, _PLAIN_WORD))
+        others = map(self.split, segments.filter(~is_plain).to_numpy(zero_copy_only=False))
+        plain_words = self._spelled(segments.filter(is_plain))
+        words = pa.concat_arrays([pa.array(others, plain_words.type), plain_words])
+        return words.take(is_plain.argsort(kind="stable").argsort())
+
+    def special_ids(self, words: pa.Array) -> pa.Array:
+        """The packed id of each word that is a special token, and null for the others."""
+        return self._special_ids.take(pc.index_in(words, self._special_words))
+
+    def _spelled(self, plain_segments: pa.Array) -> pa.ListArray:
+        letters, bounds = code_points(plain_segments)
+        words = pc.binary_join(pa.ListArray.from_arrays(bounds, self._spellings.take(letters)), "")
+        return pa.ListArray.from_arrays(np.arange(len(bounds)), words)
 
 
 def _encode_batches(
@@ -169,10 +179,9 @@ def _encode_batches(
 def _encode_segments(segments: pa.Array, splitter: _WordSplitter, merges: MergeTable) -> pa.Array:
     words = splitter.split_all(segments)
     coded = words.flatten().dictionary_encode()
-    distinct = _as_list(coded.dictionary)
-    ordinary = (word for word in distinct if word not in splitter.special_ids)
-    ids_of = merges.encode_words(ordinary) | splitter.special_ids
-    ids = pa.array(map(ids_of.get, distinct), pa.binary())
+    special_ids = splitter.special_ids(coded.dictionary)
+    ordinary_ids = merges.encode_words(coded.dictionary.filter(special_ids.is_null()))
+    ids = pc.replace_with_mask(special_ids, special_ids.is_null(), ordinary_ids)
     return _concatenated(ids.take(coded.indices), words.offsets)
 
 
@@ -200,10 +209,6 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return segments, np.searchsorted(cuts, offsets)
 
 
-def _as_list(values: pa.Array) -> list:
-    return values.to_numpy(zero_copy_only=False).tolist()
-
-
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets from 0 and the bytes of strings or binaries that aren't null."""
     values = values.cast(pa.large_binary())

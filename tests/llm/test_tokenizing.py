@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendsift.llm import tokenizing
-from lendsift.llm.merges import MergeTable, build_trie
+from lendsift.llm.merges import MergeTable, Trie, code_points
 from lendsift.llm.tokenizing import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path, with_extra_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -54,8 +54,12 @@ def merge_by_rank(word, merges):
 
 
 def test_the_trie_branches_only_where_words_part():
-    trie = build_trie(["car", "cart", "cat", "dog"])
-    assert trie == {"c": {"a": {"r": {"": "car", "t": "cart"}, "t": "cat"}}, "d": "dog"}
+    letters, bounds = code_points(pa.array(["car", "cart", "cat", "dog", "dot"]))
+    trie = Trie.of(letters, np.diff(bounds))
+    assert "".join(map(chr, trie.symbols)) == "carttdogt"
+    assert trie.depths.tolist() == [0, 1, 2, 3, 2, 0, 1, 2, 2]
+    paths = [path.tolist() for path in np.split(trie.paths, bounds[1:-1])]
+    assert paths == [[0, 1, 2], [0, 1, 2, 3], [0, 1, 4], [5, 6, 7], [5, 6, 8]]
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -70,18 +74,19 @@ def test_any_merge_table_gives_what_merging_by_rank_does(choices):
     words = ["".join(word) for n in range(1, 8) for word in product("ab", repeat=n)]
     table = MergeTable.of({token: id_ for id_, token in enumerate(tokens)}, merges)
     expected = {word: packed([*map(tokens.index, merge_by_rank(word, merges))]) for word in words}
-    assert table.encode_words(words) == expected
+    assert dict(zip(words, table.encode_words(pa.array(words)).to_pylist())) == expected
 
 
 def test_a_shared_prefix_is_walked_once(monkeypatch):
-    table, walked, extend = MergeTable.of({"a": 0, "b": 1}, []), [], MergeTable._extend
+    table, walked, walk = MergeTable.of({"a": 0, "b": 1}, []), [], MergeTable._walk
 
-    def recording(self, last_tokens, symbols):
-        walked.extend(symbols)
-        extend(self, last_tokens, symbols)
+    def recording(self, trie):
+        for token in walk(self, trie):
+            walked.append(token)
+            yield token
 
-    monkeypatch.setattr(MergeTable, "_extend", recording)
-    table.encode_words(["a" * 50 + ending for ending in ("a", "b", "ba")])
+    monkeypatch.setattr(MergeTable, "_walk", recording)
+    table.encode_words(pa.array(["a" * 50 + ending for ending in ("ba", "a", "b")]))
     assert len(walked) == 53
 
 
@@ -101,6 +106,13 @@ def test_remembering_or_forgetting_segments_changes_no_id(both, monkeypatch, mem
     assert encode_locally(own, *([text] for text in texts), []) == expected
 
 
+def test_a_word_deeper_than_sixteen_bits_count_is_encoded_whole(both):
+    own, library = both
+    word = "".join(prose(20_000, seed=3).split())
+    texts = [word, f"{word}s {word[:70_000]}"]
+    assert encode_locally(own, texts) == [packed(library_ids(library, text)) for text in texts]
+
+
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, both):
     own, library = both
     rows = [*ODD_ROWS, (200, "a<|endoftext|>b <|startoftext|>")]
