@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lendsift.operators import training_rows
+from lendsift.operators.classifiers import Classifier
 from lendsift.operators.training_rows import dealt_out, part_count
+from lendsift.plans import experiment
+from lendsift.sources.tables import table_path
+from tests.support import QUICK
 
 MAX_TASKS = 32
 
@@ -27,3 +32,27 @@ def test_a_million_rows_are_all_kept_in_few_even_parts(spark):
 )
 def test_parts_fill_up_before_more_are_added(n_rows, n_parts):
     assert part_count(n_rows) == n_parts
+
+
+@pytest.fixture
+def tasks_per_fit(monkeypatch):
+    """The tasks of a pass for each fit so far, with small tables dealt as large ones are."""
+    counts, fit_dealt = [], Classifier.fit_dealt
+
+    def recorded(kind, rows, settings):
+        counts.append(rows.vectors.rdd.getNumPartitions())
+        return fit_dealt(kind, rows, settings)
+
+    monkeypatch.setattr(training_rows, "MIN_ROWS_PER_PART", 5)
+    monkeypatch.setattr(Classifier, "fit_dealt", recorded)
+    return counts
+
+
+def try_one_forest(job, spark, tables, folder):
+    extracts = (table_path(tables, name) for name in ("train_record", "test_record"))
+    job(spark, *extracts, folder.path, selectors=["slice"], classifiers=["rf"], settings=QUICK)
+
+
+def test_model_selection_trains_in_few_tasks(spark, small_tables, folder, tasks_per_fit):
+    try_one_forest(experiment.run_model_selection, spark, small_tables, folder)
+    assert tasks_per_fit == [MAX_TASKS]
