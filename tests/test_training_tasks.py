@@ -56,3 +56,8 @@ def try_one_forest(job, spark, tables, folder):
 def test_model_selection_trains_in_few_tasks(spark, small_tables, folder, tasks_per_fit):
     try_one_forest(experiment.run_model_selection, spark, small_tables, folder)
     assert tasks_per_fit == [MAX_TASKS]
+
+
+def test_the_experiment_trains_in_few_tasks(spark, small_tables, folder, tasks_per_fit):
+    try_one_forest(experiment.run_experiment, spark, small_tables, folder)
+    assert tasks_per_fit == [MAX_TASKS]
