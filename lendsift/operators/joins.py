@@ -2,16 +2,16 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendsift.concurrency import map_together
 from lendsift.functions.values import first_match
-from lendsift.operators.partitions import shuffle_width
+from lendsift.operators.partitions import n_cores, shuffle_width
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -21,6 +21,9 @@ MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 256
 PIECES_PER_PARTITION = 8
 
+# A task that writes to several folders first sorts all its rows, so their number sets its memory.
+JOINED_ROWS_PER_TASK = 400_000
+
 
 def join_on_key(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", unique_right: bool = False
@@ -34,7 +37,8 @@ class SaltedJoin:
     """A join with the hot keys of each side, and the number of pieces that each is cut into.
 
     The rows of a hot key are dealt out to its pieces, and its partners on the other side are
-    copied to every piece. Other keys are joined as usual.
+    copied to every piece. Other keys are joined as usual. Without ``n_tasks``, Spark chooses the
+    number of tasks by the size of the inputs.
     """
 
     left: DataFrame
@@ -43,6 +47,7 @@ class SaltedJoin:
     how: str = "inner"
     hot_left: Mapping[Any, int] = field(default_factory=dict)
     hot_right: Mapping[Any, int] = field(default_factory=dict)
+    n_tasks: int | None = None
 
     @classmethod
     def of(
@@ -70,6 +75,23 @@ class SaltedJoin:
         hot_keys = map_together(left.sparkSession, lambda side: find_hot_keys(side, key), sides)
         return cls(left, right, key, how, *hot_keys)
 
+    @classmethod
+    def of_counted(
+        cls, left: DataFrame, right: DataFrame, key: str, n_joined: int, heavy: Iterable[Row]
+    ) -> "SaltedJoin":
+        """An inner join of ``n_joined`` rows, with a task for every ``JOINED_ROWS_PER_TASK``.
+
+        ``heavy`` comes from ``heavy_keys``. Such a key is dealt out on the side that has more of
+        its rows.
+        """
+        hot_left, hot_right = {}, {}
+        for each in sorted(heavy, key=lambda each: -each.n_pieces)[:MAX_HOT_KEYS]:
+            hot = hot_left if each.is_left else hot_right
+            hot[each.value] = 2 ** math.ceil(math.log2(each.n_pieces))
+        n_tasks = max(math.ceil(n_joined / JOINED_ROWS_PER_TASK), n_cores(left.sparkSession))
+        left, right = left.where(F.isnotnull(key)), right.where(F.isnotnull(key))
+        return cls(left, right, key, "inner", hot_left, hot_right, n_tasks)
+
     def rows(self, keys: Column | None = None) -> DataFrame:
         """The joined rows, or only those whose key meets the condition ``keys``.
 
@@ -84,7 +106,10 @@ class SaltedJoin:
         if self.hot_right:
             salts.append("_right_piece")
             right, left = _salt(right, left, _piece_count(self.key, self.hot_right), salts[-1])
-        return left.join(right, [self.key, *salts], self.how).drop(*salts)
+        on = [self.key, *salts]
+        if self.n_tasks:
+            left, right = left.repartition(self.n_tasks, *on), right.repartition(self.n_tasks, *on)
+        return left.join(right, on, self.how).drop(*salts)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
@@ -114,6 +139,19 @@ def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("n_joined", n_joined)
 
 
+def heavy_keys(key: str) -> Column:
+    """An aggregate over ``rows_per_key``: the largest keys whose joined rows need several pieces.
+
+    Unlike a sample of one side, it finds a key that is large only once both sides multiply.
+    """
+    n_pieces = F.col("n_joined") / (JOINED_ROWS_PER_TASK / PIECES_PER_PARTITION)
+    facts = F.struct(
+        n_pieces.alias("n_pieces"), F.expr("n_left > n_right AS is_left"), F.col(key).alias("value")
+    )
+    largest_first = F.sort_array(F.collect_list(F.when(n_pieces > 1, facts)), asc=False)
+    return F.slice(largest_first, 1, MAX_HOT_KEYS)
+
+
 def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether the size that ``explain("cost")`` shows is within Spark's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

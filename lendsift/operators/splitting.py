@@ -8,8 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendsift.concurrency import run_together
-from lendsift.operators.joins import SaltedJoin, rows_per_key
+from lendsift.operators.joins import SaltedJoin, heavy_keys, rows_per_key
 from lendsift.operators.ordering import ROW_INDEX, number_rows
 from lendsift.operators.partitions import on_all_cores, shuffle_width
 
@@ -78,16 +77,15 @@ def split_join_in_order(
 
     The join runs once and is never sorted as a whole. Row counts per key locate the narrow range
     of keys in which the cut falls. Lower keys are train and higher keys test whatever their inner
-    order, and only the rows of that boundary need numbers.
+    order, and only the rows of that boundary need numbers. The same counts size the join's tasks,
+    so a larger join gets more tasks, not larger ones.
     """
     _check_share(train_share)
-    join, all_ranges = run_together(
-        left.sparkSession,
-        lambda: SaltedJoin.of(left, on_all_cores(right), key),
-        lambda: _key_ranges(rows_per_key(left, right, key), key),
-    )
+    all_ranges = _key_ranges(rows_per_key(left, right, key), key)
     ranges = [keys for keys in all_ranges if keys.n_joined]
     starts = list(accumulate((keys.n_joined for keys in ranges), initial=0))
+    heavy = [each for keys in ranges for each in keys.heavy]
+    join = SaltedJoin.of_counted(left, right, key, starts[-1], heavy)
     n_train = round(train_share * starts[-1])
     place = max(bisect_left(starts, n_train) - 1, 0)
     low, high = (ranges[place].low, ranges[place].high) if ranges else (None, None)
@@ -104,14 +102,15 @@ def split_join_in_order(
 
 
 def _key_ranges(counts: DataFrame, key: str) -> list[Row]:
-    """Consecutive ranges of keys: their counts, and their ``low`` and ``high`` joined key."""
+    """Consecutive ranges of keys: their counts, ``low`` and ``high`` joined key and ``heavy``."""
     n_ranges = KEY_RANGES_PER_PARTITION * shuffle_width(counts.sparkSession)
     joined_key = F.when(F.col("n_joined") > 0, F.col(key))
+    ends = F.min(joined_key).alias("low"), F.max(joined_key).alias("high")
     sums = (F.sum(name).alias(name) for name in ("n_left", "n_right", "n_joined"))
     return sorted(
         counts.repartitionByRange(n_ranges, key)
         .groupBy(F.spark_partition_id().alias("range_no"))
-        .agg(F.min(joined_key).alias("low"), F.max(joined_key).alias("high"), *sums)
+        .agg(*ends, *sums, heavy_keys(key).alias("heavy"))
         .collect()
     )
 
