@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lendsift.operators import joins
 from lendsift.operators.partitions import n_cores
 from lendsift.operators.splitting import PART, split_join_in_order
-from tests.support import assert_same_rows
+from lendsift.plans.refresh import run_refresh
+from lendsift.sources.tables import table_path
+from tests.support import QUICK, assert_same_rows
 
 
 def task_sizes(rows):
@@ -35,3 +37,19 @@ def test_keys_that_are_large_only_in_the_join_are_spread(request, session, monke
     tagged = split_join_in_order(left, right, "k", ["x", "y"]).tagged
     assert_same_rows(tagged.drop(PART), left.join(right, "k"))
     assert max(task_sizes(tagged)) < 1500
+
+
+def test_a_refresh_splits_its_delivery_in_small_tasks(spark, small_tables, folder, monkeypatch):
+    sizes = []
+
+    def recorded(*arguments):
+        split = split_join_in_order(*arguments)
+        sizes.extend(task_sizes(split.tagged))
+        return split
+
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_TASK", 200)
+    monkeypatch.setattr("lendsift.plans.split.split_join_in_order", recorded)
+    names = "train_record", "application_record", "credit_record"
+    inputs = (table_path(small_tables, name) for name in names)
+    run_refresh(spark, *inputs, folder.path, "slice", "rf", settings=QUICK)
+    assert sum(sizes) > 4000 and max(sizes) < 500
