@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendsift.operators import training_rows
 from lendsift.operators.classifiers import Classifier
 from lendsift.operators.training_rows import dealt_out, part_count
-from lendsift.plans import experiment
+from lendsift.plans import experiment, vector_models
 from lendsift.sources.tables import table_path
 from tests.support import QUICK
 
@@ -61,3 +61,9 @@ def test_model_selection_trains_in_few_tasks(spark, small_tables, folder, tasks_
 def test_the_experiment_trains_in_few_tasks(spark, small_tables, folder, tasks_per_fit):
     try_one_forest(experiment.run_experiment, spark, small_tables, folder)
     assert tasks_per_fit == [MAX_TASKS]
+
+
+def test_every_fold_trains_in_few_tasks(spark, tasks_per_fit):
+    folds = vector_models.cross_validate(examples(spark, 600), 2, "row_id", ["rf"], n_folds=2)
+    assert [fold["n_train"] for fold in folds] == [300, 300]
+    assert tasks_per_fit == [MAX_TASKS] * 2
