@@ -67,3 +67,10 @@ def test_every_fold_trains_in_few_tasks(spark, tasks_per_fit):
     folds = vector_models.cross_validate(examples(spark, 600), 2, "row_id", ["rf"], n_folds=2)
     assert [fold["n_train"] for fold in folds] == [300, 300]
     assert tasks_per_fit == [MAX_TASKS] * 2
+
+
+def test_every_number_of_components_trains_in_few_tasks(spark, tasks_per_fit):
+    rows = examples(spark, 400).withColumn("side", F.expr("if(row_id < 300, 'train', 'test')"))
+    results = vector_models.sweep_component_counts(rows, 2, [1, 2], "rf")
+    assert [result["n_test"] for result in results] == [100, 100]
+    assert tasks_per_fit == [MAX_TASKS] * 2
